@@ -100,3 +100,69 @@ def normalize(raw: DataFrame) -> DataFrame:
             F.col("capacity"),
         )
     )
+
+
+# -- reference SQL ----------------------------------------------------------------
+# The same cleaning in portable SQL (DuckDB dialect), used by the tests to check
+# every analysis against an independent implementation. ``{source}`` is a
+# relation with the nine raw fields.
+
+
+def _trim_sql(expr: str) -> str:
+    return f"regexp_replace({expr}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+
+
+def _int_sql(expr: str) -> str:
+    return f"CASE WHEN regexp_full_match({expr}, '[+-]?[0-9]+') THEN try_cast({expr} AS INTEGER) END"
+
+
+CLEAN_FIELDS_SQL = f"""
+SELECT
+  {_trim_sql('row_ref')} AS row_ref,
+  {_trim_sql('semester')} AS semester,
+  split_part({_trim_sql('semester')}, ' ', 1) AS season,
+  {_int_sql(f"split_part({_trim_sql('semester')}, ' ', 2)")} AS year,
+  {_trim_sql('location')} AS location,
+  split_part({_trim_sql('location')}, ' ', 1) AS hall,
+  CASE WHEN strpos({_trim_sql('location')}, ' ') > 0
+       THEN substr({_trim_sql('location')}, strpos({_trim_sql('location')}, ' ') + 1) END AS room,
+  {_trim_sql('days')} AS days,
+  {_trim_sql('time_slot')} AS time_slot,
+  split_part({_trim_sql('time_slot')}, ' ', 1) AS slot_start,
+  {_trim_sql('course_id')} AS course_id,
+  {_trim_sql('course_name')} AS course_name,
+  {_trim_sql('enrollment')} AS enrollment_raw,
+  {_trim_sql('capacity')} AS capacity_raw,
+  {_int_sql(_trim_sql('enrollment'))} AS enrollment,
+  {_int_sql(_trim_sql('capacity'))} AS capacity
+FROM {{source}}
+"""
+
+# The cleaned schedule of the raw ``bookings`` table.
+CLEAN_BOOKINGS_SQL = CLEAN_FIELDS_SQL.format(source="bookings")
+
+# Meeting weekdays of a cleaned ``days`` value, in calendar order.
+MEETING_DAYS_SQL = """(CASE
+  WHEN upper(trim(days)) IS NULL OR upper(trim(days)) IN ('ARR', 'UNKWN', '') THEN []::VARCHAR[]
+  WHEN upper(trim(days)) = 'M-F' THEN ['M', 'T', 'W', 'R', 'F']
+  WHEN upper(trim(days)) = 'M-S' THEN ['M', 'T', 'W', 'R', 'F', 'S']
+  ELSE list_filter(['M', 'T', 'W', 'R', 'F', 'S', 'U'],
+                   lambda d: contains(replace(upper(trim(days)), 'TH', 'R'), d))
+END)"""
+
+KNOWN_HALL_SQL = "lower(hall) NOT IN ('unknown', 'arr')"
+
+
+def with_clean(query: str) -> str:
+    """A full statement: ``query`` reads the cleaned bookings as ``clean``.
+
+    A query with its own WITH clause gets ``clean`` prepended to that clause.
+    """
+    head = query.lstrip()
+    for prefix in ("WITH RECURSIVE ", "WITH "):
+        if head.startswith(prefix):
+            return f"{prefix}clean AS ({CLEAN_BOOKINGS_SQL}),\n{head[len(prefix):]}"
+    return f"WITH clean AS ({CLEAN_BOOKINGS_SQL})\n{query}"
+
+
+NORMALIZE_BOOKINGS_SQL = with_clean("SELECT * FROM clean")

@@ -22,6 +22,7 @@ from seatwise.functions.predicates import (
     occupies,
     parsed,
 )
+from seatwise.operators.cleaning import KNOWN_HALL_SQL, MEETING_DAYS_SQL, with_clean
 
 # The 16 time-slot labels in clock order.
 TIME_SLOTS = (
@@ -232,12 +233,12 @@ def room_double_bookings(schedule: DataFrame) -> DataFrame:
 
 
 def _section_less(a, b):
-    """Strict binary order of (course_id, course_name, days); a null sorts first."""
+    """Strict binary order of (course_id, course_name, days); a null sorts after every text."""
     out = F.lit(False)
     equal_so_far = F.lit(True)
     for c in SECTION:
         x, y = a[c], b[c]
-        less = (x.isNull() & y.isNotNull()) | (x.isNotNull() & y.isNotNull() & (x.cast("binary") < y.cast("binary")))
+        less = (x.isNotNull() & y.isNull()) | (x.isNotNull() & y.isNotNull() & (x.cast("binary") < y.cast("binary")))
         out = out | (equal_so_far & less)
         equal_so_far = equal_so_far & x.eqNullSafe(y)
     return out
@@ -269,3 +270,101 @@ def room_inventory(schedule: DataFrame) -> DataFrame:
         F.max("year").alias("last_year"),
         F.max("capacity").alias("max_capacity"),
     )
+
+
+# -- reference SQL (DuckDB dialect) over the cleaned bookings ``clean`` -------------------
+
+_SLOT_LIST_SQL = "[" + ", ".join(f"'{s}'" for s in TIME_SLOTS) + "]"
+
+FREE_ROOMS_QUERY = f"""SELECT location, max(capacity) AS capacity FROM clean
+WHERE {KNOWN_HALL_SQL} AND lower(semester) = 'summer 2016' AND upper(days) <> 'UNKWN'
+  AND lower(time_slot) <> 'unknown' AND capacity IS NOT NULL
+GROUP BY location
+HAVING NOT bool_or(list_contains({MEETING_DAYS_SQL}, 'M') AND time_slot = '6:00PM - 6:59PM')
+   AND max(capacity) >= 200"""
+
+FREE_ROOMS_COMPAT_QUERY = f"""SELECT location, max(capacity) AS capacity FROM clean
+WHERE {KNOWN_HALL_SQL} AND lower(semester) = 'summer 2016' AND upper(days) <> 'UNKWN'
+  AND lower(time_slot) <> 'unknown' AND capacity IS NOT NULL AND capacity >= 200
+GROUP BY location
+HAVING NOT bool_or(contains(days, 'M') AND time_slot = '6:00PM - 6:59PM')"""
+
+ROOM_FREE_DAYS_QUERY = f"""SELECT * FROM (
+  SELECT location,
+    (CASE WHEN bool_or(list_contains({MEETING_DAYS_SQL}, 'M') AND time_slot = '5:00PM - 5:59PM') THEN 'X' ELSE 'M' END) ||
+    (CASE WHEN bool_or(list_contains({MEETING_DAYS_SQL}, 'W') AND time_slot = '5:00PM - 5:59PM') THEN 'X' ELSE 'W' END) ||
+    (CASE WHEN bool_or(list_contains({MEETING_DAYS_SQL}, 'F') AND time_slot = '5:00PM - 5:59PM') THEN 'X' ELSE 'F' END)
+      AS free_days,
+    max(capacity) AS capacity
+  FROM clean
+  WHERE {KNOWN_HALL_SQL} AND lower(semester) = 'spring 2016' AND capacity IS NOT NULL
+  GROUP BY location) r
+WHERE capacity >= 60 AND free_days <> 'XXX'"""
+
+ROOM_FREE_DAYS_COMPAT_QUERY = f"""WITH g AS (
+  SELECT location, time_slot, days, (sum(capacity) // count(capacity))::INTEGER AS m FROM clean
+  WHERE {KNOWN_HALL_SQL} AND lower(semester) = 'spring 2016' AND capacity IS NOT NULL
+  GROUP BY location, time_slot, days),
+e AS (
+  SELECT location, m, unnest(CASE
+      WHEN time_slot = '5:00PM - 5:59PM' AND upper(days) = 'M' THEN ['WF', 'MWF']
+      WHEN time_slot = '5:00PM - 5:59PM' AND upper(days) = 'W' THEN ['MF', 'MWF']
+      WHEN time_slot = '5:00PM - 5:59PM' AND upper(days) = 'F' THEN ['MW', 'MWF']
+      WHEN time_slot = '5:00PM - 5:59PM' AND upper(days) = 'MWF' THEN []::VARCHAR[]
+      WHEN upper(days) = 'TR' THEN []::VARCHAR[]
+      ELSE ['MWF'] END) AS day_set
+  FROM g WHERE m >= 60),
+p AS (SELECT location, day_set, (sum(m) // count(m))::INTEGER AS m FROM e GROUP BY location, day_set),
+r AS (
+  SELECT location,
+    (CASE WHEN bool_and(contains(day_set, 'M')) THEN 'M' ELSE 'X' END) ||
+    (CASE WHEN bool_and(contains(day_set, 'W')) THEN 'W' ELSE 'X' END) ||
+    (CASE WHEN bool_and(contains(day_set, 'F')) THEN 'F' ELSE 'X' END) AS free_days,
+    max(m) AS capacity
+  FROM p GROUP BY location)
+SELECT * FROM r WHERE free_days <> 'XXX'"""
+
+ROOM_FREE_SLOTS_QUERY = f"""WITH base AS (
+  SELECT * FROM clean WHERE {KNOWN_HALL_SQL} AND lower(semester) = 'spring 2016' AND capacity IS NOT NULL),
+rooms AS (SELECT location, max(capacity) AS capacity FROM base GROUP BY location HAVING max(capacity) >= 100),
+busy AS (SELECT DISTINCT location, unnest({MEETING_DAYS_SQL}) AS weekday, time_slot FROM base),
+grid AS (
+  SELECT w AS weekday, s AS time_slot
+  FROM unnest(['M', 'T', 'W', 'R', 'F']) t(w), unnest({_SLOT_LIST_SQL}) u(s))
+SELECT r.location, g.weekday, g.time_slot, r.capacity FROM rooms r, grid g
+WHERE NOT EXISTS (
+  SELECT 1 FROM busy b WHERE b.location = r.location AND b.weekday = g.weekday AND b.time_slot = g.time_slot)"""
+
+ROOM_DOUBLE_BOOKINGS_QUERY = f"""WITH sec AS (
+  SELECT DISTINCT semester, location, time_slot, course_id, course_name, days FROM clean
+  WHERE {KNOWN_HALL_SQL} AND lower(time_slot) <> 'unknown' AND course_name IS NOT NULL),
+d AS (SELECT *, unnest({MEETING_DAYS_SQL}) AS weekday FROM sec)
+SELECT a.semester, a.location, a.time_slot,
+       a.course_id AS course_id_a, a.course_name AS course_name_a, a.days AS days_a,
+       b.course_id AS course_id_b, b.course_name AS course_name_b, b.days AS days_b,
+       array_to_string(list_filter(['M', 'T', 'W', 'R', 'F', 'S', 'U'],
+                                   lambda x: list_contains(list(a.weekday), x)), '') AS shared_days
+FROM d a JOIN d b
+  ON a.semester = b.semester AND a.location = b.location AND a.time_slot = b.time_slot AND a.weekday = b.weekday
+WHERE (a.course_id, a.course_name, a.days) < (b.course_id, b.course_name, b.days)
+GROUP BY ALL"""
+
+ROOM_WEEKLY_GRID_QUERY = f"""SELECT semester, location, weekday, time_slot, count(*) AS n_sections FROM (
+  SELECT DISTINCT semester, location, time_slot, course_id, course_name, days,
+         unnest({MEETING_DAYS_SQL}) AS weekday
+  FROM clean WHERE {KNOWN_HALL_SQL} AND lower(time_slot) <> 'unknown') c
+GROUP BY semester, location, weekday, time_slot"""
+
+ROOM_INVENTORY_QUERY = f"""SELECT location, any_value(hall) AS hall, count(*) AS n_bookings,
+       count(DISTINCT CASE WHEN year IS NOT NULL THEN semester END) AS n_semesters,
+       min(year) AS first_year, max(year) AS last_year, max(capacity) AS max_capacity
+FROM clean WHERE {KNOWN_HALL_SQL} GROUP BY location"""
+
+FREE_ROOMS_SQL = with_clean(FREE_ROOMS_QUERY)
+FREE_ROOMS_COMPAT_SQL = with_clean(FREE_ROOMS_COMPAT_QUERY)
+ROOM_FREE_DAYS_SQL = with_clean(ROOM_FREE_DAYS_QUERY)
+ROOM_FREE_DAYS_COMPAT_SQL = with_clean(ROOM_FREE_DAYS_COMPAT_QUERY)
+ROOM_FREE_SLOTS_SQL = with_clean(ROOM_FREE_SLOTS_QUERY)
+ROOM_DOUBLE_BOOKINGS_SQL = with_clean(ROOM_DOUBLE_BOOKINGS_QUERY)
+ROOM_WEEKLY_GRID_SQL = with_clean(ROOM_WEEKLY_GRID_QUERY)
+ROOM_INVENTORY_SQL = with_clean(ROOM_INVENTORY_QUERY)

@@ -22,6 +22,7 @@ from seatwise.functions.predicates import (
     parsed,
 )
 from seatwise.operators.aggregates import OFFERING, TERM_COURSE, sum_by, sum_of_peaks
+from seatwise.operators.cleaning import KNOWN_HALL_SQL, with_clean
 from seatwise.operators.graph import connected_components
 
 
@@ -195,3 +196,77 @@ def course_enrollment_forecast(schedule: DataFrame) -> DataFrame:
             "forecast_enrollment",
         )
     )
+
+
+# -- reference SQL (DuckDB dialect) over the cleaned bookings ``clean`` -------------------
+
+_KNOWN_SLOT_SQL = "lower(time_slot) <> 'unknown'"
+
+
+def _peaks_sql(where: str) -> str:
+    return f"""SELECT semester, course_name, course_id, greatest(max(enrollment), 0) AS pk
+  FROM clean
+  WHERE {KNOWN_HALL_SQL} AND {_KNOWN_SLOT_SQL} AND enrollment IS NOT NULL AND {where}
+  GROUP BY semester, course_name, course_id"""
+
+
+_POPULAR_DAYS_SQL = "upper(days) NOT IN ('UNKWN', 'TR', 'R')"
+
+POPULAR_COURSES_BY_SEMESTER_QUERY = f"""SELECT semester, course_name, sum(pk)::BIGINT AS enrollment
+FROM ({_peaks_sql(f"{_POPULAR_DAYS_SQL} AND year BETWEEN 2011 AND 2016")}) p
+GROUP BY semester, course_name HAVING sum(pk) >= 300"""
+
+POPULAR_COURSES_QUERY = f"""SELECT course_name, sum(pk)::BIGINT AS enrollment
+FROM ({_peaks_sql(f"{_POPULAR_DAYS_SQL} AND year BETWEEN 2015 AND 2016")}) p
+GROUP BY course_name HAVING sum(pk) >= 500"""
+
+COURSE_SLOT_ENROLLMENT_QUERY = f"""SELECT course_name, time_slot, sum(enrollment)::BIGINT AS enrollment
+FROM clean
+WHERE {KNOWN_HALL_SQL} AND {_POPULAR_DAYS_SQL} AND {_KNOWN_SLOT_SQL} AND year BETWEEN 2015 AND 2016
+  AND lower(course_name) = 'principles of chemistry' AND enrollment IS NOT NULL
+GROUP BY course_name, time_slot"""
+
+COURSE_ENROLLMENT_HISTORY_QUERY = f"""SELECT semester, course_name, sum(pk)::BIGINT AS enrollment
+FROM ({_peaks_sql("upper(days) <> 'UNKWN' AND year BETWEEN 2002 AND 2016 AND lower(course_name) = 'distributed data systems'")}) p
+GROUP BY semester, course_name"""
+
+TOP_COURSES_PER_SEMESTER_QUERY = f"""WITH t AS (
+  SELECT semester, course_name, sum(pk)::BIGINT AS enrollment
+  FROM ({_peaks_sql(f"{_POPULAR_DAYS_SQL} AND year IS NOT NULL")}) p
+  GROUP BY semester, course_name),
+r AS (SELECT *, (rank() OVER (PARTITION BY semester ORDER BY enrollment DESC))::INTEGER AS rank FROM t)
+SELECT semester, course_name, enrollment, rank FROM r WHERE rank <= 10"""
+
+COURSE_KEYWORD_SEARCH_QUERY = """SELECT course_id, course_name, count(*) AS n_bookings,
+       min(year) AS first_year, max(year) AS last_year
+FROM clean WHERE contains(lower(course_name), 'data') GROUP BY course_id, course_name"""
+
+COURSE_NAME_VARIANTS_QUERY = """SELECT course_name, count(*) AS n_ids, list_sort(list(course_id)) AS course_ids
+FROM (SELECT DISTINCT course_name, course_id FROM clean
+      WHERE course_id IS NOT NULL AND course_name IS NOT NULL) v
+GROUP BY course_name HAVING count(*) >= 2"""
+
+COURSE_IDENTITY_GROUPS_QUERY = """WITH RECURSIVE e AS (
+  SELECT DISTINCT '0' || course_id AS a, '1' || course_name AS b FROM clean
+  WHERE course_id IS NOT NULL AND course_name IS NOT NULL),
+adj AS (SELECT a AS u, b AS v FROM e UNION SELECT b AS u, a AS v FROM e),
+reach(node, lab) AS (
+  SELECT u, u FROM adj
+  UNION
+  SELECT adj.v, reach.lab FROM reach JOIN adj ON adj.u = reach.node),
+comp AS (SELECT node, min(lab) AS c FROM reach GROUP BY node),
+sizes AS (
+  SELECT c, count(*) FILTER (WHERE starts_with(node, '0')) AS n_ids,
+         count(*) FILTER (WHERE starts_with(node, '1')) AS n_names
+  FROM comp GROUP BY c)
+SELECT substr(node, 2) AS course_id, substr(comp.c, 2) AS group_id, n_ids, n_names
+FROM comp JOIN sizes USING (c) WHERE starts_with(node, '0')"""
+
+POPULAR_COURSES_BY_SEMESTER_SQL = with_clean(POPULAR_COURSES_BY_SEMESTER_QUERY)
+POPULAR_COURSES_SQL = with_clean(POPULAR_COURSES_QUERY)
+COURSE_SLOT_ENROLLMENT_SQL = with_clean(COURSE_SLOT_ENROLLMENT_QUERY)
+COURSE_ENROLLMENT_HISTORY_SQL = with_clean(COURSE_ENROLLMENT_HISTORY_QUERY)
+TOP_COURSES_PER_SEMESTER_SQL = with_clean(TOP_COURSES_PER_SEMESTER_QUERY)
+COURSE_KEYWORD_SEARCH_SQL = with_clean(COURSE_KEYWORD_SEARCH_QUERY)
+COURSE_NAME_VARIANTS_SQL = with_clean(COURSE_NAME_VARIANTS_QUERY)
+COURSE_IDENTITY_GROUPS_SQL = with_clean(COURSE_IDENTITY_GROUPS_QUERY)

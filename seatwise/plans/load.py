@@ -29,6 +29,7 @@ from seatwise.functions.predicates import (
 )
 from seatwise.functions.text import bin_start, iequals, token
 from seatwise.operators.aggregates import DAY_COURSE, OFFERING, SLOT_COURSE, count_distinct_by, sum_by
+from seatwise.operators.cleaning import KNOWN_HALL_SQL, MEETING_DAYS_SQL, with_clean
 
 # Halls of the room-capacity report by default.
 DEFAULT_CAPACITY_HALLS = ("Wexley", "Corrigan", "Talbot", "Pruett")
@@ -202,3 +203,105 @@ def meeting_days_rows(schedule: DataFrame) -> DataFrame:
     return schedule.select(
         "row_ref", "semester", "location", "days", "time_slot", F.explode(meeting_days("days")).alias("weekday")
     )
+
+
+# -- reference SQL (DuckDB dialect) over the cleaned bookings ``clean`` -------------------
+
+_NOT_PLACEHOLDER_DAYS_SQL = "upper(days) NOT IN ('UNKWN', 'ARR')"
+_KNOWN_SLOT_SQL = "lower(time_slot) <> 'unknown'"
+
+HALL_SEMESTER_ENROLLMENT_QUERY = f"""SELECT hall, semester, sum(enrollment)::BIGINT AS enrollment
+FROM clean WHERE {KNOWN_HALL_SQL} AND enrollment IS NOT NULL GROUP BY hall, semester"""
+
+HALL_ROOM_CAPACITY_QUERY = f"""WITH p AS (
+  SELECT semester, location, year, hall, greatest(max(capacity), 0) AS pk
+  FROM clean
+  WHERE {KNOWN_HALL_SQL} AND lower(hall) IN ('wexley', 'corrigan', 'talbot', 'pruett')
+    AND upper(days) <> 'UNKWN' AND {_KNOWN_SLOT_SQL} AND year BETWEEN 2013 AND 2016 AND capacity IS NOT NULL
+  GROUP BY semester, location, year, hall)
+SELECT year, hall, sum(pk)::BIGINT AS capacity FROM p GROUP BY year, hall"""
+
+HALL_OFFERED_CAPACITY_QUERY = f"""SELECT year, hall, sum(capacity)::BIGINT AS capacity FROM (
+  SELECT DISTINCT season, year, hall, course_id, course_name, enrollment_raw, capacity_raw, capacity
+  FROM clean WHERE {KNOWN_HALL_SQL} AND year BETWEEN 2014 AND 2016 AND capacity IS NOT NULL) o
+GROUP BY year, hall"""
+
+HALL_OFFERED_CAPACITY_COMPAT_QUERY = f"""WITH o AS (
+  SELECT DISTINCT season, year, hall, course_id, course_name, enrollment_raw, capacity_raw
+  FROM clean WHERE {KNOWN_HALL_SQL} AND year BETWEEN 2014 AND 2016),
+t AS (SELECT year, hall, split_part(course_name || ' ' || capacity_raw, ' ', 2) AS tok FROM o)
+SELECT year, hall, sum(try_cast(tok AS INTEGER))::BIGINT AS capacity
+FROM t WHERE regexp_full_match(tok, '[+-]?[0-9]+') AND try_cast(tok AS INTEGER) IS NOT NULL
+GROUP BY year, hall"""
+
+HALL_SLOT_LOAD_QUERY = f"""SELECT year, hall, days, slot_start, count(*) AS n_courses FROM (
+  SELECT DISTINCT season, year, hall, days, course_id, course_name, time_slot, slot_start
+  FROM clean
+  WHERE {KNOWN_HALL_SQL} AND lower(hall) = 'wexley' AND {_NOT_PLACEHOLDER_DAYS_SQL} AND {_KNOWN_SLOT_SQL}
+    AND year BETWEEN 2014 AND 2016) d
+GROUP BY year, hall, days, slot_start"""
+
+HALL_DAY_LOAD_QUERY = f"""SELECT year, hall, days, count(*) AS n_courses FROM (
+  SELECT DISTINCT season, year, hall, days, course_id, course_name
+  FROM clean WHERE {KNOWN_HALL_SQL} AND {_NOT_PLACEHOLDER_DAYS_SQL} AND year BETWEEN 2014 AND 2016) d
+GROUP BY year, hall, days"""
+
+BUSIEST_HALL_PER_YEAR_QUERY = f"""WITH c AS (
+  SELECT year, hall, count(*) AS n_courses FROM (
+    SELECT DISTINCT season, year, hall, days, course_id, course_name
+    FROM clean WHERE {KNOWN_HALL_SQL} AND {_NOT_PLACEHOLDER_DAYS_SQL} AND year IS NOT NULL) d
+  GROUP BY year, hall)
+SELECT year, hall, n_courses FROM c
+WHERE n_courses = (SELECT max(n_courses) FROM c c2 WHERE c2.year = c.year)"""
+
+HALL_OFFERINGS_QUERY = f"""SELECT year, hall, count(*) AS n_offerings FROM (
+  SELECT DISTINCT season, year, hall, course_id, course_name, enrollment_raw, capacity_raw
+  FROM clean WHERE {KNOWN_HALL_SQL} AND year BETWEEN 2014 AND 2016) o
+GROUP BY year, hall"""
+
+SUBJECTS_BY_YEAR_QUERY = f"""SELECT year, count(*) AS n_subjects FROM (
+  SELECT DISTINCT year, semester, course_name FROM clean
+  WHERE lower(location) <> 'unknown' AND NOT starts_with(lower(location), 'arr ')
+    AND upper(days) <> 'UNKWN' AND {_KNOWN_SLOT_SQL} AND year IS NOT NULL) s
+GROUP BY year"""
+
+_WEEKDAY_TUPLES_SQL = f"""SELECT DISTINCT semester, course_name, time_slot, days FROM clean
+  WHERE {KNOWN_HALL_SQL} AND lower(semester) = 'spring 2016' AND upper(days) <> 'UNKWN' AND {_KNOWN_SLOT_SQL}"""
+
+WEEKDAY_SLOT_LOAD_QUERY = f"""SELECT time_slot, weekday, count(*) AS n_courses FROM (
+  SELECT time_slot, unnest({MEETING_DAYS_SQL}) AS weekday FROM ({_WEEKDAY_TUPLES_SQL}) t) e
+GROUP BY time_slot, weekday"""
+
+WEEKDAY_SLOT_LOAD_COMPAT_QUERY = f"""SELECT time_slot, weekday, count(*) AS n_courses FROM (
+  SELECT time_slot, unnest(CASE
+    WHEN upper(days) = 'ARR' OR days = '' THEN []::VARCHAR[]
+    WHEN days = 'M-F' THEN ['M', 'T', 'W', 'R', 'F']
+    ELSE string_split(days, '') END) AS weekday
+  FROM ({_WEEKDAY_TUPLES_SQL}) t) e
+GROUP BY time_slot, weekday"""
+
+WEEKDAY_SLOT_LOAD_BINS_QUERY = f"""SELECT 2.73::DOUBLE * floor(n_courses::DOUBLE / 2.73::DOUBLE) AS bin_start,
+       count(*) AS n_cells
+FROM ({WEEKDAY_SLOT_LOAD_QUERY}) w GROUP BY 1"""
+
+HALL_CASE_VARIANTS_QUERY = f"""SELECT lower(hall) AS hall_key, list_sort(list(DISTINCT hall)) AS spellings,
+       count(*) AS n_rows
+FROM clean WHERE {KNOWN_HALL_SQL} GROUP BY lower(hall) HAVING count(DISTINCT hall) >= 2"""
+
+MEETING_DAYS_ROWS_QUERY = f"""SELECT row_ref, semester, location, days, time_slot, unnest({MEETING_DAYS_SQL}) AS weekday
+FROM clean"""
+
+HALL_SEMESTER_ENROLLMENT_SQL = with_clean(HALL_SEMESTER_ENROLLMENT_QUERY)
+HALL_ROOM_CAPACITY_SQL = with_clean(HALL_ROOM_CAPACITY_QUERY)
+HALL_OFFERED_CAPACITY_SQL = with_clean(HALL_OFFERED_CAPACITY_QUERY)
+HALL_OFFERED_CAPACITY_COMPAT_SQL = with_clean(HALL_OFFERED_CAPACITY_COMPAT_QUERY)
+HALL_SLOT_LOAD_SQL = with_clean(HALL_SLOT_LOAD_QUERY)
+HALL_DAY_LOAD_SQL = with_clean(HALL_DAY_LOAD_QUERY)
+BUSIEST_HALL_PER_YEAR_SQL = with_clean(BUSIEST_HALL_PER_YEAR_QUERY)
+HALL_OFFERINGS_SQL = with_clean(HALL_OFFERINGS_QUERY)
+SUBJECTS_BY_YEAR_SQL = with_clean(SUBJECTS_BY_YEAR_QUERY)
+WEEKDAY_SLOT_LOAD_SQL = with_clean(WEEKDAY_SLOT_LOAD_QUERY)
+WEEKDAY_SLOT_LOAD_COMPAT_SQL = with_clean(WEEKDAY_SLOT_LOAD_COMPAT_QUERY)
+WEEKDAY_SLOT_LOAD_BINS_SQL = with_clean(WEEKDAY_SLOT_LOAD_BINS_QUERY)
+HALL_CASE_VARIANTS_SQL = with_clean(HALL_CASE_VARIANTS_QUERY)
+MEETING_DAYS_ROWS_SQL = with_clean(MEETING_DAYS_ROWS_QUERY)

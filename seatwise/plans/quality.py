@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from seatwise.functions.predicates import HALL_PLACEHOLDERS, known_hall
 from seatwise.functions.text import before_first, clean_text, to_int, token
 from seatwise.operators.aggregates import OFFERING
-from seatwise.sources.extracts import DATA, SHORT, classify, distinct_lines
+from seatwise.operators.cleaning import KNOWN_HALL_SQL, with_clean
+from seatwise.sources.extracts import CLASSIFIED_LINES_SQL, DATA, SHORT, classify, distinct_lines
 from seatwise.sources.tables import BOOKING_FIELDS
 
 
@@ -124,3 +125,74 @@ def late_extract_lines(lines: DataFrame, calendar: DataFrame) -> DataFrame:
         F.max(F.datediff(F.to_date("landed_at"), F.col("ends_on"))).cast("int").alias("max_days_late"),
     )
 
+
+
+# -- reference SQL (DuckDB dialect) -----------------------------------------------------------
+
+
+def _t(c: str) -> str:
+    return f"regexp_replace({c}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+
+
+def _i(c: str) -> str:
+    return f"(CASE WHEN regexp_full_match({_t(c)}, '[+-]?[0-9]+') THEN try_cast({_t(c)} AS INTEGER) END)"
+
+
+_SEMESTER_YEAR_TOKEN_SQL = f"split_part({_t('semester')}, ' ', 2)"
+
+_QUALITY_CHECKS_SQL = (
+    [(f, "null", f"{f} IS NULL") for f in BOOKING_FIELDS]
+    + [(f, "padded", f"{f} IS NOT NULL AND {f} <> {_t(f)}") for f in BOOKING_FIELDS]
+    + [
+        ("hall", "placeholder", f"lower(split_part({_t('location')}, ' ', 1)) IN ('unknown', 'arr')"),
+        ("days", "placeholder", f"lower({_t('days')}) IN ('unkwn', 'arr')"),
+        ("time_slot", "placeholder", f"lower({_t('time_slot')}) = 'unknown'"),
+        ("semester", "no_year", f"semester IS NOT NULL AND {_i(_SEMESTER_YEAR_TOKEN_SQL)} IS NULL"),
+        ("enrollment", "unparsable", f"enrollment IS NOT NULL AND {_i('enrollment')} IS NULL"),
+        ("capacity", "unparsable", f"capacity IS NOT NULL AND {_i('capacity')} IS NULL"),
+        ("enrollment", "negative", f"{_i('enrollment')} < 0"),
+        ("capacity", "negative", f"{_i('capacity')} < 0"),
+        ("capacity", "zero", f"{_i('capacity')} = 0"),
+        ("enrollment", "overbooked", f"{_i('enrollment')} > {_i('capacity')}"),
+    ]
+)
+
+BOOKINGS_QUALITY_REPORT_SQL = (
+    "SELECT * FROM (\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{f}' AS field, '{issue}' AS issue, count(*) FILTER (WHERE {cond}) AS n_rows FROM bookings"
+        for f, issue, cond in _QUALITY_CHECKS_SQL
+    )
+    + "\nUNION ALL\nSELECT 'row', 'repeat', coalesce(sum(n - 1), 0) FROM "
+    + f"(SELECT count(*) AS n FROM bookings GROUP BY {', '.join(BOOKING_FIELDS)}) g"
+    + "\n) q WHERE n_rows > 0"
+)
+
+REPEATED_BOOKINGS_SQL = f"""SELECT {", ".join(BOOKING_FIELDS)}, count(*) AS copies
+FROM bookings GROUP BY ALL HAVING count(*) > 1"""
+
+SEMESTER_SUMMARY_SQL = with_clean(f"""SELECT t.semester, t.term_order,
+  coalesce(r.n_rows, 0) AS n_rows, coalesce(o.n_offerings, 0) AS n_offerings, o.enrollment, o.capacity
+FROM term_calendar t
+LEFT JOIN (SELECT semester, count(*) AS n_rows FROM clean WHERE {KNOWN_HALL_SQL} GROUP BY semester) r
+  ON r.semester = t.semester
+LEFT JOIN (
+  SELECT semester, count(*) AS n_offerings, sum(enrollment)::BIGINT AS enrollment, sum(capacity)::BIGINT AS capacity
+  FROM (SELECT DISTINCT semester, season, year, hall, course_id, course_name, enrollment_raw, capacity_raw,
+               enrollment, capacity FROM clean WHERE {KNOWN_HALL_SQL}) d
+  GROUP BY semester) o ON o.semester = t.semester""")
+
+LATE_EXTRACT_LINES_SQL = f"""WITH f AS (
+  SELECT file_name, min(received_at) AS landed_at, count(*) FILTER (WHERE kind IN ('data', 'short')) AS n_lines
+  FROM ({CLASSIFIED_LINES_SQL}) c GROUP BY file_name),
+k AS (
+  SELECT *, try_cast(regexp_extract(file_name, '^extract_(\\d+)_([^_]+)_', 1) AS INTEGER) AS year,
+         lower(regexp_extract(file_name, '^extract_(\\d+)_([^_]+)_', 2)) AS season_key
+  FROM f WHERE regexp_matches(file_name, '^extract_(\\d+)_([^_]+)_')),
+late AS (
+  SELECT t.semester, k.landed_at, k.n_lines, t.ends_on FROM k
+  JOIN term_calendar t ON t.year = k.year AND lower(t.season) = k.season_key
+  WHERE k.landed_at >= (t.ends_on + INTERVAL 1 DAY))
+SELECT semester, count(*) AS n_files, sum(n_lines)::BIGINT AS n_lines,
+       max(date_diff('day', ends_on, landed_at::DATE))::INTEGER AS max_days_late
+FROM late GROUP BY semester"""

@@ -15,7 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seatwise.operators.cleaning import with_clean
 from seatwise.operators.ordering import order_by_total, term_order
+from seatwise.plans import courses, load, trends, utilization
 
 
 def report(
@@ -300,3 +302,123 @@ def keyword_capacity_growth(capacity_change: DataFrame, keyword: str = "data") -
         where=contains_text("course_name", keyword),
         having=F.col("capacity_change") >= 0,
     )
+
+
+# -- reference SQL (DuckDB dialect) over the cleaned bookings ``clean`` -------------------
+
+
+def _filter_values_sql(sheet: str, field: str, action: str) -> str:
+    return (
+        f"SELECT DISTINCT value FROM report_filters "
+        f"WHERE sheet = '{sheet}' AND field = '{field}' AND action = '{action}'"
+    )
+
+
+COURSE_BY_SEMESTER_GRID_SQL = with_clean(f"""SELECT course_name, semester, sum(enrollment)::BIGINT AS enrollment
+FROM ({courses.POPULAR_COURSES_BY_SEMESTER_QUERY}) q GROUP BY course_name, semester""")
+
+FAVORITE_COURSES_SQL = with_clean(f"""SELECT course_name, sum(enrollment)::BIGINT AS enrollment
+FROM ({courses.POPULAR_COURSES_QUERY}) q
+WHERE course_name IS NULL OR course_name NOT IN ({_filter_values_sql('favorite_courses', 'course_name', 'exclude')})
+GROUP BY course_name""")
+
+FAVORITES_EACH_SEMESTER_SQL = with_clean(f"""SELECT q.semester, q.course_name, q.enrollment, t.term_order
+FROM ({courses.POPULAR_COURSES_BY_SEMESTER_QUERY}) q
+LEFT JOIN term_calendar t ON t.semester = q.semester
+WHERE NOT EXISTS (
+  SELECT 1 FROM report_filters f
+  WHERE f.sheet = 'favorites_each_semester' AND f.action = 'exclude'
+    AND f.value = q.semester AND f.value2 = q.course_name)""")
+
+COURSE_SLOT_TOTALS_SQL = with_clean(f"""SELECT course_name, time_slot, sum(enrollment)::BIGINT AS enrollment
+FROM ({courses.COURSE_SLOT_ENROLLMENT_QUERY}) q GROUP BY course_name, time_slot""")
+
+BUSIEST_COURSE_SLOTS_SQL = COURSE_SLOT_TOTALS_SQL
+
+COURSE_TIMELINE_SQL = with_clean(f"""SELECT q.course_name, q.semester, q.enrollment, t.term_order
+FROM ({courses.COURSE_ENROLLMENT_HISTORY_QUERY}) q LEFT JOIN term_calendar t ON t.semester = q.semester""")
+
+SUBJECT_GROWTH_SQL = with_clean(f"""SELECT year, sum(n_subjects)::BIGINT AS n_subjects
+FROM ({load.SUBJECTS_BY_YEAR_QUERY}) q
+WHERE CAST(year AS VARCHAR) NOT IN ({_filter_values_sql('subject_growth', 'year', 'exclude')})
+GROUP BY year""")
+
+SUBJECT_TREND_SQL = load.SUBJECTS_BY_YEAR_SQL
+
+LARGEST_HALLS_SQL = with_clean(f"""SELECT hall, sum(capacity)::BIGINT AS capacity
+FROM ({load.HALL_OFFERED_CAPACITY_QUERY}) q GROUP BY hall HAVING sum(capacity) >= 500""")
+
+HALL_CAPACITY_GRID_SQL = with_clean(f"""SELECT year, hall, sum(capacity)::BIGINT AS capacity
+FROM ({load.HALL_ROOM_CAPACITY_QUERY}) q GROUP BY year, hall""")
+
+HALL_CAPACITY_RANKING_SQL = with_clean(f"""SELECT year, hall, capacity,
+  (sum(capacity) OVER (PARTITION BY hall))::BIGINT AS hall_total
+FROM ({load.HALL_OFFERED_CAPACITY_QUERY}) q""")
+
+BUSIEST_DAYS_SQL = with_clean(f"""SELECT year, days, hall, n_courses,
+  (sum(n_courses) OVER (PARTITION BY hall))::BIGINT AS hall_total
+FROM ({load.HALL_DAY_LOAD_QUERY}) q""")
+
+BUSIEST_SLOTS_SQL = with_clean(f"""WITH m AS (
+  SELECT year, days, slot_start, sum(n_courses)::BIGINT AS n_courses
+  FROM ({load.HALL_SLOT_LOAD_QUERY}) q GROUP BY year, days, slot_start)
+SELECT year, days, slot_start, n_courses,
+  (sum(n_courses) OVER (PARTITION BY days, slot_start))::BIGINT AS slot_total
+FROM m""")
+
+ONE_HALL_DAYS_SQL = with_clean(f"""SELECT hall, year, days, sum(n_courses)::BIGINT AS n_courses
+FROM ({load.HALL_DAY_LOAD_QUERY}) q
+WHERE hall IN ({_filter_values_sql('one_hall_days', 'hall', 'keep')}) AND contains(lower(hall), 'corrigan')
+GROUP BY hall, year, days""")
+
+ONE_HALL_SLOTS_SQL = with_clean(f"""SELECT hall, slot_start, sum(n_courses)::BIGINT AS n_courses
+FROM ({load.HALL_SLOT_LOAD_QUERY}) q GROUP BY hall, slot_start""")
+
+WEEK_GRID_SQL = with_clean(f"""SELECT weekday, time_slot, sum(n_courses)::BIGINT AS n_courses
+FROM ({load.WEEKDAY_SLOT_LOAD_QUERY}) q GROUP BY weekday, time_slot""")
+
+YEAR_UTILIZATION_RANKING_SQL = utilization.UTILIZATION_BY_YEAR_SQL
+
+HALL_UTILIZATION_RANKING_SQL = with_clean(f"""SELECT year, hall, utilization_pct,
+  sum(utilization_pct) OVER (PARTITION BY hall) AS hall_total
+FROM ({utilization.UTILIZATION_BY_HALL_QUERY}) q""")
+
+COURSE_UTILIZATION_RANKING_SQL = with_clean(f"""SELECT year, course_id, course_name, utilization_pct,
+  sum(utilization_pct) OVER (PARTITION BY course_id, course_name) AS course_total
+FROM ({utilization.UTILIZATION_BY_COURSE_QUERY}) q""")
+
+SLOT_UTILIZATION_RANKING_SQL = with_clean(f"""SELECT year, days, time_slot, utilization_pct,
+  sum(utilization_pct) OVER (PARTITION BY days, time_slot) AS slot_total
+FROM ({utilization.UTILIZATION_BY_SLOT_QUERY}) q""")
+
+HALLS_GAINING_CAPACITY_SQL = with_clean(f"""SELECT year_from, year_to, hall, sum(capacity_change)::BIGINT AS capacity_change
+FROM ({trends.HALL_CAPACITY_CHANGE_QUERY}) q GROUP BY year_from, year_to, hall HAVING sum(capacity_change) >= 500""")
+
+EXPANDING_COURSES_SQL = with_clean(f"""SELECT year_from, year_to, course_name, sum(capacity_change)::BIGINT AS capacity_change
+FROM ({trends.COURSE_CAPACITY_CHANGE_QUERY}) q GROUP BY year_from, year_to, course_name
+HAVING sum(capacity_change) BETWEEN 100 AND 200""")
+
+HALL_CHANGE_RANKING_SQL = with_clean(f"""SELECT year_from, year_to, hall, capacity_change,
+  (sum(capacity_change) OVER (PARTITION BY hall))::BIGINT AS hall_total
+FROM ({trends.HALL_CAPACITY_CHANGE_QUERY}) q""")
+
+CAPACITY_CHANGE_RANKING_SQL = with_clean(f"""SELECT year_from, year_to, course_id, course_name, capacity_change,
+  (sum(capacity_change) OVER (PARTITION BY course_id, course_name))::BIGINT AS course_total
+FROM ({trends.COURSE_CAPACITY_CHANGE_QUERY}) q""")
+
+ENROLLMENT_CHANGE_RANKING_SQL = with_clean(f"""SELECT year_from, year_to, course_id, course_name, enrollment_change,
+  (sum(enrollment_change) OVER (PARTITION BY course_id, course_name))::BIGINT AS course_total
+FROM ({trends.COURSE_ENROLLMENT_CHANGE_QUERY}) q""")
+
+KEYWORD_ENROLLMENT_CHANGE_SQL = with_clean(f"""SELECT course_name, year_from, year_to,
+  sum(enrollment_change)::BIGINT AS enrollment_change
+FROM ({trends.COURSE_ENROLLMENT_CHANGE_QUERY}) q
+WHERE contains(lower(course_name), 'data')
+  AND course_name NOT IN ({_filter_values_sql('keyword_enrollment_change', 'course_name', 'exclude')})
+GROUP BY course_name, year_from, year_to""")
+
+KEYWORD_CAPACITY_GROWTH_SQL = with_clean(f"""SELECT course_name, year_from, year_to,
+  sum(capacity_change)::BIGINT AS capacity_change
+FROM ({trends.COURSE_CAPACITY_CHANGE_QUERY}) q
+WHERE contains(lower(course_name), 'data')
+GROUP BY course_name, year_from, year_to HAVING sum(capacity_change) >= 0""")

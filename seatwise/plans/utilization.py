@@ -26,6 +26,7 @@ from seatwise.functions.predicates import (
     parsed,
 )
 from seatwise.operators.aggregates import OFFERING, TIMED_OFFERING, utilization, utilization_pct
+from seatwise.operators.cleaning import KNOWN_HALL_SQL, with_clean
 from seatwise.operators.windows import year_over_year
 
 
@@ -126,3 +127,65 @@ def overbooked_offerings(schedule: DataFrame) -> DataFrame:
     return rows.select(*keys).distinct().withColumn(
         "excess", F.try_subtract(F.col("enrollment"), F.col("capacity"))
     )
+
+
+# -- reference SQL (DuckDB dialect) over the cleaned bookings ``clean`` -------------------
+
+
+def _offerings_sql(years: str, extra: str = "", extra_cols: str = "") -> str:
+    return f"""SELECT DISTINCT season, year, hall, course_id, course_name, enrollment_raw, capacity_raw,
+       enrollment, capacity{extra_cols}
+FROM clean
+WHERE {KNOWN_HALL_SQL} AND {years}
+  AND enrollment IS NOT NULL AND capacity IS NOT NULL AND enrollment <= capacity{extra}"""
+
+
+PCT_SQL = "CASE WHEN sum(capacity) = 0 THEN NULL ELSE 100 * sum(enrollment) / sum(capacity) END"
+
+UTILIZATION_BY_YEAR_QUERY = f"""SELECT year, {PCT_SQL} AS utilization_pct
+FROM ({_offerings_sql('year BETWEEN 2006 AND 2016')}) o GROUP BY year"""
+
+UTILIZATION_BY_HALL_QUERY = f"""SELECT year, hall, {PCT_SQL} AS utilization_pct
+FROM ({_offerings_sql('year BETWEEN 2014 AND 2016')}) o GROUP BY year, hall"""
+
+UTILIZATION_BY_COURSE_QUERY = f"""SELECT year, course_id, course_name, {PCT_SQL} AS utilization_pct
+FROM ({_offerings_sql('year BETWEEN 2014 AND 2016')}) o GROUP BY year, course_id, course_name"""
+
+UTILIZATION_BY_SLOT_QUERY = f"""SELECT year, days, time_slot, {PCT_SQL} AS utilization_pct
+FROM ({_offerings_sql(
+    'year BETWEEN 2014 AND 2016',
+    " AND upper(days) NOT IN ('UNKWN', 'ARR') AND lower(time_slot) <> 'unknown'",
+    ', days, time_slot',
+)}) o GROUP BY year, days, time_slot"""
+
+HALL_UTILIZATION_CHANGE_QUERY = f"""WITH u AS (
+  SELECT year, hall, {PCT_SQL} AS pct
+  FROM ({_offerings_sql('year BETWEEN 2006 AND 2016')}) o GROUP BY year, hall)
+SELECT a.year AS year_from, b.year AS year_to, b.hall, b.pct - a.pct AS utilization_change
+FROM u a JOIN u b ON a.hall = b.hall AND b.year = a.year + 1"""
+
+HALL_YEAR_PROFILE_QUERY = f"""WITH o AS (
+  SELECT DISTINCT season, year, hall, course_id, course_name, enrollment_raw, capacity_raw, enrollment, capacity
+  FROM clean WHERE {KNOWN_HALL_SQL} AND year IS NOT NULL),
+e AS (
+  SELECT *, enrollment IS NOT NULL AND capacity IS NOT NULL AND enrollment <= capacity AS ok FROM o)
+SELECT year, hall, count(*) AS n_offerings, sum(capacity)::BIGINT AS capacity,
+       sum(enrollment)::BIGINT AS enrollment,
+       CASE WHEN sum(CASE WHEN ok THEN capacity END) = 0 THEN NULL
+            ELSE 100 * sum(CASE WHEN ok THEN enrollment END) / sum(CASE WHEN ok THEN capacity END) END
+         AS utilization_pct
+FROM e GROUP BY year, hall"""
+
+OVERBOOKED_OFFERINGS_QUERY = f"""SELECT DISTINCT season, year, hall, course_id, course_name, enrollment, capacity,
+       enrollment - capacity AS excess
+FROM clean
+WHERE {KNOWN_HALL_SQL} AND year IS NOT NULL AND enrollment IS NOT NULL AND capacity IS NOT NULL
+  AND enrollment > capacity"""
+
+UTILIZATION_BY_YEAR_SQL = with_clean(UTILIZATION_BY_YEAR_QUERY)
+UTILIZATION_BY_HALL_SQL = with_clean(UTILIZATION_BY_HALL_QUERY)
+UTILIZATION_BY_COURSE_SQL = with_clean(UTILIZATION_BY_COURSE_QUERY)
+UTILIZATION_BY_SLOT_SQL = with_clean(UTILIZATION_BY_SLOT_QUERY)
+HALL_UTILIZATION_CHANGE_SQL = with_clean(HALL_UTILIZATION_CHANGE_QUERY)
+HALL_YEAR_PROFILE_SQL = with_clean(HALL_YEAR_PROFILE_QUERY)
+OVERBOOKED_OFFERINGS_SQL = with_clean(OVERBOOKED_OFFERINGS_QUERY)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.functions.text import clean_text
-from seatwise.operators.cleaning import SCHEDULE_COLUMNS, clean_columns
+from seatwise.operators.cleaning import CLEAN_FIELDS_SQL, KNOWN_HALL_SQL, SCHEDULE_COLUMNS, clean_columns
 
 LINE_KEY = ("file_name", "line_no")
 LOADED_COLUMNS = ("file_name", "line_no", "received_at", *SCHEDULE_COLUMNS)
@@ -66,3 +66,35 @@ def quarantined_rows(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("kind") == SHORT).select(
         "file_name", "line_no", F.col("text").alias("line"), "n_fields"
     )
+
+
+# -- reference SQL (DuckDB dialect) over the raw ``schedule_lines`` table ----------------
+
+# Distinct lines with their stripped text, fields and kind.
+CLASSIFIED_LINES_SQL = """SELECT file_name, line_no, received_at, text, fields, len(fields) AS n_fields,
+  CASE WHEN regexp_replace(text, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') = '' THEN 'blank'
+       WHEN lower(regexp_replace(fields[1], '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) = 'row_ref' THEN 'header'
+       WHEN len(fields) < 9 THEN 'short'
+       ELSE 'data' END AS kind
+FROM (
+  SELECT *, string_split(text, ',') AS fields FROM (
+    SELECT file_name, line_no, received_at,
+           regexp_replace(regexp_replace(line, '^' || chr(65279), ''), '\\r$', '') AS text
+    FROM (SELECT DISTINCT ON (file_name, line_no) * FROM schedule_lines) d) s) f"""
+
+LOADED_FIELDS_SQL = f"""SELECT file_name, line_no, received_at,
+  fields[1] AS row_ref, fields[2] AS semester, fields[3] AS location, fields[4] AS days,
+  fields[5] AS time_slot, fields[6] AS course_id, fields[7] AS course_name,
+  fields[8] AS enrollment, fields[9] AS capacity
+FROM ({CLASSIFIED_LINES_SQL}) c WHERE kind = 'data'"""
+
+LOAD_SCHEDULE_EXTRACTS_SQL = f"""WITH lines AS ({LOADED_FIELDS_SQL})
+SELECT file_name, line_no, received_at, clean.* EXCLUDE (file_name, line_no, received_at)
+FROM ({CLEAN_FIELDS_SQL.replace("SELECT", "SELECT file_name, line_no, received_at,", 1).format(source="lines")}) clean"""
+
+# The continuous load ends with exactly the rows of the batch load.
+STREAM_SCHEDULE_EXTRACTS_SQL = LOAD_SCHEDULE_EXTRACTS_SQL
+
+STREAM_HALL_SEMESTER_ENROLLMENT_SQL = f"""SELECT hall, semester, sum(enrollment)::BIGINT AS enrollment
+FROM ({LOAD_SCHEDULE_EXTRACTS_SQL}) l
+WHERE {KNOWN_HALL_SQL} AND enrollment IS NOT NULL GROUP BY hall, semester"""
