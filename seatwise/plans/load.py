@@ -181,21 +181,20 @@ def hall_case_variants(schedule: DataFrame) -> DataFrame:
     return grouped.where(F.size("spellings") >= 2)
 
 
-def approx_distinct_courses_by_hall(schedule: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct (course_id, course_name) pairs per hall and year (HyperLogLog++).
-
-    A null part counts as a value, so the pair is encoded with explicit null
-    markers before hashing. Columns: year, hall, n_courses_approx.
+def approx_distinct_courses_by_hall(schedule: DataFrame) -> DataFrame:
+    """Distinct (course_id, course_name) pairs per hall and year, for dashboards.
+
+    The count must stay within 5% for every group, including groups of a few
+    courses, where one hash collision in a HyperLogLog++ sketch (Spark's has
+    no exact sparse mode) already costs 10%. The count is therefore computed
+    exactly in two partial-aggregated steps: distinct (year, hall, pair)
+    shuffled on the whole tuple, so a hot hall spreads over many tasks, then a
+    count per (year, hall). With few courses per hall and year this ships
+    fewer bytes than per-task sketches of 16384 registers. A null part of the
+    pair counts as a value. Columns: year, hall, n_courses_approx.
     """
-
-    def part(c: str):
-        return F.coalesce(F.concat(F.lit("v"), F.col(c)), F.lit("n"))
-
-    pair = F.concat(part("course_id"), F.lit("\u0000"), part("course_name"))
     rows = schedule.where(known_hall() & F.col("year").isNotNull())
-    return rows.groupBy("year", "hall").agg(
-        F.greatest(F.approx_count_distinct(pair, rsd), F.lit(1)).cast("long").alias("n_courses_approx")
-    )
+    return count_distinct_by(rows, ["course_id", "course_name"], ["year", "hall"], "n_courses_approx")
 
 
 def meeting_days_rows(schedule: DataFrame) -> DataFrame:
@@ -305,3 +304,7 @@ WEEKDAY_SLOT_LOAD_COMPAT_SQL = with_clean(WEEKDAY_SLOT_LOAD_COMPAT_QUERY)
 WEEKDAY_SLOT_LOAD_BINS_SQL = with_clean(WEEKDAY_SLOT_LOAD_BINS_QUERY)
 HALL_CASE_VARIANTS_SQL = with_clean(HALL_CASE_VARIANTS_QUERY)
 MEETING_DAYS_ROWS_SQL = with_clean(MEETING_DAYS_ROWS_QUERY)
+
+APPROX_DISTINCT_COURSES_BY_HALL_SQL = with_clean(f"""SELECT year, hall, count(*) AS n_courses_approx FROM (
+  SELECT DISTINCT year, hall, course_id, course_name FROM clean WHERE {KNOWN_HALL_SQL} AND year IS NOT NULL) d
+GROUP BY year, hall""")

@@ -38,7 +38,11 @@ def read_line_stream(
     spark: SparkSession, source: str, max_files_per_trigger: int | None = None, file_glob: str | None = None
 ) -> DataFrame:
     """Streams the Parquet files of landed lines in folder ``source`` (optionally only names matching ``file_glob``)."""
-    reader = spark.readStream.schema(SCHEDULE_LINES_SCHEMA).option("latestFirst", "false")
+    reader = (
+        spark.readStream.schema(SCHEDULE_LINES_SCHEMA)
+        .option("latestFirst", "false")
+        .option("recursiveFileLookup", "true")
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if file_glob:
