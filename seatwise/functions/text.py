@@ -22,8 +22,15 @@ def col_of(c: Column | str) -> Column:
 
 
 def clean_text(c: Column | str) -> Column:
-    """Strip leading and trailing characters up to U+0020; null stays null."""
-    return F.btrim(col_of(c), F.lit(TRIM_CHARS))
+    """Strip leading and trailing characters up to U+0020; null stays null.
+
+    Most values carry no padding, so the full trim runs only when the first
+    or last character is at most U+0020 (a text sorts below '!' exactly when
+    it is empty or starts with such a character).
+    """
+    c = col_of(c)
+    padded = (c < F.lit("!")) | (F.substring(c, -1, 1) < F.lit("!"))
+    return F.when(padded, F.btrim(c, F.lit(TRIM_CHARS))).otherwise(c)
 
 
 def to_int(c: Column | str) -> Column:
@@ -32,8 +39,11 @@ def to_int(c: Column | str) -> Column:
 
 
 def token(c: Column | str, sep: str, index: int) -> Column:
-    """Piece ``index`` (from 0) of the text split on the literal ``sep``, or null."""
-    return F.get(F.split(col_of(c), _quote(sep)), F.lit(index))
+    """Piece ``index`` (from 0) of the text split on the literal ``sep``; '' when there is none.
+
+    Uses a literal (non-regex) split.
+    """
+    return F.split_part(col_of(c), F.lit(sep), F.lit(index + 1))
 
 
 def before_first(c: Column | str, sep: str = " ") -> Column:
@@ -68,8 +78,3 @@ def year_range(year_from: Column | str, year_to: Column | str) -> Column:
 def bin_start(c: Column | str, size: float, origin: float = 0.0) -> Column:
     """Start of the fixed-width bin holding the value."""
     return F.lit(origin) + F.floor((col_of(c) - F.lit(origin)) / F.lit(size)) * F.lit(size)
-
-
-def _quote(sep: str) -> str:
-    """Java regex that matches ``sep`` literally."""
-    return "\\Q" + sep + "\\E"
