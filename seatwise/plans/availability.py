@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatwise.functions.days import WORK_WEEK, meeting_days, order_days
+from seatwise.functions.days import WEEK, WORK_WEEK, meeting_days
 from seatwise.functions.predicates import (
     NO_UNKNOWN_DAYS,
     all_of,
@@ -200,8 +200,12 @@ def room_double_bookings(schedule: DataFrame) -> DataFrame:
 
     Sections are joined on (semester, location, time_slot, weekday), so only
     pairs that really clash are produced (no all-pairs step inside a room);
-    adaptive execution splits a skewed join key. Side a is the smaller
-    section by (course_id, course_name, days) in binary order.
+    adaptive execution splits a skewed join key. Each section carries its
+    meeting days as a 7-bit mask, and a pair is kept only on its lowest shared
+    weekday, so every clashing pair leaves the join exactly once and needs no
+    further aggregation. Both join sides are the same plan, so the sections
+    are computed once. Side a is the smaller section by (course_id,
+    course_name, days) in binary order, a null sorting after every text.
     Columns: semester, location, time_slot, course_id_a, course_name_a,
     days_a, course_id_b, course_name_b, days_b, shared_days.
     """
@@ -210,16 +214,23 @@ def room_double_bookings(schedule: DataFrame) -> DataFrame:
         schedule.where(known_hall() & known_slot() & F.col("course_name").isNotNull())
         .select(*slot_keys, *SECTION)
         .distinct()
+        .withColumn("_days", meeting_days("days"))
     )
+    mask = F.lit(0)
+    for i, d in enumerate(WEEK):
+        mask = mask + F.when(F.array_contains("_days", d), F.lit(1 << i)).otherwise(F.lit(0))
     meets_on = sections.select(
-        *slot_keys,
-        F.struct(*[F.col(c) for c in SECTION]).alias("section"),
-        F.explode(meeting_days("days")).alias("weekday"),
+        *slot_keys, _section_key().alias("section"), mask.alias("mask"), F.explode("_days").alias("weekday")
     )
-    a = meets_on.select(*slot_keys, "weekday", F.col("section").alias("sa"))
-    b = meets_on.select(*slot_keys, "weekday", F.col("section").alias("sb"))
-    clashes = a.join(b, [*slot_keys, "weekday"]).where(_section_less(F.col("sa"), F.col("sb")))
-    pairs = clashes.groupBy(*slot_keys, "sa", "sb").agg(F.collect_set("weekday").alias("_days"))
+    a = meets_on.select(*slot_keys, "weekday", F.col("section").alias("sa"), F.col("mask").alias("mask_a"))
+    b = meets_on.select(*slot_keys, "weekday", F.col("section").alias("sb"), F.col("mask").alias("mask_b"))
+    shared = F.col("mask_a").bitwiseAND(F.col("mask_b"))
+    lowest = shared.bitwiseAND(-shared)
+    bit = F.lit(0)
+    for i, d in enumerate(WEEK):
+        bit = F.when(F.col("weekday") == d, F.lit(1 << i)).otherwise(bit)
+    pairs = a.join(b, [*slot_keys, "weekday"]).where((F.col("sa") < F.col("sb")) & (bit == lowest))
+    shared_days = F.concat_ws("", *[F.when(shared.bitwiseAND(F.lit(1 << i)) != 0, F.lit(d)) for i, d in enumerate(WEEK)])
     return pairs.select(
         *slot_keys,
         F.col("sa.course_id").alias("course_id_a"),
@@ -228,20 +239,17 @@ def room_double_bookings(schedule: DataFrame) -> DataFrame:
         F.col("sb.course_id").alias("course_id_b"),
         F.col("sb.course_name").alias("course_name_b"),
         F.col("sb.days").alias("days_b"),
-        F.array_join(order_days(F.col("_days")), "").alias("shared_days"),
+        shared_days.alias("shared_days"),
     )
 
 
-def _section_less(a, b):
-    """Strict binary order of (course_id, course_name, days); a null sorts after every text."""
-    out = F.lit(False)
-    equal_so_far = F.lit(True)
+def _section_key():
+    """Sortable section key: per field a null flag, then the value as bytes (binary order, nulls last)."""
+    parts = []
     for c in SECTION:
-        x, y = a[c], b[c]
-        less = (x.isNotNull() & y.isNull()) | (x.isNotNull() & y.isNotNull() & (x.cast("binary") < y.cast("binary")))
-        out = out | (equal_so_far & less)
-        equal_so_far = equal_so_far & x.eqNullSafe(y)
-    return out
+        parts += [F.col(c).isNull().alias(f"{c}_missing"), F.col(c).cast("binary").alias(f"{c}_bytes")]
+    parts += [F.col(c) for c in SECTION]
+    return F.struct(*parts)
 
 
 def room_weekly_grid(schedule: DataFrame) -> DataFrame:
