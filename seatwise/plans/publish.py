@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -199,15 +200,19 @@ def publish_one(analysis: Analysis, schedule: DataFrame, out_dir: str) -> None:
         result.unpersist()
 
 
-def publish_result_extracts(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
+def publish_result_extracts(spark: SparkSession, raw: DataFrame, out_dir: str, parallel: int = 4) -> DataFrame:
     """Cleans once, runs all 21 analyses from the snapshot and publishes each.
 
-    Returns a manifest read back from the published text: one row per
-    analysis with its line count and output folders.
+    The analyses are independent, small Spark jobs; ``parallel`` of them are
+    submitted at once so the scheduler interleaves their stages instead of
+    leaving executors idle between jobs. Returns a manifest read back from
+    the published text: one row per analysis with its line count and output
+    folders.
     """
     schedule = snapshot_schedule(spark, raw, os.path.join(out_dir, "snapshot"))
-    for analysis in ANALYSES:
-        publish_one(analysis, schedule, out_dir)
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        for done in [pool.submit(publish_one, analysis, schedule, out_dir) for analysis in ANALYSES]:
+            done.result()
     text = spark.read.text(os.path.join(out_dir, "text", "*")).select(
         F.regexp_extract(F.col("_metadata.file_path"), r"/text/([^/]+)/[^/]+$", 1).alias("analysis")
     )

@@ -18,10 +18,12 @@ def bookings_quality_report(raw: DataFrame) -> DataFrame:
 
     Issues: null, padded, placeholder, no_year, unparsable, negative, zero,
     overbooked and repeat (field 'row': copies beyond the first of rows equal
-    in all nine fields). All per-row issues are counted in one pass with one
-    global partial aggregation; repeats need one grouping on the nine fields.
-    Columns: field, issue, n_rows.
+    in all nine fields). Every issue is a function of the nine raw fields, so
+    identical records are grouped first (one partial-aggregated shuffle) and
+    each check is counted once per distinct record, weighted by its copies;
+    the totals are one global aggregation. Columns: field, issue, n_rows.
     """
+    copies = raw.groupBy(*BOOKING_FIELDS).agg(F.count(F.lit(1)).alias("_n"))
     t = {f: clean_text(f) for f in BOOKING_FIELDS}
     e = to_int(t["enrollment"])
     c = to_int(t["capacity"])
@@ -43,15 +45,19 @@ def bookings_quality_report(raw: DataFrame) -> DataFrame:
         ("capacity", "negative", c < 0),
         ("capacity", "zero", c == 0),
         ("enrollment", "overbooked", e > c),
+        ("row", "repeat", F.col("_n") > 1),
     ]
-    counts = raw.agg(*[F.count(F.when(cond, 1)).alias(f"c{i}") for i, (_, _, cond) in enumerate(checks)])
-    stack = ", ".join(f"'{f}', '{issue}', c{i}" for i, (f, issue, _) in enumerate(checks))
-    per_row = counts.selectExpr(f"stack({len(checks)}, {stack}) AS (field, issue, n_rows)")
-    copies = raw.groupBy(*BOOKING_FIELDS).agg(F.count(F.lit(1)).alias("_n"))
-    repeats = copies.agg(F.sum(F.col("_n") - 1).alias("n_rows")).select(
-        F.lit("row").alias("field"), F.lit("repeat").alias("issue"), F.coalesce("n_rows", F.lit(0)).alias("n_rows")
+    weight = F.col("_n")
+    weights = {("row", "repeat"): weight - 1}
+    counts = copies.agg(
+        *[
+            F.coalesce(F.sum(F.when(cond, weights.get((f, issue), weight))), F.lit(0)).alias(f"c{i}")
+            for i, (f, issue, cond) in enumerate(checks)
+        ]
     )
-    return per_row.unionByName(repeats).where(F.col("n_rows") > 0)
+    stack = ", ".join(f"'{f}', '{issue}', c{i}" for i, (f, issue, _) in enumerate(checks))
+    per_issue = counts.selectExpr(f"stack({len(checks)}, {stack}) AS (field, issue, n_rows)")
+    return per_issue.where(F.col("n_rows") > 0)
 
 
 def repeated_bookings(raw: DataFrame) -> DataFrame:
