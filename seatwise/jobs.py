@@ -261,6 +261,10 @@ def room_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return availability.room_inventory(schedule(spark, data_dir))
 
 
+def underused_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return availability.underused_rooms(schedule(spark, data_dir))
+
+
 def top_courses_per_semester(spark: SparkSession, data_dir: str) -> DataFrame:
     return courses.top_courses_per_semester(schedule(spark, data_dir))
 

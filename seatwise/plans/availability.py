@@ -280,6 +280,33 @@ def room_inventory(schedule: DataFrame) -> DataFrame:
     )
 
 
+def underused_rooms(schedule: DataFrame, max_pct: float = 50.0, min_bookings: int = 3) -> DataFrame:
+    """Rooms whose booked seats mostly go unused in a semester: candidates for smaller rooms.
+
+    Per (semester, location), over distinct bookings (pattern, slot, course
+    and raw numbers; repeated rows count once) with both measures parsed and
+    seats above zero: utilization_pct = 100 x sum(enrollment) / sum(capacity).
+    Keeps rooms with at least ``min_bookings`` such bookings and utilization
+    below ``max_pct``. Columns: semester, location, hall, n_bookings,
+    enrollment, capacity, utilization_pct.
+    """
+    keys = ["semester", "location", "hall", "days", "time_slot", "course_id", "course_name", "enrollment_raw", "capacity_raw"]
+    bookings = (
+        schedule.where(known_hall() & F.col("year").isNotNull() & parsed("enrollment", "capacity") & (F.col("capacity") > 0))
+        .select(*keys, "enrollment", "capacity")
+        .distinct()
+    )
+    rooms = bookings.groupBy("semester", "location", "hall").agg(
+        F.count(F.lit(1)).alias("n_bookings"),
+        F.sum(F.col("enrollment").cast("long")).alias("enrollment"),
+        F.sum(F.col("capacity").cast("long")).alias("capacity"),
+    )
+    pct = (F.col("enrollment") * F.lit(100)).cast("double") / F.col("capacity").cast("double")
+    return rooms.withColumn("utilization_pct", pct).where(
+        (F.col("n_bookings") >= min_bookings) & (F.col("utilization_pct") < max_pct)
+    )
+
+
 # -- reference SQL (DuckDB dialect) over the cleaned bookings ``clean`` -------------------
 
 _SLOT_LIST_SQL = "[" + ", ".join(f"'{s}'" for s in TIME_SLOTS) + "]"
@@ -376,3 +403,12 @@ ROOM_FREE_SLOTS_SQL = with_clean(ROOM_FREE_SLOTS_QUERY)
 ROOM_DOUBLE_BOOKINGS_SQL = with_clean(ROOM_DOUBLE_BOOKINGS_QUERY)
 ROOM_WEEKLY_GRID_SQL = with_clean(ROOM_WEEKLY_GRID_QUERY)
 ROOM_INVENTORY_SQL = with_clean(ROOM_INVENTORY_QUERY)
+
+UNDERUSED_ROOMS_SQL = with_clean(f"""SELECT semester, location, hall, count(*) AS n_bookings,
+  sum(enrollment)::BIGINT AS enrollment, sum(capacity)::BIGINT AS capacity,
+  100 * sum(enrollment) / sum(capacity) AS utilization_pct
+FROM (SELECT DISTINCT semester, location, hall, days, time_slot, course_id, course_name, enrollment_raw, capacity_raw,
+             enrollment, capacity
+      FROM clean WHERE {KNOWN_HALL_SQL} AND year IS NOT NULL AND enrollment IS NOT NULL AND capacity > 0) b
+GROUP BY semester, location, hall
+HAVING count(*) >= 3 AND 100 * sum(enrollment) / sum(capacity) < 50""")
