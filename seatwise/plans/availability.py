@@ -76,7 +76,7 @@ def free_rooms_compat(
     slot: str = "6:00PM - 6:59PM",
     min_capacity: int = 200,
 ) -> DataFrame:
-    """Free rooms as the original job finds them: seat threshold first, day matched by letter.
+    """Free rooms under the literal legacy rules: seat threshold first, day matched by letter.
 
     Only bookings with at least ``min_capacity`` seats are considered, and a
     booking blocks the slot when its pattern contains the day letter
@@ -124,7 +124,7 @@ def room_free_days_compat(
     slot: str = "5:00PM - 5:59PM",
     min_capacity: int = 60,
 ) -> DataFrame:
-    """Room free days as the original four-stage job computes them.
+    """Room free days under the literal legacy rules, with their averaging and letter matching.
 
     1. Truncated mean capacity per (location, time_slot, days); keep means
        of at least ``min_capacity``.

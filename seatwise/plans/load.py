@@ -75,7 +75,7 @@ def hall_offered_capacity(schedule: DataFrame, years: tuple[int, int] = (2014, 2
 
 
 def hall_offered_capacity_compat(schedule: DataFrame, years: tuple[int, int] = (2014, 2016)) -> DataFrame:
-    """Offered seats summed from a positional token, as the original job reads them.
+    """Offered seats summed from a positional token, under the literal legacy rule.
 
     The summed value is the second single-space token of
     ``course_name + ' ' + capacity_raw``: the capacity for a one-word title,

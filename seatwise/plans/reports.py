@@ -1,4 +1,4 @@
-"""Report presets: dashboard worksheets re-expressed as Spark queries.
+"""Report presets: the queries behind dashboard worksheets.
 
 Every worksheet has one shape: filter members, sum a measure by the shown
 dimensions, bound the sum, order. ``report`` is that operator; the presets
