@@ -63,7 +63,7 @@ def main(argv: list[str] | None = None) -> int:
     else:
         result = job(spark, args.data)
         if args.out:
-            result.write.mode("overwrite").parquet(args.out)
+            result.write.parquet(args.out)
     if args.show:
         result.show(args.show, truncate=False)
     return 0

@@ -29,35 +29,47 @@ def schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize(read_bookings(spark, data_dir))
 
 
-def _published(spark: SparkSession, name: str, result: DataFrame, out_dir: str | None) -> DataFrame:
+def _mode(replace: bool) -> str:
+    """Save mode for a caller's folder: an existing folder is kept unless ``replace`` is set."""
+    return "overwrite" if replace else "errorifexists"
+
+
+def _published(
+    spark: SparkSession, name: str, result: DataFrame, out_dir: str | None, replace: bool = False
+) -> DataFrame:
     """Writes ``result`` as keyed text when ``out_dir`` is given and returns the text read back."""
     if out_dir is None:
         return result
     key = ANALYSES_BY_NAME[name].key
     path = os.path.join(out_dir, name)
-    write_keyed_text(result, key, path)
+    write_keyed_text(result, key, path, mode=_mode(replace))
     return read_keyed_text(spark, path, key)
 
 
 # -- cleaning and loading -------------------------------------------------------
 
 
-def normalize_bookings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def normalize_bookings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, replace: bool = False
+) -> DataFrame:
     """Cleans the raw bookings and writes the snapshot partitioned by year; returns the snapshot."""
     path = out_dir or new_run_dir(spark, "normalize_bookings")
-    materialize(schedule(spark, data_dir), path, partition_by=["year"])
+    materialize(schedule(spark, data_dir), path, partition_by=["year"], mode=_mode(replace))
     return read_snapshot(spark, path)
 
 
-def load_schedule_extracts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_schedule_extracts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, replace: bool = False
+) -> DataFrame:
     """Loads landed extract lines: writes the cleaned schedule (by year) and the quarantine of short lines.
 
-    Output folders are overwritten, so a rerun over the same lines leaves them unchanged.
+    The output is a function of the distinct lines only, so a rerun with
+    ``replace`` over the same lines rewrites identical tables.
     """
     out = out_dir or new_run_dir(spark, "load_schedule_extracts")
     lines = extracts.classify(extracts.distinct_lines(read_table(spark, data_dir, "schedule_lines")))
-    materialize(extracts.loaded_rows(lines), os.path.join(out, "schedule"), partition_by=["year"])
-    materialize(extracts.quarantined_rows(lines), os.path.join(out, "quarantine"))
+    materialize(extracts.loaded_rows(lines), os.path.join(out, "schedule"), partition_by=["year"], mode=_mode(replace))
+    materialize(extracts.quarantined_rows(lines), os.path.join(out, "quarantine"), mode=_mode(replace))
     loaded = spark.read.schema(_loaded_schema()).parquet(os.path.join(out, "schedule"))
     return loaded.select(*extracts.LOADED_COLUMNS)
 
@@ -102,13 +114,15 @@ def stream_hall_semester_enrollment(spark: SparkSession, data_dir: str, out_dir:
         file_glob="schedule_lines*.parquet",
     )
     query.awaitTermination()
-    return spark.read.parquet(os.path.join(out, "totals")).select("hall", "semester", "enrollment")
+    return stream.read_totals(spark, os.path.join(out, "totals"))
 
 
-def publish_result_extracts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def publish_result_extracts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, replace: bool = False
+) -> DataFrame:
     """Runs all 21 analyses from one snapshot and publishes text and exports; returns the manifest."""
     out = out_dir or new_run_dir(spark, "publish_result_extracts")
-    return _publish(spark, read_bookings(spark, data_dir), out)
+    return _publish(spark, read_bookings(spark, data_dir), out, mode=_mode(replace))
 
 
 def bookings_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

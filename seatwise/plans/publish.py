@@ -179,9 +179,9 @@ ANALYSES: tuple[Analysis, ...] = (
 ANALYSES_BY_NAME = {a.name: a for a in ANALYSES}
 
 
-def snapshot_schedule(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
+def snapshot_schedule(spark: SparkSession, raw: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Cleans ``raw`` once, stores it partitioned by year and returns the stored snapshot."""
-    materialize(normalize(raw), path, partition_by=["year"])
+    materialize(normalize(raw), path, partition_by=["year"], mode=mode)
     return read_snapshot(spark, path)
 
 
@@ -190,28 +190,31 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SCHEDULE_SCHEMA).parquet(path).select(*SCHEDULE_COLUMNS)
 
 
-def publish_one(analysis: Analysis, schedule: DataFrame, out_dir: str) -> None:
+def publish_one(analysis: Analysis, schedule: DataFrame, out_dir: str, mode: str = "errorifexists") -> None:
     """Writes one analysis as keyed text and as a tab-separated export."""
     result = analysis.compute(schedule).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_keyed_text(result, analysis.key, os.path.join(out_dir, "text", analysis.name))
-        write_table(result, os.path.join(out_dir, "export", analysis.name), sep="\t")
+        write_keyed_text(result, analysis.key, os.path.join(out_dir, "text", analysis.name), mode=mode)
+        write_table(result, os.path.join(out_dir, "export", analysis.name), sep="\t", mode=mode)
     finally:
         result.unpersist()
 
 
-def publish_result_extracts(spark: SparkSession, raw: DataFrame, out_dir: str, parallel: int = 4) -> DataFrame:
+def publish_result_extracts(
+    spark: SparkSession, raw: DataFrame, out_dir: str, parallel: int = 4, mode: str = "errorifexists"
+) -> DataFrame:
     """Cleans once, runs all 21 analyses from the snapshot and publishes each.
 
     The analyses are independent, small Spark jobs; ``parallel`` of them are
     submitted at once so the scheduler interleaves their stages instead of
     leaving executors idle between jobs. Returns a manifest read back from
     the published text: one row per analysis with its line count and output
-    folders.
+    folders. ``mode`` is the save mode of every output (``"overwrite"`` to
+    replace an earlier publication in ``out_dir``).
     """
-    schedule = snapshot_schedule(spark, raw, os.path.join(out_dir, "snapshot"))
+    schedule = snapshot_schedule(spark, raw, os.path.join(out_dir, "snapshot"), mode=mode)
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        for done in [pool.submit(publish_one, analysis, schedule, out_dir) for analysis in ANALYSES]:
+        for done in [pool.submit(publish_one, analysis, schedule, out_dir, mode) for analysis in ANALYSES]:
             done.result()
     text = spark.read.text(os.path.join(out_dir, "text", "*")).select(
         F.regexp_extract(F.col("_metadata.file_path"), r"/text/([^/]+)/[^/]+$", 1).alias("analysis")

@@ -88,16 +88,19 @@ def _parse(text: Column, dtype: T.DataType) -> Column:
     return F.when(text == NULL_MARKER, F.lit(None).cast(dtype)).otherwise(text.try_cast(dtype))
 
 
-def write_keyed_text(df: DataFrame, layout: KeyLayout, path: str, sort: bool = True) -> None:
+def write_keyed_text(df: DataFrame, layout: KeyLayout, path: str, sort: bool = True, mode: str = "errorifexists") -> None:
     """Writes ``key<TAB>value`` lines; with ``sort`` the lines are in byte order of the text.
 
+    ``mode`` is Spark's save mode: by default an existing ``path`` is an error,
+    and only ``"overwrite"`` replaces it.
+
     The sort is a range-partitioned global sort of the (already aggregated)
     result, so the files read in key order without collapsing to one task.
     """
     lines = df.select(layout.line().alias("value"))
     if sort:
         lines = lines.orderBy(F.col("value").cast("binary"))
-    lines.write.mode("overwrite").text(path)
+    lines.write.mode(mode).text(path)
 
 
 def read_keyed_text(spark: SparkSession, path: str, layout: KeyLayout) -> DataFrame:
@@ -110,10 +113,10 @@ def read_keyed_text(spark: SparkSession, path: str, layout: KeyLayout) -> DataFr
     return text.where(F.col("value").rlike(regex)).select(*cols)
 
 
-def write_table(df: DataFrame, path: str, sep: str = ",", header: bool = False) -> None:
+def write_table(df: DataFrame, path: str, sep: str = ",", header: bool = False, mode: str = "errorifexists") -> None:
     """Exports a result with one delimited field per column (nulls as empty fields)."""
     (
-        df.write.mode("overwrite")
+        df.write.mode(mode)
         .option("sep", sep)
         .option("header", str(header).lower())
         .option("quote", '"')
@@ -139,9 +142,9 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, sep: str =
     )
 
 
-def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
     """Snapshots a table as Parquet, partitioned for pruning when asked."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -14,7 +14,7 @@ Exactly-once output:
   state or is older than the watermark and dropped; lines land in
   ``received_at`` order, so the watermark never drops a first copy.
 * Each micro-batch is written by ``foreachBatch`` into folders named by the
-  batch id with overwrite semantics: a batch replayed after a failure
+  batch id, which belong to the stream: a batch replayed after a failure
   rewrites its own folders instead of appending a second copy.
 """
 
@@ -131,20 +131,30 @@ def start_enrollment_stream(
     """Keeps running enrollment totals per (hall, semester) as lines land.
 
     The totals are streaming aggregation state, saved in the checkpoint at
-    every batch; each batch publishes the complete, small totals table to
-    ``target`` (overwrite), so a restart neither loses nor double counts.
+    every batch. Each micro-batch emits only the groups it changed (update
+    mode) into its own ``batch=<id>`` folder under ``target``; a replayed
+    batch rewrites its own folder. ``read_totals`` takes each group's value
+    from its latest batch, so a restart neither loses nor double counts.
     """
     lines = unique_lines(read_line_stream(spark, source, max_files_per_trigger, file_glob))
     rows = loaded_rows(classify(lines)).where(known_hall() & parsed("enrollment"))
     totals = rows.groupBy("hall", "semester").agg(F.sum(F.col("enrollment").cast("long")).alias("enrollment"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        batch.write.mode("overwrite").parquet(os.path.join(target, f"batch={batch_id}"))
 
     writer = (
-        totals.writeStream.outputMode("complete")
+        totals.writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def read_totals(spark: SparkSession, target: str) -> DataFrame:
+    """Current running totals: each (hall, semester) at its latest batch."""
+    updates = spark.read.parquet(target)
+    return updates.groupBy("hall", "semester").agg(
+        F.max_by("enrollment", "batch").alias("enrollment")
+    )

@@ -27,7 +27,7 @@ def test_batch_load_rerun_leaves_tables_unchanged(spark, tmp_path, odd_dir):
     out = str(tmp_path / "loaded")
     first = normalize_rows(spark_rows(jobs.load_schedule_extracts(spark, odd_dir, out_dir=out)))
     quarantine_first = normalize_rows(spark_rows(spark.read.parquet(os.path.join(out, "quarantine"))))
-    second = normalize_rows(spark_rows(jobs.load_schedule_extracts(spark, odd_dir, out_dir=out)))
+    second = normalize_rows(spark_rows(jobs.load_schedule_extracts(spark, odd_dir, out_dir=out, replace=True)))
     quarantine_second = normalize_rows(spark_rows(spark.read.parquet(os.path.join(out, "quarantine"))))
     assert first == second and quarantine_first == quarantine_second
     assert sum(quarantine_first.values()) > 0
@@ -42,3 +42,14 @@ def test_loaded_plus_quarantined_plus_skipped_is_every_line(spark, odd_dir):
     kinds = {r.kind: r["count"] for r in extracts.classify(extracts.distinct_lines(lines)).groupBy("kind").count().collect()}
     assert sum(kinds.values()) == lines.select("file_name", "line_no").distinct().count()
     assert kinds.get("header", 0) > 0 and kinds.get("blank", 0) > 0 and kinds.get("short", 0) > 0
+
+
+def test_existing_output_is_kept_unless_replace_is_asked(spark, tmp_path, small_dir):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    out = str(tmp_path / "snap")
+    jobs.normalize_bookings(spark, small_dir, out_dir=out)
+    with pytest.raises(AnalysisException):
+        jobs.normalize_bookings(spark, small_dir, out_dir=out)
+    assert jobs.normalize_bookings(spark, small_dir, out_dir=out, replace=True).count() > 0

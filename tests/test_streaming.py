@@ -8,7 +8,7 @@ from compare import normalize_rows, spark_rows
 from seatwise.functions.predicates import known_hall, parsed
 from seatwise.sources import extracts
 from seatwise.sources.tables import read_table
-from seatwise.streaming.extracts import read_loaded, start_enrollment_stream, start_extract_stream
+from seatwise.streaming.extracts import read_loaded, read_totals, start_enrollment_stream, start_extract_stream
 
 
 def _land_in_order(spark, lines, landing, cuts):
@@ -69,7 +69,7 @@ def test_running_totals_survive_restart(spark, tmp_path, odd_dir):
         os.rename(chunk, landing / os.path.basename(chunk))
         q = start_enrollment_stream(spark, str(landing), target, progress, max_files_per_trigger=1, file_glob="*.parquet")
         q.awaitTermination()
-    got = spark.read.parquet(target).select("hall", "semester", "enrollment")
+    got = read_totals(spark, target)
     rows = _batch_loaded(lines).where(known_hall() & parsed("enrollment"))
     want = rows.groupBy("hall", "semester").agg(F.sum(F.col("enrollment").cast("long")).alias("enrollment"))
     assert normalize_rows(spark_rows(got)) == normalize_rows(spark_rows(want))
