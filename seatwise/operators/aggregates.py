@@ -89,3 +89,28 @@ def summarize(df: DataFrame, dims: Sequence[str], measure: str, alias: str | Non
 def crosstab(df: DataFrame, rows: Sequence[str], col: str, values: Sequence, measure: str) -> DataFrame:
     """One dimension down, another across; pivot values are passed explicitly."""
     return df.groupBy(*rows).pivot(col, list(values)).agg(F.sum(F.col(measure)))
+
+
+def without_conflict(df: DataFrame, keys: Sequence[str], conflict: Column, *aggs: Column) -> DataFrame:
+    """Groups of ``keys`` with no row meeting ``conflict`` (a NOT EXISTS), with extra aggregates.
+
+    The existence test is a ``bool_or`` inside the same aggregation as
+    ``aggs``, so it costs no join and no second scan.
+    """
+    grouped = df.groupBy(*keys).agg(*aggs, F.bool_or(conflict).alias("_conflict"))
+    return grouped.where(~F.coalesce(F.col("_conflict"), F.lit(False))).drop("_conflict")
+
+
+def free_day_mask(df: DataFrame, keys: Sequence[str], days: str, busy, *aggs: Column) -> DataFrame:
+    """Per group, one character per day of ``days``: the letter if no row makes it busy, else 'X'.
+
+    ``busy(day)`` returns the row-level condition that occupies ``day``.
+    Adds ``free_days`` next to ``aggs``; groups busy on every day are dropped.
+    """
+    flags = [F.bool_or(busy(d)).alias(f"_busy_{i}") for i, d in enumerate(days)]
+    grouped = df.groupBy(*keys).agg(*aggs, *flags)
+    mask = F.concat(
+        *[F.when(F.coalesce(F.col(f"_busy_{i}"), F.lit(False)), F.lit("X")).otherwise(F.lit(d)) for i, d in enumerate(days)]
+    )
+    out = grouped.withColumn("free_days", mask).drop(*[f"_busy_{i}" for i in range(len(days))])
+    return out.where(F.col("free_days") != "X" * len(days))

@@ -22,6 +22,7 @@ from seatwise.functions.predicates import (
     occupies,
     parsed,
 )
+from seatwise.operators.aggregates import free_day_mask, int_mean_by, without_conflict
 from seatwise.operators.cleaning import KNOWN_HALL_SQL, MEETING_DAYS_SQL, with_clean
 
 # The 16 time-slot labels in clock order.
@@ -63,10 +64,8 @@ def free_rooms(
     Columns: location, capacity.
     """
     rows = _semester_rooms(schedule, semester).where(exclude_days(NO_UNKNOWN_DAYS) & known_slot())
-    rooms = rows.groupBy("location").agg(
-        F.max("capacity").alias("capacity"), F.bool_or(occupies(day, slot)).alias("_busy")
-    )
-    return rooms.where(~F.col("_busy") & (F.col("capacity") >= min_capacity)).select("location", "capacity")
+    rooms = without_conflict(rows, ["location"], occupies(day, slot), F.max("capacity").alias("capacity"))
+    return rooms.where(F.col("capacity") >= min_capacity)
 
 
 def free_rooms_compat(
@@ -88,8 +87,7 @@ def free_rooms_compat(
         .where(F.col("capacity") >= min_capacity)
     )
     busy = F.col("days").contains(day) & (F.col("time_slot") == slot)
-    rooms = rows.groupBy("location").agg(F.max("capacity").alias("capacity"), F.bool_or(busy).alias("_busy"))
-    return rooms.where(~F.col("_busy")).select("location", "capacity")
+    return without_conflict(rows, ["location"], busy, F.max("capacity").alias("capacity"))
 
 
 def room_free_days(
@@ -106,15 +104,8 @@ def room_free_days(
     are dropped. Columns: location, free_days, capacity.
     """
     rows = _semester_rooms(schedule, semester)
-    aggs = [F.max("capacity").alias("capacity")]
-    aggs += [F.bool_or(occupies(d, slot)).alias(f"_busy_{i}") for i, d in enumerate(days)]
-    rooms = rows.groupBy("location").agg(*aggs)
-    mask = F.concat(*[F.when(F.col(f"_busy_{i}"), F.lit("X")).otherwise(F.lit(d)) for i, d in enumerate(days)])
-    return (
-        rooms.where(F.col("capacity") >= min_capacity)
-        .select("location", mask.alias("free_days"), "capacity")
-        .where(F.col("free_days") != "X" * len(days))
-    )
+    rooms = free_day_mask(rows, ["location"], days, lambda d: occupies(d, slot), F.max("capacity").alias("capacity"))
+    return rooms.where(F.col("capacity") >= min_capacity).select("location", "free_days", "capacity")
 
 
 def room_free_days_compat(
@@ -138,10 +129,7 @@ def room_free_days_compat(
     Columns: location, free_days, capacity.
     """
     rows = _semester_rooms(schedule, semester)
-    groups = rows.groupBy("location", "time_slot", "days").agg(
-        F.expr("CAST(sum(CAST(capacity AS BIGINT)) div count(capacity) AS INT)").alias("m")
-    )
-    groups = groups.where(F.col("m") >= min_capacity)
+    groups = int_mean_by(rows, ["location", "time_slot", "days"], "capacity", "m").where(F.col("m") >= min_capacity)
     letters = list(days)
     whole = F.lit(days)
     upper_days = F.upper("days")
@@ -153,9 +141,7 @@ def room_free_days_compat(
         sets = sets.when(at_slot & (upper_days == d.upper()), F.array(F.lit(others), whole))
     sets = sets.otherwise(F.array(whole))
     emitted = groups.select("location", "m", F.explode(sets).alias("day_set"))
-    per_set = emitted.groupBy("location", "day_set").agg(
-        F.expr("CAST(sum(CAST(m AS BIGINT)) div count(m) AS INT)").alias("m")
-    )
+    per_set = int_mean_by(emitted, ["location", "day_set"], "m")
     aggs = [F.max("m").alias("capacity")]
     aggs += [F.bool_and(F.col("day_set").contains(d)).alias(f"_free_{i}") for i, d in enumerate(letters)]
     rooms = per_set.groupBy("location").agg(*aggs)

@@ -143,7 +143,16 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, sep: str =
 
 
 def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
-    """Snapshots a table as Parquet, partitioned for pruning when asked."""
+    """Snapshots a table as Parquet, partitioned for pruning when asked.
+
+    A partitioned write is rebalanced on the partition columns first: rows of
+    one partition value are gathered into few tasks, so each task writes few
+    files instead of one per value, and adaptive execution splits a large
+    value (a busy year) over several tasks and merges small ones, keeping
+    files near the advisory partition size.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
