@@ -66,3 +66,12 @@ def meets(day: str, days: Column | str = "days") -> Column:
 def order_days(days_array: Column) -> Column:
     """Distinct weekdays of an array, in calendar order."""
     return F.array_intersect(_letters(WEEK), days_array)
+
+
+def explode_days(df, days: str = "days", compat: bool = False, alias: str = "weekday"):
+    """One row per meeting weekday of each row (rows meeting no day are dropped).
+
+    ``compat`` uses the literal character-by-character expansion.
+    """
+    expand = literal_days(days) if compat else meeting_days(days)
+    return df.withColumn(alias, F.explode(expand))

@@ -50,3 +50,12 @@ def order_by_list(column: str, members: Sequence[str]) -> Column:
 
 def order_by_name(column: str, descending: bool = False) -> Column:
     return F.col(column).desc() if descending else F.col(column).asc()
+
+
+def order_by_key(df: DataFrame, keys: Sequence[str], sep: str = " ") -> DataFrame:
+    """Orders rows by the bytes of their joined key text, as keyed-text outputs are ordered.
+
+    Numbers compare as text here, so '10:00AM' sorts before '8:00AM'.
+    """
+    key = F.concat_ws(sep, *[F.coalesce(F.col(k).cast("string"), F.lit("\\N")) for k in keys]).cast("binary")
+    return df.orderBy(key)

@@ -60,3 +60,18 @@ def test_text_helpers(spark):
     assert rows[3].l == "\\N_12.0"
     one = spark.range(1).select(year_range(F.lit(2014), F.lit(2015)).alias("r"), bin_start(F.lit(6), 2.73).alias("b")).first()
     assert one.r == "2014-2015" and abs(one.b - 5.46) < 1e-12
+
+
+def test_order_by_key_is_text_order(spark):
+    from seatwise.operators.ordering import order_by_key
+
+    df = spark.createDataFrame([("8:00AM - 8:59AM",), ("10:00AM - 10:59AM",), ("1:00PM - 1:59PM",)], "slot string")
+    assert [r.slot for r in order_by_key(df, ["slot"]).collect()] == ["10:00AM - 10:59AM", "1:00PM - 1:59PM", "8:00AM - 8:59AM"]
+
+
+def test_explode_days_both_modes(spark):
+    from seatwise.functions.days import explode_days
+
+    df = spark.createDataFrame([("MWTH",), ("ARR",), ("M-F",)], "days string")
+    assert sorted(r.weekday for r in explode_days(df).collect()) == sorted(["M", "W", "R", "M", "T", "W", "R", "F"])
+    assert sorted(r.weekday for r in explode_days(df, compat=True).collect()) == sorted(["M", "W", "T", "H", "M", "T", "W", "R", "F"])
