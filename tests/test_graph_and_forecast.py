@@ -134,4 +134,4 @@ def test_quantiles_are_observed_values_near_exact_rank(spark, odd_dir):
             exact_rank = int(np.ceil(q * n))
             ranks = [i + 1 for i, u in enumerate(us) if u == v]
             assert ranks, (key, v)
-            assert min(abs(r - exact_rank) for r in ranks) <= max(0.01 * n, 1)
+            assert min(abs(r - exact_rank) for r in ranks) <= 0.01 * n, (key, q, v, n)
