@@ -245,9 +245,14 @@ def room_weekly_grid(schedule: DataFrame) -> DataFrame:
     """
     rows = schedule.where(known_hall() & known_slot())
     cells = rows.select(
-        "semester", "location", "time_slot", *SECTION, F.explode(meeting_days("days")).alias("weekday")
-    ).distinct()
-    return cells.groupBy("semester", "location", "weekday", "time_slot").agg(F.count(F.lit(1)).alias("n_sections"))
+        "semester", "location", "time_slot", F.struct(*SECTION).alias("section"), F.explode(meeting_days("days")).alias("weekday")
+    )
+    # A cell is one room at one weekday and slot, so its group is bounded by the
+    # sections that can share a room: one exchange on the cell key is skew-safe.
+    # The section is counted as a struct, so a null part is a value.
+    return cells.groupBy("semester", "location", "weekday", "time_slot").agg(
+        F.count_distinct("section").alias("n_sections")
+    )
 
 
 def room_inventory(schedule: DataFrame) -> DataFrame:
