@@ -13,8 +13,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-from seatwise.operators.cleaning import normalize
+from seatwise.operators.cleaning import SCHEDULE_SCHEMA, normalize
 from seatwise.plans import availability, courses, load, quality, reports, trends, utilization
 from seatwise.plans.publish import ANALYSES_BY_NAME, publish_result_extracts as _publish, read_snapshot
 from seatwise.session import new_run_dir
@@ -74,11 +75,7 @@ def load_schedule_extracts(
     return loaded.select(*extracts.LOADED_COLUMNS)
 
 
-def _loaded_schema():
-    from pyspark.sql import types as T
-
-    from seatwise.operators.cleaning import SCHEDULE_SCHEMA
-
+def _loaded_schema() -> T.StructType:
     return T.StructType(
         [
             T.StructField("file_name", T.StringType()),
