@@ -276,6 +276,14 @@ def underused_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
     return availability.underused_rooms(schedule(spark, data_dir))
 
 
+def room_idle_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return availability.room_idle_terms(schedule(spark, data_dir), read_table(spark, data_dir, "term_calendar"))
+
+
+def course_section_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return courses.course_section_sizes(schedule(spark, data_dir))
+
+
 def top_courses_per_semester(spark: SparkSession, data_dir: str) -> DataFrame:
     return courses.top_courses_per_semester(schedule(spark, data_dir))
 

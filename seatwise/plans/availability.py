@@ -298,6 +298,30 @@ def underused_rooms(schedule: DataFrame, max_pct: float = 50.0, min_bookings: in
     )
 
 
+def room_idle_terms(schedule: DataFrame, calendar: DataFrame, seasons: tuple[str, ...] = ("Spring", "Fall")) -> DataFrame:
+    """Terms in which a room had no booking although it was in use before and after.
+
+    Booked terms are matched to the calendar by exact semester text. Each room
+    expands only the range of calendar positions between its first and last
+    booked term (a bounded generator per room, no cross join with the
+    calendar); booked terms are removed with an anti join. Only terms of
+    ``seasons`` count, so routinely quiet summer and winter terms are not
+    reported. Columns: location, hall, semester, term_order.
+    """
+    terms = calendar.where(F.col("season").isin(*seasons)).select("semester", "term_order")
+    booked = (
+        schedule.where(known_hall())
+        .select("location", "hall", "semester")
+        .distinct()
+        .join(terms, "semester")
+        .select("location", "hall", "term_order")
+    )
+    spans = booked.groupBy("location", "hall").agg(F.min("term_order").alias("_first"), F.max("term_order").alias("_last"))
+    candidates = spans.select("location", "hall", F.explode(F.sequence("_first", "_last")).alias("term_order"))
+    idle = candidates.join(booked, ["location", "hall", "term_order"], "left_anti")
+    return idle.join(terms, "term_order").select("location", "hall", "semester", "term_order")
+
+
 # -- reference SQL (DuckDB dialect) over the cleaned bookings ``clean`` -------------------
 
 _SLOT_LIST_SQL = "[" + ", ".join(f"'{s}'" for s in TIME_SLOTS) + "]"
@@ -403,3 +427,14 @@ FROM (SELECT DISTINCT semester, location, hall, days, time_slot, course_id, cour
       FROM clean WHERE {KNOWN_HALL_SQL} AND year IS NOT NULL AND enrollment IS NOT NULL AND capacity > 0) b
 GROUP BY semester, location, hall
 HAVING count(*) >= 3 AND 100 * sum(enrollment) / sum(capacity) < 50""")
+
+ROOM_IDLE_TERMS_SQL = with_clean(f"""WITH terms AS (
+  SELECT semester, term_order FROM term_calendar WHERE season IN ('Spring', 'Fall')),
+booked AS (
+  SELECT DISTINCT c.location, c.hall, t.term_order FROM clean c JOIN terms t ON t.semester = c.semester
+  WHERE {KNOWN_HALL_SQL}),
+spans AS (SELECT location, hall, min(term_order) AS f, max(term_order) AS l FROM booked GROUP BY location, hall)
+SELECT s.location, s.hall, t.semester, t.term_order
+FROM spans s JOIN terms t ON t.term_order BETWEEN s.f AND s.l
+WHERE NOT EXISTS (
+  SELECT 1 FROM booked b WHERE b.location = s.location AND b.hall = s.hall AND b.term_order = t.term_order)""")

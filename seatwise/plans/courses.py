@@ -198,6 +198,30 @@ def course_enrollment_forecast(schedule: DataFrame) -> DataFrame:
     )
 
 
+def course_section_sizes(schedule: DataFrame) -> DataFrame:
+    """How a course's enrollment is split into sections, per course and year.
+
+    A section is a distinct (semester, location, days, time_slot) booking of
+    the course with a parsed enrollment (repeated rows count once). Per
+    (course_id, course_name, year): n_sections, total_enrollment,
+    largest_section and median_section (a value of the group at the middle
+    rank, from Spark's mergeable quantile sketch). Columns: course_id,
+    course_name, year, n_sections, total_enrollment, largest_section,
+    median_section.
+    """
+    sections = (
+        schedule.where(known_hall() & in_years(None) & parsed("enrollment"))
+        .select("course_id", "course_name", "year", "semester", "location", "days", "time_slot", "enrollment")
+        .distinct()
+    )
+    return sections.groupBy("course_id", "course_name", "year").agg(
+        F.count(F.lit(1)).alias("n_sections"),
+        F.sum(F.col("enrollment").cast("long")).alias("total_enrollment"),
+        F.max("enrollment").alias("largest_section"),
+        F.percentile_approx("enrollment", 0.5, 10000).alias("median_section"),
+    )
+
+
 # -- reference SQL (DuckDB dialect) over the cleaned bookings ``clean`` -------------------
 
 _KNOWN_SLOT_SQL = "lower(time_slot) <> 'unknown'"
@@ -270,3 +294,10 @@ TOP_COURSES_PER_SEMESTER_SQL = with_clean(TOP_COURSES_PER_SEMESTER_QUERY)
 COURSE_KEYWORD_SEARCH_SQL = with_clean(COURSE_KEYWORD_SEARCH_QUERY)
 COURSE_NAME_VARIANTS_SQL = with_clean(COURSE_NAME_VARIANTS_QUERY)
 COURSE_IDENTITY_GROUPS_SQL = with_clean(COURSE_IDENTITY_GROUPS_QUERY)
+
+COURSE_SECTION_SIZES_SQL = with_clean(f"""SELECT course_id, course_name, year, count(*) AS n_sections,
+  sum(enrollment)::BIGINT AS total_enrollment, max(enrollment) AS largest_section,
+  list_sort(list(enrollment))[ceil(0.5 * count(*))::INTEGER] AS median_section
+FROM (SELECT DISTINCT course_id, course_name, year, semester, location, days, time_slot, enrollment FROM clean
+      WHERE {KNOWN_HALL_SQL} AND year IS NOT NULL AND enrollment IS NOT NULL) s
+GROUP BY course_id, course_name, year""")
