@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from seatwise.functions.days import WEEK, WORK_WEEK, meeting_days
 from seatwise.functions.predicates import (
     NO_UNKNOWN_DAYS,
-    all_of,
     exclude_days,
     in_semester,
     known_hall,

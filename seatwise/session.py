@@ -59,8 +59,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     value = tempfile.mkdtemp(prefix="seatwise-ckpt-")
-    spark.sparkContext.setCheckpointDir(value)
     spark.conf.set("spark.checkpoint.dir", value)
+    try:
+        spark.sparkContext.setCheckpointDir(value)
+    except Exception:
+        pass  # sessions without a local SparkContext read the setting instead
     return value
 
 
