@@ -47,10 +47,16 @@ def known_slot() -> Column:
 
 
 def in_years(years: tuple[int, int] | None) -> Column:
-    """Year inside an inclusive range; a null year never passes."""
+    """Year inside an inclusive range; a null year never passes.
+
+    A short range is written as a set test, so the derived year is evaluated
+    once per row instead of once per bound.
+    """
     if years is None:
         return F.col("year").isNotNull()
     lo, hi = years
+    if 0 <= hi - lo < 64:
+        return F.col("year").isin(list(range(lo, hi + 1)))
     return F.col("year").between(lo, hi)
 
 
