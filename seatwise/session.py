@@ -14,11 +14,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the analyses rely on: adaptive execution coalesces small shuffle
-# partitions and splits skewed ones at run time.
+# partitions and splits skewed ones at run time; streaming state (line
+# deduplication, running totals) lives in RocksDB off the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
