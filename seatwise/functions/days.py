@@ -27,12 +27,29 @@ def _letters(values) -> Column:
     return F.array(*[F.lit(v) for v in values])
 
 
+def _sql_letters(values) -> str:
+    return "array(" + ", ".join(f"'{v}'" for v in values) + ")"
+
+
+def meeting_days_sql(expr: str) -> str:
+    """``meeting_days`` as a Spark SQL expression over ``expr``."""
+    u = f"upper(btrim({expr}))"
+    placeholders = ", ".join(f"'{p}'" for p in DAY_PLACEHOLDERS)
+    ranges = " ".join(f"WHEN {u} = '{p}' THEN {_sql_letters(span)}" for p, span in WEEKDAY_RANGES.items())
+    return (
+        f"(CASE WHEN {u} IS NULL OR {u} IN ({placeholders}, '') THEN CAST(array() AS ARRAY<STRING>) {ranges} "
+        f"ELSE array_intersect({_sql_letters(WEEK)}, split(replace({u}, 'TH', 'R'), '')) END)"
+    )
+
+
 def meeting_days(days: Column | str = "days") -> Column:
     """Distinct weekdays a day pattern meets, in calendar order.
 
     'M-F' and 'M-S' are ranges; 'ARR', 'UNKWN', empty and null meet no day;
     otherwise 'TH' reads as R and each letter of M, T, W, R, F, S, U is a day.
     """
+    if isinstance(days, str):
+        return F.expr(meeting_days_sql(f"`{days}`"))
     u = F.upper(F.btrim(col_of(days)))
     empty = F.array().cast("array<string>")
     letters = F.array_intersect(_letters(WEEK), F.split(F.regexp_replace(u, "TH", "R"), ""))

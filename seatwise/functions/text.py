@@ -28,11 +28,21 @@ def clean_text(c: Column | str) -> Column:
     or last character is at most U+0020 (a text sorts below '!' exactly when
     it is empty or starts with such a character).
     """
-    c = col_of(c)
+    if isinstance(c, str):
+        return F.expr(clean_text_sql(f"`{c}`"))
     padded = (c < F.lit("!")) | (F.substring(c, -1, 1) < F.lit("!"))
     return F.when(padded, F.btrim(c, F.lit(TRIM_CHARS))).otherwise(c)
 
 
+def clean_text_sql(expr: str) -> str:
+    """``clean_text`` as a Spark SQL expression over ``expr``."""
+    chars = "".join("\\u%04x" % ord(ch) for ch in TRIM_CHARS)
+    return (
+        f"(CASE WHEN ({expr} < '!') OR (substring({expr}, -1, 1) < '!') "
+        f"THEN btrim({expr}, '{chars}') ELSE {expr} END)"
+    )
+
+
 def to_int(c: Column | str) -> Column:
     """Signed 32-bit parse: null for '', 'N/A', '12.0' and overflow; '+5' and '-1' parse."""
     return col_of(c).try_cast("int")

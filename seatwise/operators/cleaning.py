@@ -1,18 +1,24 @@
 """Turn raw nine-field booking records into the cleaned schedule.
 
-``normalize`` is one narrow ``select``: it fuses with the scan in a single
+``normalize`` is one narrow projection: it fuses with the scan in a single
 whole-stage-codegen span and never shuffles, so it costs the same per row at
-any scale. Analyses take its output; ``materialize_schedule`` stores it
+any scale. Analyses take its output; ``sources.results.materialize`` stores it
 partitioned by year so year-range analyses prune whole directories.
+
+The projection is written as one Spark SQL expression per output column and
+handed to ``selectExpr``: the JVM parses each once, which keeps building a
+query cheap on the driver (a column-by-column build costs several times more
+Python-to-JVM calls for the same plan).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from seatwise.functions.text import after_first, before_first, clean_text, to_int, token
+from seatwise.functions.text import clean_text_sql
 
 SCHEDULE_COLUMNS = (
     "row_ref",
@@ -40,41 +46,34 @@ SCHEDULE_SCHEMA = T.StructType(
     ]
 )
 
+RAW_FIELDS = ("row_ref", "semester", "location", "days", "time_slot", "course_id", "course_name", "enrollment", "capacity")
+
 
-def clean_columns(
-    row_ref: Column,
-    semester: Column,
-    location: Column,
-    days: Column,
-    time_slot: Column,
-    course_id: Column,
-    course_name: Column,
-    enrollment: Column,
-    capacity: Column,
-) -> list[Column]:
-    """Cleaned schedule columns computed from the nine raw fields."""
-    sem = clean_text(semester)
-    loc = clean_text(location)
-    slot = clean_text(time_slot)
-    e_raw = clean_text(enrollment)
-    c_raw = clean_text(capacity)
+def clean_exprs(fields: Mapping[str, str]) -> list[str]:
+    """Spark SQL expressions of the cleaned schedule columns.
+
+    ``fields`` maps each of the nine raw field names to the SQL expression
+    that reads it (a column name, or an element of a split line).
+    """
+    t = {name: clean_text_sql(fields[name]) for name in RAW_FIELDS}
+    sem, loc, slot = t["semester"], t["location"], t["time_slot"]
     return [
-        clean_text(row_ref).alias("row_ref"),
-        sem.alias("semester"),
-        before_first(sem).alias("season"),
-        to_int(token(sem, " ", 1)).alias("year"),
-        loc.alias("location"),
-        before_first(loc).alias("hall"),
-        after_first(loc).alias("room"),
-        clean_text(days).alias("days"),
-        slot.alias("time_slot"),
-        before_first(slot).alias("slot_start"),
-        clean_text(course_id).alias("course_id"),
-        clean_text(course_name).alias("course_name"),
-        e_raw.alias("enrollment_raw"),
-        c_raw.alias("capacity_raw"),
-        to_int(e_raw).alias("enrollment"),
-        to_int(c_raw).alias("capacity"),
+        f"{t['row_ref']} AS row_ref",
+        f"{sem} AS semester",
+        f"substring_index({sem}, ' ', 1) AS season",
+        f"try_cast(split_part({sem}, ' ', 2) AS INT) AS year",
+        f"{loc} AS location",
+        f"substring_index({loc}, ' ', 1) AS hall",
+        f"CASE WHEN instr({loc}, ' ') > 0 THEN substr({loc}, instr({loc}, ' ') + 1) END AS room",
+        f"{t['days']} AS days",
+        f"{slot} AS time_slot",
+        f"substring_index({slot}, ' ', 1) AS slot_start",
+        f"{t['course_id']} AS course_id",
+        f"{t['course_name']} AS course_name",
+        f"{t['enrollment']} AS enrollment_raw",
+        f"{t['capacity']} AS capacity_raw",
+        f"try_cast({t['enrollment']} AS INT) AS enrollment",
+        f"try_cast({t['capacity']} AS INT) AS capacity",
     ]
 
 
@@ -82,24 +81,14 @@ def normalize(raw: DataFrame) -> DataFrame:
     """Trim every field and derive term, hall, room, slot and parsed measures.
 
     One output row per input row; repeated rows stay, case is kept, null stays
-    null. ``year`` is the second single-space token of the semester as an
-    integer (so 'Fall' and 'Fall  2015' give null); ``hall`` is the location up
-    to its first space and ``room`` the rest; ``enrollment`` and ``capacity``
-    are signed 32-bit parses of the trimmed text, null when they do not parse.
+    null. Every field is trimmed of characters up to U+0020. ``year`` is the
+    second single-space token of the semester as an integer (so 'Fall' and
+    'Fall  2015' give null); ``hall`` is the location up to its first space
+    and ``room`` the rest; ``enrollment`` and ``capacity`` are signed 32-bit
+    parses of the trimmed text, null when they do not parse ('', 'N/A',
+    '12.0', overflow).
     """
-    return raw.select(
-        *clean_columns(
-            F.col("row_ref"),
-            F.col("semester"),
-            F.col("location"),
-            F.col("days"),
-            F.col("time_slot"),
-            F.col("course_id"),
-            F.col("course_name"),
-            F.col("enrollment"),
-            F.col("capacity"),
-        )
-    )
+    return raw.selectExpr(*clean_exprs({name: f"`{name}`" for name in RAW_FIELDS}))
 
 
 # -- reference SQL ----------------------------------------------------------------

@@ -166,8 +166,10 @@ def room_free_slots(schedule: DataFrame, semester: str = "Spring 2016", min_capa
         F.concat(F.col("weekday"), F.lit("|"), F.col("time_slot")),
     )
     rooms = cells.groupBy("location").agg(F.max("capacity").alias("capacity"), F.collect_set(code).alias("_busy"))
-    grid = F.array(
-        *[F.struct(F.lit(d).alias("weekday"), F.lit(s).alias("time_slot")) for d in WORK_WEEK for s in TIME_SLOTS]
+    grid = F.expr(
+        "array("
+        + ", ".join(f"named_struct('weekday', '{d}', 'time_slot', '{s}')" for d in WORK_WEEK for s in TIME_SLOTS)
+        + ")"
     )
     free = rooms.where(F.col("capacity") >= min_capacity).select(
         "location", "capacity", "_busy", F.explode(grid).alias("cell")

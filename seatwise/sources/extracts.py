@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.functions.text import clean_text
-from seatwise.operators.cleaning import CLEAN_FIELDS_SQL, KNOWN_HALL_SQL, SCHEDULE_COLUMNS, clean_columns
+from seatwise.operators.cleaning import CLEAN_FIELDS_SQL, KNOWN_HALL_SQL, RAW_FIELDS, SCHEDULE_COLUMNS, clean_exprs
 
 LINE_KEY = ("file_name", "line_no")
 LOADED_COLUMNS = ("file_name", "line_no", "received_at", *SCHEDULE_COLUMNS)
@@ -56,9 +56,9 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 def loaded_rows(classified: DataFrame) -> DataFrame:
     """Cleaned schedule rows of the data lines, keyed by (file_name, line_no)."""
-    f = F.col("fields")
     data = classified.where(F.col("kind") == DATA)
-    return data.select("file_name", "line_no", "received_at", *clean_columns(*[f[i] for i in range(9)]))
+    fields = {name: f"get(fields, {i})" for i, name in enumerate(RAW_FIELDS)}
+    return data.selectExpr("file_name", "line_no", "received_at", *clean_exprs(fields))
 
 
 def quarantined_rows(classified: DataFrame) -> DataFrame:
