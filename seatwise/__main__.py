@@ -4,8 +4,9 @@
     python -m seatwise run utilization_by_hall --data /data/registrar [--out /data/out] [--show 20]
     python -m seatwise run publish_result_extracts --data /data/registrar --out /data/published
 
-``--out`` writes the result as Parquet (or, for jobs that publish or load,
-is the folder they write to). ``--master`` sets the Spark master when the
+``--out`` is the folder a publishing or loading job writes to; the 21 core
+analyses write their ``key<TAB>value`` text under it; any other job writes
+its result there as Parquet. ``--master`` sets the Spark master when the
 command is not started by ``spark-submit``.
 """
 

@@ -13,7 +13,14 @@ def test_list_names_every_job(capsys):
 
 
 def test_run_writes_parquet(spark, tmp_path, small_dir):
-    out = str(tmp_path / "free_rooms")
-    assert main(["run", "free_rooms", "--data", small_dir, "--out", out]) == 0
+    out = str(tmp_path / "room_inventory")
+    assert main(["run", "room_inventory", "--data", small_dir, "--out", out]) == 0
     assert os.path.exists(os.path.join(out, "_SUCCESS"))
-    assert spark.read.parquet(out).columns == ["location", "capacity"]
+    assert spark.read.parquet(out).columns[:2] == ["location", "hall"]
+
+
+def test_run_publishes_keyed_text_for_core_analyses(spark, tmp_path, small_dir):
+    out = str(tmp_path / "text")
+    assert main(["run", "free_rooms", "--data", small_dir, "--out", out]) == 0
+    lines = [r.value for r in spark.read.text(os.path.join(out, "free_rooms")).collect()]
+    assert lines and all("\t" in line for line in lines)
