@@ -139,6 +139,7 @@ def semester_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def meeting_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per booking row and weekday it meets."""
     return load.meeting_days_rows(schedule(spark, data_dir))
 
 
