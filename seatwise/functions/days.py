@@ -80,11 +80,6 @@ def meets(day: str, days: Column | str = "days") -> Column:
     return F.array_contains(meeting_days(days), F.lit(day))
 
 
-def order_days(days_array: Column) -> Column:
-    """Distinct weekdays of an array, in calendar order."""
-    return F.array_intersect(_letters(WEEK), days_array)
-
-
 def explode_days(df, days: str = "days", compat: bool = False, alias: str = "weekday"):
     """One row per meeting weekday of each row (rows meeting no day are dropped).
 

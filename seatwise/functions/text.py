@@ -61,15 +61,6 @@ def before_first(c: Column | str, sep: str = " ") -> Column:
     return F.substring_index(col_of(c), sep, 1)
 
 
-def after_first(c: Column | str, sep: str = " ") -> Column:
-    """Text after the first ``sep``, or null when it has none."""
-    c = col_of(c)
-    pos = F.instr(c, sep)
-    return F.when(pos > 0, c.substr(pos + F.lit(len(sep)), F.length(c))).otherwise(
-        F.lit(None).cast("string")
-    )
-
-
 def iequals(c: Column | str, value: str) -> Column:
     """Equality that ignores letter case."""
     return F.lower(col_of(c)) == F.lit(value.lower())
