@@ -231,11 +231,14 @@ def room_double_bookings(schedule: DataFrame) -> DataFrame:
 
 
 def _section_key():
-    """Sortable section key: per field a null flag, then the value as bytes (binary order, nulls last)."""
+    """Sortable section key: per field a null flag, then the value.
+
+    Spark compares strings byte by byte, so struct order is binary text order
+    with a null after every text.
+    """
     parts = []
     for c in SECTION:
-        parts += [F.col(c).isNull().alias(f"{c}_missing"), F.col(c).cast("binary").alias(f"{c}_bytes")]
-    parts += [F.col(c) for c in SECTION]
+        parts += [F.col(c).isNull().alias(f"{c}_missing"), F.col(c)]
     return F.struct(*parts)
 
 
