@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.functions.predicates import HALL_PLACEHOLDERS, known_hall
-from seatwise.functions.text import before_first, clean_text, to_int, token
+from seatwise.functions.text import clean_text_sql
 from seatwise.operators.aggregates import OFFERING
 from seatwise.operators.cleaning import KNOWN_HALL_SQL, with_clean
 from seatwise.sources.extracts import CLASSIFIED_LINES_SQL, DATA, SHORT, classify, distinct_lines
@@ -24,34 +24,31 @@ def bookings_quality_report(raw: DataFrame) -> DataFrame:
     the totals are one global aggregation. Columns: field, issue, n_rows.
     """
     copies = raw.groupBy(*BOOKING_FIELDS).agg(F.count(F.lit(1)).alias("_n"))
-    t = {f: clean_text(f) for f in BOOKING_FIELDS}
-    e = to_int(t["enrollment"])
-    c = to_int(t["capacity"])
-    semester_year = to_int(token(t["semester"], " ", 1))
-    hall = before_first(t["location"])
-    checks: list[tuple[str, str, Column]] = []
-    for f in BOOKING_FIELDS:
-        checks.append((f, "null", F.col(f).isNull()))
-    for f in BOOKING_FIELDS:
-        checks.append((f, "padded", F.col(f).isNotNull() & (F.col(f) != t[f])))
+    t = {f: clean_text_sql(f"`{f}`") for f in BOOKING_FIELDS}
+    e = f"try_cast({t['enrollment']} AS INT)"
+    c = f"try_cast({t['capacity']} AS INT)"
+    checks: list[tuple[str, str, str]] = []
+    checks += [(f, "null", f"`{f}` IS NULL") for f in BOOKING_FIELDS]
+    checks += [(f, "padded", f"`{f}` IS NOT NULL AND `{f}` <> {t[f]}") for f in BOOKING_FIELDS]
+    placeholders = ", ".join(f"'{p}'" for p in HALL_PLACEHOLDERS)
     checks += [
-        ("hall", "placeholder", F.lower(hall).isin(*HALL_PLACEHOLDERS)),
-        ("days", "placeholder", F.lower(t["days"]).isin("unkwn", "arr")),
-        ("time_slot", "placeholder", F.lower(t["time_slot"]) == "unknown"),
-        ("semester", "no_year", F.col("semester").isNotNull() & semester_year.isNull()),
-        ("enrollment", "unparsable", F.col("enrollment").isNotNull() & e.isNull()),
-        ("capacity", "unparsable", F.col("capacity").isNotNull() & c.isNull()),
-        ("enrollment", "negative", e < 0),
-        ("capacity", "negative", c < 0),
-        ("capacity", "zero", c == 0),
-        ("enrollment", "overbooked", e > c),
-        ("row", "repeat", F.col("_n") > 1),
+        ("hall", "placeholder", f"lower(substring_index({t['location']}, ' ', 1)) IN ({placeholders})"),
+        ("days", "placeholder", f"lower({t['days']}) IN ('unkwn', 'arr')"),
+        ("time_slot", "placeholder", f"lower({t['time_slot']}) = 'unknown'"),
+        ("semester", "no_year", f"`semester` IS NOT NULL AND try_cast(split_part({t['semester']}, ' ', 2) AS INT) IS NULL"),
+        ("enrollment", "unparsable", f"`enrollment` IS NOT NULL AND {e} IS NULL"),
+        ("capacity", "unparsable", f"`capacity` IS NOT NULL AND {c} IS NULL"),
+        ("enrollment", "negative", f"{e} < 0"),
+        ("capacity", "negative", f"{c} < 0"),
+        ("capacity", "zero", f"{c} = 0"),
+        ("enrollment", "overbooked", f"{e} > {c}"),
+        ("row", "repeat", "_n > 1"),
     ]
-    weight = F.col("_n")
-    weights = {("row", "repeat"): weight - 1}
+    # Each distinct record counts with its copies; a repeat counts the copies beyond the first.
+    weight = {("row", "repeat"): "_n - 1"}
     counts = copies.agg(
         *[
-            F.coalesce(F.sum(F.when(cond, weights.get((f, issue), weight))), F.lit(0)).alias(f"c{i}")
+            F.expr(f"coalesce(sum(CASE WHEN {cond} THEN {weight.get((f, issue), '_n')} END), 0)").alias(f"c{i}")
             for i, (f, issue, cond) in enumerate(checks)
         ]
     )
