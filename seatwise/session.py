@@ -25,6 +25,8 @@ RECOMMENDED_CONF = {
     ),
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Checkpoints of finished iterations are deleted once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 OUTPUT_DIR_CONF = "spark.seatwise.output.dir"
