@@ -93,6 +93,7 @@ def start_extract_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     file_glob: str | None = None,
+    interval: str = "1 minute",
 ):
     """Starts the continuous load of ``source`` into ``target``.
 
@@ -102,7 +103,7 @@ def start_extract_stream(
     """
     stream = unique_lines(read_line_stream(spark, source, max_files_per_trigger, file_glob))
     writer = stream.writeStream.foreachBatch(_write_batch(target)).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
@@ -127,6 +128,7 @@ def start_enrollment_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     file_glob: str | None = None,
+    interval: str = "1 minute",
 ):
     """Keeps running enrollment totals per (hall, semester) as lines land.
 
@@ -148,7 +150,7 @@ def start_enrollment_stream(
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 

@@ -73,3 +73,29 @@ def test_running_totals_survive_restart(spark, tmp_path, odd_dir):
     rows = _batch_loaded(lines).where(known_hall() & parsed("enrollment"))
     want = rows.groupBy("hall", "semester").agg(F.sum(F.col("enrollment").cast("long")).alias("enrollment"))
     assert normalize_rows(spark_rows(got)) == normalize_rows(spark_rows(want))
+
+
+def test_stop_while_running_and_restart(spark, tmp_path, odd_dir):
+    lines = read_table(spark, odd_dir, "schedule_lines")
+    chunks = _land_in_order(spark, lines, str(tmp_path / "staged"), _cuts(lines, 4))
+    landing, target, progress = tmp_path / "landing", str(tmp_path / "tables"), str(tmp_path / "progress")
+    landing.mkdir()
+
+    def start():
+        return start_extract_stream(
+            spark, str(landing), target, progress, available_now=False, max_files_per_trigger=1,
+            file_glob="*.parquet", interval="1 second",
+        )
+
+    for chunk in chunks[:2]:
+        os.rename(chunk, landing / os.path.basename(chunk))
+    query = start()
+    query.processAllAvailable()
+    query.stop()  # stopped while running; more files land while it is down
+    for chunk in chunks[2:]:
+        os.rename(chunk, landing / os.path.basename(chunk))
+    query = start()
+    query.processAllAvailable()
+    query.stop()
+    got = read_loaded(spark, target)
+    assert normalize_rows(spark_rows(got)) == normalize_rows(spark_rows(_batch_loaded(lines)))
