@@ -2,7 +2,7 @@
 
     python -m seatwise list
     python -m seatwise run utilization_by_hall --data /data/registrar [--out /data/out] [--show 20]
-    python -m seatwise run publish_result_extracts --data /data/registrar --out /data/published
+    python -m seatwise run publish_result_extracts --data /data/registrar --out /data/published [--replace]
 
 ``--out`` is the folder a publishing or loading job writes to; the 21 core
 analyses write their ``key<TAB>value`` text under it; any other job writes
@@ -49,6 +49,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", help="output folder")
     run.add_argument("--show", type=int, default=0, help="print this many result rows")
     run.add_argument("--master", help="Spark master, e.g. local[*]")
+    run.add_argument("--replace", action="store_true", help="replace an existing output folder")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -58,13 +59,14 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(args.master)
     job = getattr(jobs, args.job)
-    writes_itself = "out_dir" in inspect.signature(job).parameters
-    if writes_itself and args.out:
-        result = job(spark, args.data, out_dir=args.out)
+    params = inspect.signature(job).parameters
+    if "out_dir" in params and args.out:
+        extra = {"replace": args.replace} if "replace" in params else {}
+        result = job(spark, args.data, out_dir=args.out, **extra)
     else:
         result = job(spark, args.data)
         if args.out:
-            result.write.parquet(args.out)
+            result.write.mode("overwrite" if args.replace else "errorifexists").parquet(args.out)
     if args.show:
         result.show(args.show, truncate=False)
     return 0

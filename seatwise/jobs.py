@@ -146,93 +146,93 @@ def meeting_days(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- the 21 published analyses ------------------------------------------------------
 
 
-def hall_semester_enrollment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _published(spark, "hall_semester_enrollment", load.hall_semester_enrollment(schedule(spark, data_dir)), out_dir)
+def hall_semester_enrollment(spark: SparkSession, data_dir: str, out_dir: str | None = None, replace: bool = False) -> DataFrame:
+    return _published(spark, "hall_semester_enrollment", load.hall_semester_enrollment(schedule(spark, data_dir)), out_dir, replace)
 
 
-def utilization_by_year(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _published(spark, "utilization_by_year", utilization.utilization_by_year(schedule(spark, data_dir)), out_dir)
+def utilization_by_year(spark: SparkSession, data_dir: str, out_dir: str | None = None, replace: bool = False) -> DataFrame:
+    return _published(spark, "utilization_by_year", utilization.utilization_by_year(schedule(spark, data_dir)), out_dir, replace)
 
 
-def utilization_by_hall(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _published(spark, "utilization_by_hall", utilization.utilization_by_hall(schedule(spark, data_dir)), out_dir)
+def utilization_by_hall(spark: SparkSession, data_dir: str, out_dir: str | None = None, replace: bool = False) -> DataFrame:
+    return _published(spark, "utilization_by_hall", utilization.utilization_by_hall(schedule(spark, data_dir)), out_dir, replace)
 
 
-def utilization_by_course(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _published(spark, "utilization_by_course", utilization.utilization_by_course(schedule(spark, data_dir)), out_dir)
+def utilization_by_course(spark: SparkSession, data_dir: str, out_dir: str | None = None, replace: bool = False) -> DataFrame:
+    return _published(spark, "utilization_by_course", utilization.utilization_by_course(schedule(spark, data_dir)), out_dir, replace)
 
 
-def utilization_by_slot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _published(spark, "utilization_by_slot", utilization.utilization_by_slot(schedule(spark, data_dir)), out_dir)
+def utilization_by_slot(spark: SparkSession, data_dir: str, out_dir: str | None = None, replace: bool = False) -> DataFrame:
+    return _published(spark, "utilization_by_slot", utilization.utilization_by_slot(schedule(spark, data_dir)), out_dir, replace)
 
 
-def free_rooms(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _published(spark, "free_rooms", availability.free_rooms(schedule(spark, data_dir)), out_dir)
+def free_rooms(spark: SparkSession, data_dir: str, out_dir: str | None = None, replace: bool = False) -> DataFrame:
+    return _published(spark, "free_rooms", availability.free_rooms(schedule(spark, data_dir)), out_dir, replace)
 
 
-def room_free_days(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _published(spark, "room_free_days", availability.room_free_days(schedule(spark, data_dir)), out_dir)
+def room_free_days(spark: SparkSession, data_dir: str, out_dir: str | None = None, replace: bool = False) -> DataFrame:
+    return _published(spark, "room_free_days", availability.room_free_days(schedule(spark, data_dir)), out_dir, replace)
 
 
-def popular_courses_by_semester(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def popular_courses_by_semester(spark: SparkSession, data_dir: str, out_dir: str | None = None, replace: bool = False) -> DataFrame:
     result = courses.popular_courses_by_semester(schedule(spark, data_dir))
-    return _published(spark, "popular_courses_by_semester", result, out_dir)
+    return _published(spark, "popular_courses_by_semester", result, out_dir, replace)
 
 
-def popular_courses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _published(spark, "popular_courses", courses.popular_courses(schedule(spark, data_dir)), out_dir)
+def popular_courses(spark: SparkSession, data_dir: str, out_dir: str | None = None, replace: bool = False) -> DataFrame:
+    return _published(spark, "popular_courses", courses.popular_courses(schedule(spark, data_dir)), out_dir, replace)
 
 
-def hall_room_capacity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _published(spark, "hall_room_capacity", load.hall_room_capacity(schedule(spark, data_dir)), out_dir)
+def hall_room_capacity(spark: SparkSession, data_dir: str, out_dir: str | None = None, replace: bool = False) -> DataFrame:
+    return _published(spark, "hall_room_capacity", load.hall_room_capacity(schedule(spark, data_dir)), out_dir, replace)
 
 
-def hall_offered_capacity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _published(spark, "hall_offered_capacity", load.hall_offered_capacity(schedule(spark, data_dir)), out_dir)
+def hall_offered_capacity(spark: SparkSession, data_dir: str, out_dir: str | None = None, replace: bool = False) -> DataFrame:
+    return _published(spark, "hall_offered_capacity", load.hall_offered_capacity(schedule(spark, data_dir)), out_dir, replace)
 
 
-def hall_slot_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _published(spark, "hall_slot_load", load.hall_slot_load(schedule(spark, data_dir)), out_dir)
+def hall_slot_load(spark: SparkSession, data_dir: str, out_dir: str | None = None, replace: bool = False) -> DataFrame:
+    return _published(spark, "hall_slot_load", load.hall_slot_load(schedule(spark, data_dir)), out_dir, replace)
 
 
-def hall_day_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _published(spark, "hall_day_load", load.hall_day_load(schedule(spark, data_dir)), out_dir)
+def hall_day_load(spark: SparkSession, data_dir: str, out_dir: str | None = None, replace: bool = False) -> DataFrame:
+    return _published(spark, "hall_day_load", load.hall_day_load(schedule(spark, data_dir)), out_dir, replace)
 
 
-def hall_offerings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _published(spark, "hall_offerings", load.hall_offerings(schedule(spark, data_dir)), out_dir)
+def hall_offerings(spark: SparkSession, data_dir: str, out_dir: str | None = None, replace: bool = False) -> DataFrame:
+    return _published(spark, "hall_offerings", load.hall_offerings(schedule(spark, data_dir)), out_dir, replace)
 
 
-def hall_capacity_change(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _published(spark, "hall_capacity_change", trends.hall_capacity_change(schedule(spark, data_dir)), out_dir)
+def hall_capacity_change(spark: SparkSession, data_dir: str, out_dir: str | None = None, replace: bool = False) -> DataFrame:
+    return _published(spark, "hall_capacity_change", trends.hall_capacity_change(schedule(spark, data_dir)), out_dir, replace)
 
 
-def course_enrollment_change(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def course_enrollment_change(spark: SparkSession, data_dir: str, out_dir: str | None = None, replace: bool = False) -> DataFrame:
     result = trends.course_enrollment_change(schedule(spark, data_dir))
-    return _published(spark, "course_enrollment_change", result, out_dir)
+    return _published(spark, "course_enrollment_change", result, out_dir, replace)
 
 
-def course_capacity_change(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def course_capacity_change(spark: SparkSession, data_dir: str, out_dir: str | None = None, replace: bool = False) -> DataFrame:
     result = trends.course_capacity_change(schedule(spark, data_dir))
-    return _published(spark, "course_capacity_change", result, out_dir)
+    return _published(spark, "course_capacity_change", result, out_dir, replace)
 
 
-def course_slot_enrollment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def course_slot_enrollment(spark: SparkSession, data_dir: str, out_dir: str | None = None, replace: bool = False) -> DataFrame:
     result = courses.course_slot_enrollment(schedule(spark, data_dir))
-    return _published(spark, "course_slot_enrollment", result, out_dir)
+    return _published(spark, "course_slot_enrollment", result, out_dir, replace)
 
 
-def course_enrollment_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def course_enrollment_history(spark: SparkSession, data_dir: str, out_dir: str | None = None, replace: bool = False) -> DataFrame:
     result = courses.course_enrollment_history(schedule(spark, data_dir))
-    return _published(spark, "course_enrollment_history", result, out_dir)
+    return _published(spark, "course_enrollment_history", result, out_dir, replace)
 
 
-def subjects_by_year(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _published(spark, "subjects_by_year", load.subjects_by_year(schedule(spark, data_dir)), out_dir)
+def subjects_by_year(spark: SparkSession, data_dir: str, out_dir: str | None = None, replace: bool = False) -> DataFrame:
+    return _published(spark, "subjects_by_year", load.subjects_by_year(schedule(spark, data_dir)), out_dir, replace)
 
 
-def weekday_slot_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _published(spark, "weekday_slot_load", load.weekday_slot_load(schedule(spark, data_dir)), out_dir)
+def weekday_slot_load(spark: SparkSession, data_dir: str, out_dir: str | None = None, replace: bool = False) -> DataFrame:
+    return _published(spark, "weekday_slot_load", load.weekday_slot_load(schedule(spark, data_dir)), out_dir, replace)
 
 
 # -- compatibility variants -------------------------------------------------------------

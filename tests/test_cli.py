@@ -24,3 +24,14 @@ def test_run_publishes_keyed_text_for_core_analyses(spark, tmp_path, small_dir):
     assert main(["run", "free_rooms", "--data", small_dir, "--out", out]) == 0
     lines = [r.value for r in spark.read.text(os.path.join(out, "free_rooms")).collect()]
     assert lines and all("\t" in line for line in lines)
+
+
+def test_rerun_needs_replace(spark, tmp_path, small_dir):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    out = str(tmp_path / "text")
+    assert main(["run", "hall_offerings", "--data", small_dir, "--out", out]) == 0
+    with pytest.raises(AnalysisException):
+        main(["run", "hall_offerings", "--data", small_dir, "--out", out])
+    assert main(["run", "hall_offerings", "--data", small_dir, "--out", out, "--replace"]) == 0
