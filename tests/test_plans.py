@@ -48,3 +48,10 @@ def test_top_k_is_limited_before_the_shuffle(spark, small_dir):
 def test_distinct_then_group_uses_partial_aggregation(spark, small_dir):
     plan = plan_of(jobs.hall_offerings(spark, small_dir))
     assert plan.count("HashAggregate") >= 4 and plan.count("Exchange hashpartitioning") == 2
+
+
+def test_clash_join_is_keyed_on_room_slot_and_weekday(spark, small_dir):
+    plan = plan_of(jobs.room_double_bookings(spark, small_dir))
+    join_lines = [line for line in plan.split("\n") if "Join" in line and "weekday" in line]
+    assert join_lines, plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
