@@ -49,15 +49,17 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(e: DataFrame) -> bool:
-    """True when no edge points at a node that itself points further."""
-    inner = e.select(F.col("a").alias("b")).distinct()
-    return e.join(inner, "b", "left_semi").limit(1).count() == 0
+    """True when every node points at one other only, and none of those points further."""
+    inner = e.groupBy("a").agg(F.count("*").alias("n"))
+    forks = inner.where(F.col("n") > 1).select("a")
+    chained = e.join(inner.select(F.col("a").alias("b")), "b", "left_semi").select("a")
+    return forks.unionAll(chained).isEmpty()
 
 
 def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """Labels each node with the smallest node of its component.
 
-    ``edges`` has string columns ``src`` and ``dst``. Returns ``node`` and
+    ``edges`` has columns ``src`` and ``dst`` of one sortable type. Returns ``node`` and
     ``component`` for every node that appears in an edge.
     """
     checkpoint_dir(spark)
