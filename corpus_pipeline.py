@@ -10,15 +10,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seatwise.llm import mixing, token_files, toxicity
 from seatwise.llm.decontamination import decontaminate
+from seatwise.llm.jobs import MAX_REPEATS, tokenizer_path
 from seatwise.llm.minhash_dedup import near_duplicates
-from seatwise.llm.tables import stored
+from seatwise.llm.tables import stored, without
+from seatwise.session import new_run_dir
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drops documents that are more likely toxic than not, by a model learned from the labelled ones."""
+    weights = toxicity.train(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return toxicity.score(docs, weights).where("score < 0.5").select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near-duplicates."""
-    groups = near_duplicates(docs)
-    return docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, stored(near_duplicates(docs).where("not kept").select("doc_id"), "near_duplicates"), "doc_id")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -26,9 +34,24 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
     return decontaminate(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"), whole_documents=True)
 
 
+def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Repeats documents of small sources, so that large ones don't drown them; every document stays."""
+    return mixing.mix(docs, mixing.plan(docs, max_repeats=MAX_REPEATS)).select("doc.*")
+
+
+def write_token_files(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Writes the token files and returns their index."""
+    folder = new_run_dir(spark, "corpus_tokens")
+    token_files.write_tokens(docs, folder, tokenizer_path())
+    return token_files.read_index(spark, folder)
+
+
 STAGES = [
+    ("toxicity", drop_toxic),
     ("near-duplicates", drop_near_duplicates),
     ("benchmark passages", drop_benchmark_passages),
+    ("source mix", mix_sources),
+    ("token files", write_token_files),
 ]
 
 

@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.llm import decontamination, minhash_dedup
+from seatwise.llm import decontamination, minhash_dedup, mixing, token_files, toxicity
+from seatwise.session import new_run_dir
+
+#: How often a document of the smallest source may be repeated for one of the largest.
+MAX_REPEATS = 2.0
+
+
+def tokenizer_path(tokenizer: str | None = None) -> str:
+    """``tokenizer``, or the byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,3 +40,26 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document, and which document of a group to keep."""
     return minhash_dedup.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, with a fifth of the ids held out from training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    weights = toxicity.train(docs, _table(spark, data_dir, "labels").where(~held_out))
+    found = toxicity.score(docs, weights).select("doc.doc_id", "score")
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order and number of times in which documents go into a mix with raised shares of small sources."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "source")
+    texts = _table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    return mixing.mix(docs, mixing.plan(texts, max_repeats=MAX_REPEATS)).select("doc.doc_id", "doc.source", "epoch", "position", "weight")
+
+
+def document_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Writes all documents as token files and returns each document's place and checksum, read from them."""
+    folder = new_run_dir(spark, "document_tokens")
+    token_files.write_tokens(_table(spark, data_dir, "documents"), folder, tokenizer_path(tokenizer))
+    return token_files.read_index(spark, folder)

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from seatwise.session import new_run_dir
 
@@ -23,6 +24,35 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: 64-bit words of the filter in ``likely``, which bounds what it broadcasts.
+FILTER_WORDS = 1 << 18
+
+
+def _marked(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """Adds ``_likely``: a Bloom filter with one hash function over ``keys``, in at most ``FILTER_WORDS`` words."""
+    place = f"pmod(shiftright(xxhash64({column}), 6), {FILTER_WORDS})"
+    bit = f"shiftleft(1L, cast(xxhash64({column}) & 63 as int))"
+    words = keys.groupBy(F.expr(place).alias("_place")).agg(F.expr(f"bit_or({bit})").alias("_bits"))
+    found = df.withColumn("_place", F.expr(place)).join(F.broadcast(words), "_place", "left")
+    return found.withColumn("_likely", F.expr(f"coalesce(_bits & {bit} != 0, false)")).drop("_place", "_bits")
+
+
+def likely(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """Rows of ``df`` whose ``column`` may be among ``keys``; put it before a join with few keys.
+
+    Of the other rows a share of about (keys / 16 million) remains, so that large
+    columns beside them needn't be shuffled. With far more keys it keeps everything.
+    """
+    return _marked(df, keys, column).where("_likely").drop("_likely")
+
+
+def without(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """Rows of ``df`` whose ``column`` isn't among ``keys``; only the doubtful ones are shuffled."""
+    marked = _marked(df, keys, column)
+    doubtful = marked.where("_likely").join(keys.select(column), column, "left_anti")
+    return marked.where("not _likely").unionByName(doubtful).select(df.columns)
+
+
 def key_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """One batch for each run of equal ``keys`` (integers, never null) in a partition sorted by them."""
     held: list[pa.RecordBatch] = []
