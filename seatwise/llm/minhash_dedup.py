@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.llm.links import star
-from seatwise.llm.tables import key_groups, numbers, stored
+from seatwise.llm.tables import key_groups, likely, numbers, stored
 from seatwise.llm.words import NOT_SPACE, chunks, find_words, mix, run_hashes
 from seatwise.operators.graph import connected_components
 
@@ -159,14 +159,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     classes = filled.groupBy("key_a", "key_b").agg(F.min("id").alias("class_id"), F.min_by("bands", "id").alias("bands"))
     classes = stored(classes, "shingle_classes")
 
-    buckets = classes.select("class_id", F.posexplode("bands").alias("band", "bucket"))
-    lowest = buckets.groupBy("band", "bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high").drop("high")
-    stars = buckets.join(lowest, ["band", "bucket"]).where("class_id > low").select(F.col("class_id").alias("src"), F.col("low").alias("dst"))
+    buckets = classes.select("class_id", F.explode("bands").alias("bucket"))
+    lowest = buckets.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high").drop("high")
+    stars = buckets.join(lowest, "bucket").where("class_id > low").select(F.col("class_id").alias("src"), F.col("low").alias("dst"))
     clusters = stored(connected_components(spark, stars).select(F.col("node").alias("id"), F.col("component").alias("cluster")), "shingle_clusters")
 
     size = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = clusters.join(size, "cluster")
-    sets = texts.join(members, "id").mapInArrow(lambda x: _sets(x, shingle), "id long, cluster long, blocks int, items binary")
+    sets = likely(texts, clusters, "id").join(members, "id").mapInArrow(lambda x: _sets(x, shingle), "id long, cluster long, blocks int, items binary")
     dealt = sets.withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int")).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
     dealt = dealt.select("cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id", "items")
     links = dealt.repartition("cluster", "i", "j").sortWithinPartitions("cluster", "i", "j").mapInArrow(lambda x: _verified(x, percent), "src long, dst long")
