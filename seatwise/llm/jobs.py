@@ -7,9 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.llm import decontamination, minhash_dedup, mixing, token_files, toxicity
+from seatwise.llm import decontamination, licences, minhash_dedup, mixing, repeated_spans, token_files, toxicity, url_filter, vector_dedup
 from seatwise.session import new_run_dir
 
+#: Sites and sections that are known to be wanted or not.
+URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
+
 #: How often a document of the smallest source may be repeated for one of the largest.
 MAX_REPEATS = 2.0
 
@@ -63,3 +66,25 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None =
     folder = new_run_dir(spark, "document_tokens")
     token_files.write_tokens(_table(spark, data_dir, "documents"), folder, tokenizer_path(tokenizer))
     return token_files.read_index(spark, folder)
+
+
+def licence_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices and expressions in every document, and how much they restrict its use."""
+    return licences.find_licences(_table(spark, data_dir, "documents").select("doc_id", "text")).select("doc.doc_id", *licences.FOUND.names)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every embedding and its number of links."""
+    return vector_dedup.near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages to allow or block by their URLs."""
+    return url_filter.judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def without_repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What of every document is left without the passages of 200 bytes or more that stand elsewhere too."""
+    found = repeated_spans.remove_repeats(_table(spark, data_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, x: total + x["stop"] - x["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("rest", 256).alias("kept_sha256"))

@@ -22,7 +22,7 @@ from seatwise.llm.words import mix
 LETTER, DIGIT, SIGN, SPACE, UNKNOWN = 0, 1, 2, 3, 9
 
 #: Different pieces whose ids a task remembers; beyond that it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 # English endings that form a piece of their own after an apostrophe.
@@ -54,7 +54,7 @@ class Encoder:
             raise ValueError(f"{path} isn't a byte-level tokenizer that keeps texts as they are")
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.kinds = np.full(0x110000, UNKNOWN, np.uint8)
-        self.known: dict[int, list[int]] = {}
+        self.known: dict[int, bytes] = {}  # by the piece's hash
 
     @property
     def dtype(self) -> np.dtype:
@@ -108,7 +108,11 @@ class Encoder:
         place = np.arange(len(points)) - np.repeat(starts, length)
         power = np.cumprod(np.full(int(length.max()), _ODD, np.uint64))
         hashes = mix(np.add.reduceat((points.astype(np.uint64) + np.uint64(1)) * power[place], starts))
-        different, sample, which = np.unique(hashes, return_index=True, return_inverse=True)
+        order = np.argsort(hashes)
+        ranked = hashes[order]
+        new = np.concatenate(([True], ranked[1:] != ranked[:-1]))
+        different, sample, which = ranked[new], order[new], np.empty(len(order), np.int64)
+        which[order] = np.cumsum(new) - 1
         if len(self.known) > REMEMBERED:
             self.known.clear()
         names = different.tolist()
@@ -116,11 +120,14 @@ class Encoder:
         if missing:
             at = starts[sample[missing]]
             strings = [joined[a : a + n] for a, n in zip(at.tolist(), length[sample[missing]].tolist())]
-            for k, e in zip(missing, self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)):
-                self.known[names[k]] = e.ids
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+            packed = np.fromiter(chain.from_iterable(found), "<u4").tobytes()
+            ends = 4 * np.cumsum([len(x) for x in found])
+            for k, a, b in zip(missing, [0, *ends[:-1].tolist()], ends.tolist()):
+                self.known[names[k]] = packed[a:b]
         lists = [self.known[h] for h in names]
-        size = np.fromiter(map(len, lists), np.int64, len(lists))
-        flat = np.fromiter(chain.from_iterable(lists), np.uint32, int(size.sum()))
+        size = np.fromiter(map(len, lists), np.int64, len(lists)) // 4
+        flat = np.frombuffer(b"".join(lists), "<u4")
         counts = size[which]
         ends = np.cumsum(counts)
         begin = (np.cumsum(size) - size)[which] - (ends - counts)

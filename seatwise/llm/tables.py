@@ -53,6 +53,13 @@ def without(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     return marked.where("not _likely").unionByName(doubtful).select(df.columns)
 
 
+def left_join(df: DataFrame, few: DataFrame, column: str) -> DataFrame:
+    """``df`` with the columns of ``few``, null where there are none; only rows that may have some are shuffled."""
+    marked = _marked(df, few, column)
+    joined = marked.where("_likely").join(few, column, "left")
+    return marked.where("not _likely").unionByName(joined, allowMissingColumns=True).drop("_likely")
+
+
 def key_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """One batch for each run of equal ``keys`` (integers, never null) in a partition sorted by them."""
     held: list[pa.RecordBatch] = []
