@@ -53,7 +53,8 @@ def matching_rule(rules: Sequence[Rule]) -> Column:
     return found
 
 
-_SUMS = [F.sum(c).alias(c) for c in ("n", "blocked", "known")]
+def _sums(prefix: str = "") -> list[Column]:
+    return [F.sum(c).alias(prefix + c) for c in ("n", "blocked", "known")]
 
 
 def path_templates(paths: DataFrame) -> DataFrame:
@@ -63,8 +64,8 @@ def path_templates(paths: DataFrame) -> DataFrame:
         segment = F.coalesce(F.get("segments", F.lit(level)), F.lit(""))
         leaves = leaves.withColumn("segment", segment)
         key = ["host", "template"]
-        children = leaves.groupBy(*key, "segment").agg(*_SUMS)
-        parents = children.groupBy(*key).agg(F.count("*").alias("branches"), *[F.sum(c).alias(f"all_{c}") for c in ("n", "blocked", "known")])
+        children = leaves.groupBy(*key, "segment").agg(*_sums())
+        parents = children.groupBy(*key).agg(F.count("*").alias("branches"), *_sums("all_"))
         p = F.col("all_blocked") / F.greatest("all_known", F.lit(1))
         error = F.sqrt(p * (1 - p) / F.greatest("known", F.lit(1)))
         variable = F.col("segment").rlike(NUMBERED) | ((F.col("branches") >= BRANCHES) & (F.col("n") < SHARE * F.col("all_n")))
@@ -75,7 +76,7 @@ def path_templates(paths: DataFrame) -> DataFrame:
         leaves = stored(leaves, "path_templates")
     everywhere = leaves.agg(F.sum("blocked").alias("b"), F.sum("known").alias("k")).first()
     overall = (everywhere["b"] or 0) / max(1, everywhere["k"] or 0)
-    templates = leaves.groupBy("host", "template").agg(*_SUMS)
+    templates = leaves.groupBy("host", "template").agg(*_sums())
     hosts = templates.groupBy("host").agg(((F.sum("blocked") + SMOOTHING * overall) / (F.sum("known") + SMOOTHING)).alias("host_share"))
     purity = (F.col("blocked") + SMOOTHING * F.col("host_share")) / (F.col("known") + SMOOTHING)
     judged = templates.join(hosts, "host").select("host", "template", purity.alias("purity"))

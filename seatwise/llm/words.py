@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at a time; a longer text is handled alone.
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 1_000_000
 
 _BYTES = np.arange(256)
 #: Digits, letters and everything outside ASCII.
