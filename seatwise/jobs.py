@@ -3,9 +3,8 @@
 A folder holds ``bookings.parquet``, ``schedule_lines.parquet``,
 ``term_calendar.parquet`` and ``report_filters.parquet``. Every job reads the
 tables it needs, runs its analysis lazily and returns the result DataFrame.
-Analyses that publish ``key<TAB>value`` text also write it when given an
-``out_dir``; loading and publishing jobs always write, under ``out_dir`` or a
-fresh folder below the session's output root.
+Analyses that publish ``key<TAB>value`` text, and loading and publishing jobs,
+write under ``out_dir`` or a fresh folder below the session's output root.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from seatwise.plans.publish import ANALYSES_BY_NAME, publish_result_extracts as
 from seatwise.session import new_run_dir
 from seatwise.sources import extracts
 from seatwise.sources.results import materialize, read_keyed_text, write_keyed_text
-from seatwise.sources.tables import read_bookings, read_table
+from seatwise.sources.tables import read_bookings, read_table, table_path
 from seatwise.streaming import extracts as stream
 
 
@@ -38,11 +37,9 @@ def _mode(replace: bool) -> str:
 def _published(
     spark: SparkSession, name: str, result: DataFrame, out_dir: str | None, replace: bool = False
 ) -> DataFrame:
-    """Writes ``result`` as keyed text when ``out_dir`` is given and returns the text read back."""
-    if out_dir is None:
-        return result
+    """Writes ``result`` as keyed text, by default into a fresh folder, and returns the text read back."""
     key = ANALYSES_BY_NAME[name].key
-    path = os.path.join(out_dir, name)
+    path = os.path.join(out_dir or new_run_dir(spark, name), name)
     write_keyed_text(result, key, path, mode=_mode(replace))
     return read_keyed_text(spark, path, key)
 
@@ -68,7 +65,7 @@ def load_schedule_extracts(
     ``replace`` over the same lines rewrites identical tables.
     """
     out = out_dir or new_run_dir(spark, "load_schedule_extracts")
-    lines = extracts.classify(extracts.distinct_lines(read_table(spark, data_dir, "schedule_lines")))
+    lines = extracts.classify(read_table(spark, data_dir, "schedule_lines"))
     materialize(extracts.loaded_rows(lines), os.path.join(out, "schedule"), partition_by=["year"], mode=_mode(replace))
     materialize(extracts.quarantined_rows(lines), os.path.join(out, "quarantine"), mode=_mode(replace))
     loaded = spark.read.schema(_loaded_schema()).parquet(os.path.join(out, "schedule"))
@@ -91,10 +88,9 @@ def stream_schedule_extracts(spark: SparkSession, data_dir: str, out_dir: str |
     out = out_dir or new_run_dir(spark, "stream_schedule_extracts")
     query = stream.start_extract_stream(
         spark,
-        data_dir,
+        table_path(data_dir, "schedule_lines"),
         os.path.join(out, "tables"),
         os.path.join(out, "progress"),
-        file_glob="schedule_lines*.parquet",
     )
     query.awaitTermination()
     return stream.read_loaded(spark, os.path.join(out, "tables"))
@@ -105,10 +101,9 @@ def stream_hall_semester_enrollment(spark: SparkSession, data_dir: str, out_dir:
     out = out_dir or new_run_dir(spark, "stream_hall_semester_enrollment")
     query = stream.start_enrollment_stream(
         spark,
-        data_dir,
+        table_path(data_dir, "schedule_lines"),
         os.path.join(out, "totals"),
         os.path.join(out, "progress"),
-        file_glob="schedule_lines*.parquet",
     )
     query.awaitTermination()
     return stream.read_totals(spark, os.path.join(out, "totals"))

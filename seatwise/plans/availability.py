@@ -248,11 +248,11 @@ def room_weekly_grid(schedule: DataFrame) -> DataFrame:
     Columns: semester, location, weekday, time_slot, n_sections.
     """
     rows = schedule.where(known_hall() & known_slot())
-    cells = rows.select(
-        "semester", "location", "time_slot", F.struct(*SECTION).alias("section"), F.explode(meeting_days("days")).alias("weekday")
-    )
-    # A cell is one room at one weekday and slot, so its group is bounded by the
-    # sections that can share a room: one exchange on the cell key is skew-safe.
+    # A room and slot have few sections a term, so all steps share one exchange on
+    # them: repeated bookings go before the days are expanded.
+    place = ["semester", "location", "time_slot"]
+    sections = rows.select(*place, "days", F.struct(*SECTION).alias("section")).repartition(*place).distinct()
+    cells = sections.select(*place, "section", F.explode(meeting_days("days")).alias("weekday"))
     # The section is counted as a struct, so a null part is a value.
     return cells.groupBy("semester", "location", "weekday", "time_slot").agg(
         F.count_distinct("section").alias("n_sections")

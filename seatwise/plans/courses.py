@@ -156,12 +156,13 @@ def course_enrollment_forecast(schedule: DataFrame) -> DataFrame:
     parsed enrollment). The straight line through (year, total) is fitted from
     five sums, so the whole fit is one partial-aggregated ``groupBy``; a course
     seen in one year (or with no spread in years) forecasts its mean. The
-    forecast is for the year after the course's last year, floored at 0.
+    forecast leaves out years without a Fall term, which aren't complete yet, and is for the year after the course's last year, floored at 0.
 
     Columns: course_id, course_name, n_years, first_year, last_year,
     last_enrollment, trend_per_year, forecast_year, forecast_enrollment.
     """
-    rows = schedule.where(known_hall() & in_years(None) & parsed("enrollment"))
+    complete = schedule.where(F.lower("season") == "fall").select("year").distinct()
+    rows = schedule.where(known_hall() & in_years(None) & parsed("enrollment")).join(complete, "year", "left_semi")
     yearly = sum_by(rows.select(*OFFERING, "enrollment").distinct(), ["course_id", "course_name", "year"], "enrollment")
     x = F.col("year").cast("double")
     y = F.col("enrollment").cast("double")
@@ -178,7 +179,7 @@ def course_enrollment_forecast(schedule: DataFrame) -> DataFrame:
     n = F.col("n_years").cast("double")
     den = n * F.col("_sxx") - F.col("_sx") * F.col("_sx")
     slope = F.when(den > 0, (n * F.col("_sxy") - F.col("_sx") * F.col("_sy")) / den).otherwise(F.lit(0.0))
-    next_year = F.col("last_year") + 1
+    next_year = F.col("last_year").cast("long") + 1
     fitted = (F.col("_sy") - F.col("trend_per_year") * F.col("_sx")) / n + F.col("trend_per_year") * next_year
     return (
         fit.withColumn("trend_per_year", slope)

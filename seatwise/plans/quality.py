@@ -103,13 +103,13 @@ def late_extract_lines(lines: DataFrame, calendar: DataFrame) -> DataFrame:
     n_lines, max_days_late.
     """
     parts = F.regexp_extract("file_name", r"^extract_(\d+)_([^_]+)_", 0)
+    # Copies of a line are equal, so only its key, landing time and kind are shuffled.
+    once = classify(lines).groupBy("file_name", "line_no").agg(
+        F.min("received_at").alias("received_at"), F.max(F.col("kind").isin(DATA, SHORT).cast("int")).alias("counts")
+    )
     per_file = (
-        classify(distinct_lines(lines))
-        .groupBy("file_name")
-        .agg(
-            F.min("received_at").alias("landed_at"),
-            F.count(F.when(F.col("kind").isin(DATA, SHORT), 1)).alias("n_lines"),
-        )
+        once.groupBy("file_name")
+        .agg(F.min("received_at").alias("landed_at"), F.sum("counts").alias("n_lines"))
         .where(parts != "")
         .select(
             "file_name",

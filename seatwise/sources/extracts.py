@@ -55,15 +55,15 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 
 def loaded_rows(classified: DataFrame) -> DataFrame:
-    """Cleaned schedule rows of the data lines, keyed by (file_name, line_no)."""
-    data = classified.where(F.col("kind") == DATA)
+    """Cleaned schedule rows of the data lines, one for each (file_name, line_no)."""
+    data = distinct_lines(classified.where(F.col("kind") == DATA))
     fields = {name: f"get(fields, {i})" for i, name in enumerate(RAW_FIELDS)}
     return data.selectExpr("file_name", "line_no", "received_at", *clean_exprs(fields))
 
 
 def quarantined_rows(classified: DataFrame) -> DataFrame:
     """Short lines with their field count, for inspection and repair."""
-    return classified.where(F.col("kind") == SHORT).select(
+    return distinct_lines(classified.where(F.col("kind") == SHORT)).select(
         "file_name", "line_no", F.col("text").alias("line"), "n_fields"
     )
 

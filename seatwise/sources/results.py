@@ -56,13 +56,13 @@ class KeyLayout:
         for i, f in enumerate(self.fields):
             if i:
                 parts.append(F.lit(self.seps[i - 1]))
-            parts.append(_format(F.col(f.name)))
+            parts.append(_format(F.col(f.name), f))
         parts.append(F.lit("\t"))
         parts.append(_format_value(F.col(self.value.name), self.value.dtype))
         return F.concat(*parts)
 
     def regex(self) -> str:
-        out = "^"
+        out = "(?s)^"
         for i, f in enumerate(self.fields):
             if i:
                 out += re.escape(self.seps[i - 1])
@@ -70,8 +70,21 @@ class KeyLayout:
         return out + "\t(.*)$"
 
 
-def _format(c: Column) -> Column:
-    return F.coalesce(c.cast("string"), F.lit(NULL_MARKER))
+# Written as a backslash and a letter: what would end a line, a key or, in fields that
+# must not hold it, a field. The backslash comes first.
+ESCAPES = {"\\": "b", "\n": "n", "\r": "r", "\t": "t"}
+SEPARATOR_ESCAPES = {NO_SPACE: {" ": "s"}, NO_UNDERSCORE: {"_": "u"}}
+
+
+def _escapes(f: KeyField | None) -> dict[str, str]:
+    return ESCAPES | SEPARATOR_ESCAPES.get(f.pattern, {}) if f is not None and isinstance(f.dtype, T.StringType) else {}
+
+
+def _format(c: Column, f: KeyField | None = None) -> Column:
+    text = c.cast("string")
+    for character, letter in _escapes(f).items():
+        text = F.replace(text, F.lit(character), F.lit("\\" + letter))
+    return F.coalesce(text, F.lit(NULL_MARKER))
 
 
 def _format_value(c: Column, dtype: T.DataType) -> Column:
@@ -80,9 +93,13 @@ def _format_value(c: Column, dtype: T.DataType) -> Column:
     return _format(c)
 
 
-def _parse(text: Column, dtype: T.DataType) -> Column:
+def _parse(text: Column, f: KeyField) -> Column:
+    dtype = f.dtype
     if isinstance(dtype, T.StringType):
-        return F.when(text == NULL_MARKER, F.lit(None).cast("string")).otherwise(text)
+        plain = text
+        for character, letter in reversed(_escapes(f).items()):
+            plain = F.replace(plain, F.lit("\\" + letter), F.lit(character))
+        return F.when(text == NULL_MARKER, F.lit(None).cast("string")).otherwise(plain)
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         return F.when(text.isin("NaN", NULL_MARKER), F.lit(None).cast(dtype)).otherwise(text.try_cast(dtype))
     return F.when(text == NULL_MARKER, F.lit(None).cast(dtype)).otherwise(text.try_cast(dtype))
@@ -104,13 +121,15 @@ def write_keyed_text(df: DataFrame, layout: KeyLayout, path: str, sort: bool = T
 
 
 def read_keyed_text(spark: SparkSession, path: str, layout: KeyLayout) -> DataFrame:
-    """Loads keyed text lines back as typed columns."""
+    """Loads keyed text lines back as typed columns; a line that doesn't fit the layout is an error."""
     regex = layout.regex()
     text = spark.read.text(path)
+    fits = F.when(F.col("value").rlike(regex), F.col("value"))
+    text = text.select(F.coalesce(fits, F.raise_error(F.concat(F.lit("not a line of this result: "), "value"))).alias("value"))
     cols = []
     for i, f in enumerate([*layout.fields, layout.value], start=1):
-        cols.append(_parse(F.regexp_extract("value", regex, i), f.dtype).alias(f.name))
-    return text.where(F.col("value").rlike(regex)).select(*cols)
+        cols.append(_parse(F.regexp_extract("value", regex, i), f).alias(f.name))
+    return text.select(*cols)
 
 
 def write_table(df: DataFrame, path: str, sep: str = ",", header: bool = False, mode: str = "errorifexists") -> None:

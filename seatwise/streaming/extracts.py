@@ -5,17 +5,14 @@ each new file is picked up as it lands (oldest first). Progress (source
 offsets and operator state) lives in a checkpoint folder, so a stopped job
 restarts where it left off.
 
-Exactly-once output:
-
-* Duplicate deliveries of a line (same file_name and line_no, identical
-  rows) are removed by streaming deduplication keyed on (file_name, line_no,
-  received_at), with a watermark on ``received_at`` that bounds the state.
-  Copies carry the same ``received_at``, so a copy is either caught by the
-  state or is older than the watermark and dropped; lines land in
-  ``received_at`` order, so the watermark never drops a first copy.
-* Each micro-batch is written by ``foreachBatch`` into folders named by the
-  batch id, which belong to the stream: a batch replayed after a failure
-  rewrites its own folders instead of appending a second copy.
+Exactly-once output, whatever the order in which files land:
+
+* A line is known by its file_name and line_no. Each micro-batch drops repeats
+  inside itself and lines that earlier batches have written; those are read back
+  from the output, so nothing has to be kept in memory and no line comes too late.
+* Each micro-batch writes folders named by its batch id, which belong to the
+  stream. A batch replayed after a failure rewrites its own folders and looks only
+  at earlier ones.
 """
 
 from __future__ import annotations
@@ -28,10 +25,10 @@ from pyspark.sql import functions as F
 from seatwise.functions.predicates import known_hall, parsed
 from seatwise.operators.cleaning import SCHEDULE_SCHEMA
 from seatwise.sources.extracts import LOADED_COLUMNS, classify, loaded_rows, quarantined_rows
+from seatwise.sources.results import materialize
 from seatwise.sources.tables import SCHEDULE_LINES_SCHEMA
 
-# How far behind the newest landing time a duplicate copy may still arrive.
-DEFAULT_DEDUP_DELAY = "30 days"
+TOTALS = "hall string, semester string, enrollment long"
 
 
 def read_line_stream(
@@ -50,37 +47,29 @@ def read_line_stream(
     return reader.parquet(source)
 
 
-def unique_lines(lines: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
-    """Drops repeated deliveries of a line across and within micro-batches.
+def _earlier(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
+    """Rows in the folders of earlier batches below ``path``."""
+    if not batch_id:
+        return spark.createDataFrame([], f"{schema}, batch long")
+    return spark.read.schema(f"{schema}, batch long").parquet(path).where(F.col("batch") < batch_id)
 
-    ``received_at`` carries no zone; the watermark runs on the same instant
-    read as UTC (the session time zone the jobs use).
-    """
-    timed = lines.withColumn("_event_time", F.to_utc_timestamp(F.col("received_at").cast("timestamp"), "UTC"))
-    return (
-        timed.withWatermark("_event_time", delay)
-        .dropDuplicates(["file_name", "line_no", "_event_time"])
-        .drop("_event_time")
-    )
+
+def _new_lines(batch: DataFrame, batch_id: int, target: str) -> DataFrame:
+    """Lines of a batch that neither stand in it before nor were written by an earlier batch."""
+    seen = _earlier(batch.sparkSession, os.path.join(target, "lines"), "file_name string, line_no long", batch_id)
+    return batch.dropDuplicates(["file_name", "line_no"]).join(seen, ["file_name", "line_no"], "left_anti")
+
+
+def _write_keys(lines: DataFrame, batch_id: int, target: str) -> None:
+    lines.select("file_name", "line_no").write.mode("overwrite").parquet(os.path.join(target, "lines", f"batch={batch_id}"))
 
 
 def _write_batch(target: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        classified = classify(batch).persist()
-        try:
-            (
-                loaded_rows(classified)
-                .write.mode("overwrite")
-                .partitionBy("year")
-                .parquet(os.path.join(target, "schedule", f"batch={batch_id}"))
-            )
-            (
-                quarantined_rows(classified)
-                .write.mode("overwrite")
-                .parquet(os.path.join(target, "quarantine", f"batch={batch_id}"))
-            )
-        finally:
-            classified.unpersist()
+        lines = classify(_new_lines(batch, batch_id, target))
+        materialize(loaded_rows(lines), os.path.join(target, "schedule", f"batch={batch_id}"), partition_by=["year"], mode="overwrite")
+        materialize(quarantined_rows(lines), os.path.join(target, "quarantine", f"batch={batch_id}"), mode="overwrite")
+        _write_keys(lines, batch_id, target)
 
     return write
 
@@ -101,7 +90,7 @@ def start_extract_stream(
     and ``target/quarantine`` short lines. With ``available_now`` the query
     processes everything that has landed and stops.
     """
-    stream = unique_lines(read_line_stream(spark, source, max_files_per_trigger, file_glob))
+    stream = read_line_stream(spark, source, max_files_per_trigger, file_glob)
     writer = stream.writeStream.foreachBatch(_write_batch(target)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
@@ -132,31 +121,33 @@ def start_enrollment_stream(
 ):
     """Keeps running enrollment totals per (hall, semester) as lines land.
 
-    The totals are streaming aggregation state, saved in the checkpoint at
-    every batch. Each micro-batch emits only the groups it changed (update
-    mode) into its own ``batch=<id>`` folder under ``target``; a replayed
-    batch rewrites its own folder. ``read_totals`` takes each group's value
-    from its latest batch, so a restart neither loses nor double counts.
+    Each micro-batch adds its new lines to the totals of the batch before and
+    writes all of them into its own ``batch=<id>`` folder below
+    ``target/totals``, so the newest folder holds the current totals.
     """
-    lines = unique_lines(read_line_stream(spark, source, max_files_per_trigger, file_glob))
-    rows = loaded_rows(classify(lines)).where(known_hall() & parsed("enrollment"))
-    totals = rows.groupBy("hall", "semester").agg(F.sum(F.col("enrollment").cast("long")).alias("enrollment"))
+    totals = os.path.join(target, "totals")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(target, f"batch={batch_id}"))
-
-    writer = (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-    )
+        lines = _new_lines(batch, batch_id, target)
+        rows = loaded_rows(classify(lines)).where(known_hall() & parsed("enrollment"))
+        added = rows.select("hall", "semester", F.col("enrollment").cast("long").alias("enrollment"))
+        before = _newest(_earlier(batch.sparkSession, totals, TOTALS, batch_id))
+        current = before.unionByName(added).groupBy("hall", "semester").agg(F.sum("enrollment").alias("enrollment"))
+        current.write.mode("overwrite").parquet(os.path.join(totals, f"batch={batch_id}"))
+        _write_keys(lines, batch_id, target)
+
+    stream = read_line_stream(spark, source, max_files_per_trigger, file_glob)
+    writer = stream.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
+def _newest(totals: DataFrame) -> DataFrame:
+    """Rows of the last batch; the batch is a folder, so the others aren't read."""
+    last = totals.agg(F.max("batch")).first()[0]
+    return totals.where(F.col("batch") == F.lit(last)).drop("batch")
+
+
 def read_totals(spark: SparkSession, target: str) -> DataFrame:
-    """Current running totals: each (hall, semester) at its latest batch."""
-    updates = spark.read.parquet(target)
-    return updates.groupBy("hall", "semester").agg(
-        F.max_by("enrollment", "batch").alias("enrollment")
-    )
+    """Current running totals per hall and semester."""
+    return _newest(spark.read.schema(f"{TOTALS}, batch long").parquet(os.path.join(target, "totals")))

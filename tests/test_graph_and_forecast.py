@@ -1,5 +1,7 @@
 """Checks of the queries without a SQL definition against brute-force answers."""
 
+import random
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -135,3 +137,29 @@ def test_quantiles_are_observed_values_near_exact_rank(spark, odd_dir):
             ranks = [i + 1 for i, u in enumerate(us) if u == v]
             assert ranks, (key, v)
             assert min(abs(r - exact_rank) for r in ranks) <= 0.01 * n, (key, q, v, n)
+
+
+def test_ids_linked_over_a_shared_title_form_one_group(spark):
+    rows = [("1", "A"), ("4", "A"), ("4", "B"), ("3", "B")]
+    found = course_identity_groups(spark, spark.createDataFrame(rows, "course_id string, course_name string")).collect()
+    assert sorted((r.course_id, r.group_id) for r in found) == [("1", "1"), ("3", "1"), ("4", "1")]
+
+
+def test_components_of_random_graphs_match_union_find(spark):
+    rng = random.Random(5)
+    edges, parent = [], {}
+
+    def root(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for graph in range(300):
+        nodes = [f"{graph:03d}-{rng.random():.6f}" for _ in range(6)]
+        parent.update({n: n for n in nodes})
+        for a, b in (rng.sample(nodes, 2) for _ in range(5)):
+            edges.append((a, b))
+            low, high = sorted((root(a), root(b)))
+            parent[high] = low
+    found = {r.node: r.component for r in connected_components(spark, spark.createDataFrame(edges, "src string, dst string")).collect()}
+    assert found == {n: root(n) for edge in edges for n in edge}

@@ -46,3 +46,17 @@ def test_snapshot_round_trip_partitioned_by_year(spark, tmp_path, odd_dir):
     assert any(p.name == "year=__HIVE_DEFAULT_PARTITION__" for p in (tmp_path / "s").iterdir())
     plan = back.where("year = 2015")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan
+
+
+def test_keyed_text_keeps_separators_and_line_breaks(spark, tmp_path):
+    from seatwise.plans.publish import ANALYSES_BY_NAME
+    from seatwise.sources.results import read_keyed_text, write_keyed_text
+
+    odd = ["M W", "a_b\tc", "x\ny\r\nz", "back\\slash \\n", "line\u2028end", "\\N", None]
+    for name, analysis in ANALYSES_BY_NAME.items():
+        fields = [*analysis.key.fields, analysis.key.value]
+        rows = [tuple(t if f.dtype.typeName() == "string" else float(k) if f.dtype.typeName() == "double" else k for f in fields) for k, t in enumerate(odd)]
+        given = spark.createDataFrame(rows, ", ".join(f"{f.name} {f.dtype.simpleString()}" for f in fields))
+        write_keyed_text(given, analysis.key, str(tmp_path / name))
+        found = read_keyed_text(spark, str(tmp_path / name), analysis.key)
+        assert sorted(map(repr, found.collect())) == sorted(map(repr, given.collect())), name

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from compare import normalize_rows, spark_rows
+from seatwise.jobs import stream_schedule_extracts
 from seatwise.functions.predicates import known_hall, parsed
 from seatwise.sources import extracts
 from seatwise.sources.tables import read_table
@@ -36,6 +37,28 @@ def _batch_loaded(lines):
     return extracts.loaded_rows(extracts.classify(extracts.distinct_lines(lines)))
 
 
+def test_lines_that_land_newest_first_are_all_loaded(spark, tmp_path, odd_dir):
+    lines = read_table(spark, odd_dir, "schedule_lines")
+    chunks = _land_in_order(spark, lines, str(tmp_path / "staged"), _cuts(lines, 3))
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    places = [str(tmp_path / name) for name in ("tables", "progress", "totals", "totals_progress")]
+    for chunk in reversed(chunks):
+        os.rename(chunk, landing / os.path.basename(chunk))
+        start_extract_stream(spark, str(landing), places[0], places[1], file_glob="*.parquet").awaitTermination()
+        start_enrollment_stream(spark, str(landing), places[2], places[3], file_glob="*.parquet").awaitTermination()
+    wanted = _batch_loaded(lines)
+    assert normalize_rows(spark_rows(read_loaded(spark, places[0]))) == normalize_rows(spark_rows(wanted))
+    sums = wanted.where(known_hall() & parsed("enrollment")).groupBy("hall", "semester").agg(F.sum(F.col("enrollment").cast("long")))
+    assert normalize_rows(spark_rows(read_totals(spark, places[2]))) == normalize_rows(spark_rows(sums))
+
+
+def test_a_table_of_part_files_streams_like_a_single_file(spark, tmp_path, small_dir):
+    read_table(spark, small_dir, "schedule_lines").repartition(3).write.parquet(str(tmp_path / "schedule_lines.parquet"))
+    single, parts = (stream_schedule_extracts(spark, str(d)) for d in (small_dir, tmp_path))
+    assert single.count() > 0 and normalize_rows(spark_rows(single)) == normalize_rows(spark_rows(parts))
+
+
 def test_restart_yields_batch_rows_once(spark, tmp_path, odd_dir):
     lines = read_table(spark, odd_dir, "schedule_lines")
     staged = tmp_path / "staged"
