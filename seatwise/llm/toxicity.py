@@ -25,8 +25,8 @@ _SHIFT = np.uint64(64 - 20)
 #: Labelled rows that the model learns from at most; more are thinned out by a hash of the id.
 TRAINING_ROWS = 20_000
 
-ALPHA, BETA, L1, L2 = 0.5, 1.0, 6.0, 1.0
-EPOCHS = 4
+ALPHA, BETA, L1, L2 = 1.0, 1.0, 10.0, 0.1
+EPOCHS = 6
 
 
 def features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
