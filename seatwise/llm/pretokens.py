@@ -22,7 +22,7 @@ from seatwise.llm.words import mix
 LETTER, DIGIT, SIGN, SPACE, UNKNOWN = 0, 1, 2, 3, 9
 
 #: Different pieces whose ids a task remembers; beyond that it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 1_000_000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 # English endings that form a piece of their own after an apostrophe.
@@ -54,13 +54,25 @@ class Encoder:
             raise ValueError(f"{path} isn't a byte-level tokenizer that keeps texts as they are")
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.kinds = np.full(0x110000, UNKNOWN, np.uint8)
-        self.known: dict[int, bytes] = {}  # by the piece's hash
+        self._forget()
 
     @property
     def dtype(self) -> np.dtype:
         """The smallest unsigned type that holds all token ids."""
         return np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
 
+    def _forget(self) -> None:
+        self.known = np.zeros(0, np.uint64)  # sorted hashes of the remembered pieces
+        self.begin, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64)  # where their ids are in ``pool``
+        self.pool = np.zeros(0, np.uint32)
+
+    def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of sorted hashes among the remembered ones, and which of them aren't there."""
+        place = np.searchsorted(self.known, hashes)
+        there = place < len(self.known)
+        there[there] = self.known[place[there]] == hashes[there]
+        return place, np.flatnonzero(~there)
+
     def _learn_kinds(self, points: np.ndarray) -> None:
         """Asks the tokenizer which characters it keeps together with a letter, a digit or a sign."""
         self.kinds[points] = SPACE
@@ -114,26 +126,29 @@ class Encoder:
         different, sample, which = ranked[new], order[new], np.empty(len(order), np.int64)
         which[order] = np.cumsum(new) - 1
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        names = different.tolist()
-        missing = [k for k, h in enumerate(names) if h not in self.known]
-        if missing:
+            self._forget()
+        place, missing = self._find(different)
+        if len(missing):
             at = starts[sample[missing]]
             strings = [joined[a : a + n] for a, n in zip(at.tolist(), length[sample[missing]].tolist())]
             found = [e.ids for e in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            packed = np.fromiter(chain.from_iterable(found), "<u4").tobytes()
-            ends = 4 * np.cumsum([len(x) for x in found])
-            for k, a, b in zip(missing, [0, *ends[:-1].tolist()], ends.tolist()):
-                self.known[names[k]] = packed[a:b]
-        lists = [self.known[h] for h in names]
-        size = np.fromiter(map(len, lists), np.int64, len(lists)) // 4
-        flat = np.frombuffer(b"".join(lists), "<u4")
-        counts = size[which]
+            size = np.fromiter(map(len, found), np.int64, len(found))
+            begin = len(self.pool) + np.cumsum(size) - size
+            self.pool = np.concatenate((self.pool, np.fromiter(chain.from_iterable(found), np.uint32, int(size.sum()))))
+            self.known, self.begin, self.size = (
+                np.insert(old, place[missing], new) for old, new in ((self.known, different[missing]), (self.begin, begin), (self.size, size))
+            )
+            place, _ = self._find(different)
+        counts = self.size[place][which]
         ends = np.cumsum(counts)
-        begin = (np.cumsum(size) - size)[which] - (ends - counts)
-        ids = flat[np.repeat(begin, counts) + np.arange(int(ends[-1]))]
+        begin = self.begin[place][which] - (ends - counts)
+        ids = self.pool[np.repeat(begin, counts) + np.arange(int(ends[-1]))]
         return Pieces(starts, np.searchsorted(starts, heads), counts, ids)
 
+    def count(self, text: str) -> int:
+        """Tokens of one short text; nothing of it is remembered."""
+        return len(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
     def _slow(self, texts: list[str], heads: np.ndarray) -> Pieces:
         """Texts that spell out one of the tokenizer's added tokens: each is one piece."""
         found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]

@@ -61,7 +61,7 @@ class CountTree:
         self.texts[first : last + 1] = [region, *[""] * (last - first)]
         for k in range(first + 1, last + 1):
             self._set(k, 0)
-        self._set(first, len(self.encoder.encode([region]).ids))
+        self._set(first, self.encoder.count(region))
         return len(region)
 
 
