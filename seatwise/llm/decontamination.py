@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seatwise.llm.tables import stored
-from seatwise.llm.words import chunks, find_words
+from seatwise.llm.words import chunks, column_place, find_words, with_texts
 
 #: Windows that are broadcast at once (about 100 bytes each).
 WINDOWS_PER_PASS = 500_000
@@ -64,10 +64,10 @@ def _window_set(rows: list) -> WindowSet:
     return WindowSet(hashes, marks, dict(items))
 
 
-def _scan(batches: Iterable[pa.RecordBatch], broadcast) -> Iterator[pa.RecordBatch]:
+def _scan(batches: Iterable[pa.RecordBatch], broadcast, place_of_text: int) -> Iterator[pa.RecordBatch]:
     """Adds the passages of one window set to those that earlier passes have found."""
     known: WindowSet = broadcast.value
-    for batch in chunks(batches, "text"):
+    for batch in chunks(with_texts(batches, place_of_text), "text"):
         texts = batch.column("text")
         words = find_words(texts)
         change = np.zeros(len(words.hashes) + 1, np.int64)
@@ -106,14 +106,13 @@ def _scan(batches: Iterable[pa.RecordBatch], broadcast) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc"),
-                texts,
                 pa.array(np.diff(words.first), pa.int64()),
                 pa.array(np.bincount(words.text[hit], minlength=batch.num_rows), pa.int64()),
                 pa.ListArray.from_arrays(pa.array(2 * cuts, pa.int32()), pa.array(places, pa.int64())),
                 pa.array([sorted(items.get(i, ())) for i in range(batch.num_rows)], pa.list_(pa.string())),
                 pa.array([x if x is None else x.decode() for x in rest], pa.string()),
             ],
-            ["doc", "text", "n_words", "n_hit", "runs", "items", "rest"],
+            ["doc", "n_words", "n_hit", "runs", "items", "rest"],
         )
 
 
@@ -135,16 +134,17 @@ def find_passages(
     passages = benchmark.select(F.col(item_column).cast("string").alias("item"), F.col("text").cast("string").alias("text"))
     windows = stored(passages.mapInArrow(lambda x: _windows(x, size), "item string, size int, words binary"), "benchmark_windows")
     passes = max(1, -(-windows.count() // windows_per_pass))
-    found = docs.select(F.struct("*").alias("doc"), F.col(text_column).cast("string").alias("text"))
+    found = docs.select(F.struct("*").alias("doc"))
     found = found.withColumns({"runs": F.expr("cast(array() as array<bigint>)"), "items": F.expr("cast(array() as array<string>)")})
-    schema = T.StructType([*found.select("doc", "text").schema.fields, *T.StructType.fromDDL(FOUND).fields])
+    schema = T.StructType([*found.select("doc").schema.fields, *T.StructType.fromDDL(FOUND).fields])
+    at = column_place(docs.columns, text_column)
     for k in range(passes):
         if k:
             found = stored(found, "found_passages")
         part = windows.where(F.pmod(F.xxhash64("words"), F.lit(passes)) == k).collect()
         known = spark.sparkContext.broadcast(_window_set(part))
-        found = found.mapInArrow(lambda x, known=known: _scan(x, known), schema)
-    return found.drop("text")
+        found = found.mapInArrow(lambda x, known=known: _scan(x, known, at), schema)
+    return found
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, whole_documents: bool = False, size: int = 10) -> DataFrame:

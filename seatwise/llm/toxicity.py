@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.llm.tables import likely, numbers, stored
-from seatwise.llm.words import chunks, find_words, mix
+from seatwise.llm.words import chunks, column_place, find_words, mix, with_texts
 
 PLACES = 1 << 20
 _SHIFT = np.uint64(64 - 20)
@@ -106,12 +106,12 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", label_c
     return stored(rows.repartition(1).sortWithinPartitions("order").mapInArrow(_fitted, "place long, weight double"), "toxicity_weights")
 
 
-def _scored(batches: Iterable[pa.RecordBatch], broadcast) -> Iterator[pa.RecordBatch]:
+def _scored(batches: Iterable[pa.RecordBatch], broadcast, place_of_text: int) -> Iterator[pa.RecordBatch]:
     place, weight = broadcast.value
     table = np.zeros(PLACES + 1)
     table[place] = weight
     wanted = table[:PLACES] != 0
-    for batch in chunks(batches, "text"):
+    for batch in chunks(with_texts(batches, place_of_text), "text"):
         owner, found = features(batch.column("text"), wanted)
         total = np.bincount(owner, table[found], batch.num_rows) + table[PLACES]
         yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(_chance(total))], ["doc", "score"])
@@ -124,6 +124,6 @@ def score(docs: DataFrame, weights: DataFrame) -> DataFrame:
     """
     rows = weights.toPandas()  # 2^20 + 1 at most
     model = docs.sparkSession.sparkContext.broadcast((rows["place"].to_numpy(), rows["weight"].to_numpy()))
-    given = docs.select(F.struct("*").alias("doc"), F.col("text").cast("string").alias("text"))
-    schema = given.select("doc").schema.add("score", "double")
-    return given.mapInArrow(lambda x: _scored(x, model), schema)
+    given = docs.select(F.struct("*").alias("doc"))
+    at = column_place(docs.columns, "text")
+    return given.mapInArrow(lambda x: _scored(x, model, at), given.select("doc").schema.add("score", "double"))

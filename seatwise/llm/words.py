@@ -49,6 +49,17 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str, limit: int = CHUNK_BY
             yield batch.slice(a, b - a)
 
 
+def with_texts(batches: Iterable[pa.RecordBatch], place: int) -> Iterator[pa.RecordBatch]:
+    """Adds a column ``text``: field number ``place`` of the rows in column ``doc``, which so needn't be sent twice."""
+    for batch in batches:
+        yield batch.append_column("text", batch.column("doc").field(place).cast(pa.string()))
+
+
+def column_place(columns: list[str], name: str) -> int:
+    """The number of column ``name``, in upper or lower case."""
+    return [c.lower() for c in columns].index(name.lower())
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and where each begins (one more entry for the end); null is empty."""
     texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
