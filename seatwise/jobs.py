@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from seatwise.operators.cleaning import SCHEDULE_SCHEMA, normalize
-from seatwise.plans import availability, courses, load, quality, reports, trends, utilization
+from seatwise.plans import availability, courses, load, quality, reports, terms, trends, utilization
 from seatwise.plans.publish import ANALYSES_BY_NAME, publish_result_extracts as _publish, read_snapshot
 from seatwise.session import new_run_dir
 from seatwise.sources import extracts
@@ -452,3 +452,30 @@ def keyword_enrollment_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_capacity_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.keyword_capacity_growth(trends.course_capacity_change(schedule(spark, data_dir)))
+
+
+# -- terms of the calendar ------------------------------------------------------------
+
+
+def term_over_term_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    return terms.term_over_term_utilization(schedule(spark, data_dir))
+
+
+def campus_seat_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return terms.campus_seat_demand(schedule(spark, data_dir), read_table(spark, data_dir, "rooms"), read_table(spark, data_dir, "term_calendar"))
+
+
+def teaching_load_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
+    return terms.teaching_load_by_term(schedule(spark, data_dir), read_table(spark, data_dir, "section_instructors"), read_table(spark, data_dir, "term_calendar"))
+
+
+def instructor_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return terms.instructor_double_bookings(schedule(spark, data_dir), read_table(spark, data_dir, "section_instructors"), read_table(spark, data_dir, "term_calendar"))
+
+
+def room_use_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
+    return terms.room_use_by_term(schedule(spark, data_dir), read_table(spark, data_dir, "rooms"), read_table(spark, data_dir, "term_calendar"))
+
+
+def room_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
+    return terms.room_timetable(schedule(spark, data_dir), read_table(spark, data_dir, "term_calendar"))

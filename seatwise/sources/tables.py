@@ -58,11 +58,28 @@ REPORT_FILTERS_SCHEMA = T.StructType(
     ]
 )
 
+ROOMS_SCHEMA = T.StructType(
+    [
+        T.StructField("location", T.StringType(), True),
+        T.StructField("hall", T.StringType(), True),
+        T.StructField("seats", T.IntegerType(), True),
+    ]
+)
+
+SECTION_INSTRUCTORS_SCHEMA = T.StructType(
+    [
+        T.StructField("row_ref", T.StringType(), True),
+        T.StructField("instructor_id", T.LongType(), True),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "bookings": BOOKINGS_SCHEMA,
     "schedule_lines": SCHEDULE_LINES_SCHEMA,
     "term_calendar": TERM_CALENDAR_SCHEMA,
     "report_filters": REPORT_FILTERS_SCHEMA,
+    "rooms": ROOMS_SCHEMA,
+    "section_instructors": SECTION_INSTRUCTORS_SCHEMA,
 }
 
 

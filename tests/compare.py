@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("bookings", "schedule_lines", "term_calendar", "report_filters")
+TABLES = ("bookings", "schedule_lines", "term_calendar", "report_filters", "rooms", "section_instructors")
 
 
 def duckdb_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
