@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seatwise.operators.cleaning import SCHEDULE_SCHEMA, normalize
@@ -72,6 +73,19 @@ def load_schedule_extracts(
     return loaded.select(*extracts.LOADED_COLUMNS)
 
 
+def import_csv_extracts(spark: SparkSession, folder: str, out_dir: str | None = None, replace: bool = False) -> DataFrame:
+    """Reads a folder of raw comma-separated extract files into cleaned bookings.
+
+    Quotes and backslashes are ordinary characters. Records with fewer than nine
+    fields are written to the table ``quarantine`` under the output folder.
+    """
+    out = out_dir or new_run_dir(spark, "import_csv_extracts")
+    records = extracts.classify(extracts.read_extract_files(spark, folder))
+    short = records.where(F.col("kind") == extracts.SHORT).select("file_name", F.col("text").alias("line"), "n_fields")
+    materialize(short, os.path.join(out, "quarantine"), mode=_mode(replace))
+    return extracts.imported_rows(records)
+
+
 def _loaded_schema() -> T.StructType:
     return T.StructType(
         [

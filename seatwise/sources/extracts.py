@@ -12,7 +12,7 @@ both produce identical rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.functions.text import clean_text
@@ -61,6 +61,17 @@ def loaded_rows(classified: DataFrame) -> DataFrame:
     return data.selectExpr("file_name", "line_no", "received_at", *clean_exprs(fields))
 
 
+def read_extract_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of all text files in ``folder`` with the name of their file; a record ends at LF, CR or CRLF."""
+    return spark.read.text(folder).select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
+
+
+def imported_rows(classified: DataFrame) -> DataFrame:
+    """Cleaned bookings of all data records, repeated ones included."""
+    fields = {name: f"get(fields, {i})" for i, name in enumerate(RAW_FIELDS)}
+    return classified.where(F.col("kind") == DATA).selectExpr("file_name", *clean_exprs(fields))
+
+
 def quarantined_rows(classified: DataFrame) -> DataFrame:
     """Short lines with their field count, for inspection and repair."""
     return distinct_lines(classified.where(F.col("kind") == SHORT)).select(
@@ -92,6 +103,9 @@ LOAD_SCHEDULE_EXTRACTS_SQL = f"""WITH lines AS ({LOADED_FIELDS_SQL})
 SELECT file_name, line_no, received_at, clean.* EXCLUDE (file_name, line_no, received_at)
 FROM ({CLEAN_FIELDS_SQL.replace("SELECT", "SELECT file_name, line_no, received_at,", 1).format(source="lines")}) clean"""
 
+# The same lines imported from files: no line numbers, and a carriage return inside a line ends a record.
+IMPORT_CSV_EXTRACTS_SQL = f"""SELECT * EXCLUDE (line_no, received_at) FROM ({LOAD_SCHEDULE_EXTRACTS_SQL}) l"""
+
 # The continuous load ends with exactly the rows of the batch load.
 STREAM_SCHEDULE_EXTRACTS_SQL = LOAD_SCHEDULE_EXTRACTS_SQL
 

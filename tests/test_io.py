@@ -1,6 +1,7 @@
 """Round trips through the sinks and readers: nothing is lost, typed or reordered wrongly."""
 
 from compare import normalize_rows, spark_rows
+from seatwise import jobs
 from seatwise.jobs import schedule
 from seatwise.operators.cleaning import SCHEDULE_COLUMNS
 from seatwise.plans import utilization
@@ -60,3 +61,18 @@ def test_keyed_text_keeps_separators_and_line_breaks(spark, tmp_path):
         write_keyed_text(given, analysis.key, str(tmp_path / name))
         found = read_keyed_text(spark, str(tmp_path / name), analysis.key)
         assert sorted(map(repr, found.collect())) == sorted(map(repr, given.collect())), name
+
+
+def test_csv_import_keeps_quotes_and_repeats_and_sets_short_records_aside(spark, tmp_path):
+    # Extract records made up for the test.
+    row = '7,Fall 2015,Wexley 101,MWF,8:00AM - 8:59AM,000123,"Ink" \\ Paper,20,30'
+    folder = tmp_path / "in"
+    folder.mkdir()
+    (folder / "a.csv").write_text(f"\ufeffrow_ref,semester\r\n{row}\r\n{row}\n\n1,Fall 2015\n", newline="", encoding="utf-8")
+    (folder / "b.csv").write_text(f"{row},,note\r,,,,,,,,", newline="", encoding="utf-8")
+    found = jobs.import_csv_extracts(spark, str(folder), out_dir=str(tmp_path / "out"))
+    rows = sorted((r.file_name, r.course_name or "", r.enrollment) for r in found.collect() if r.enrollment)
+    assert rows == [("a.csv", '"Ink" \\ Paper', 20)] * 2 + [("b.csv", '"Ink" \\ Paper', 20)]
+    assert found.where("file_name = 'b.csv' and course_name = ''").count() == 1
+    short = spark.read.parquet(str(tmp_path / "out" / "quarantine")).collect()
+    assert [(r.file_name, r.line, r.n_fields) for r in short] == [("a.csv", "1,Fall 2015", 2)]
