@@ -123,11 +123,14 @@ def scan_text(text: str, automaton: ahocorasick.Automaton) -> tuple:
     words = text.encode().translate(_NORMAL).split()
     line = f" {b' '.join(words).decode('latin-1')} "
     places, base, labels, score = [], set(), set(), 0.0
+    spaces = counted = 0
     for end, phrase in automaton.iter(line):
         if phrase == _TAG:
             continue
         if phrase in BASE_PHRASES:
-            places.append(line.count(" ", 0, end - len(phrase) - 1))
+            spaces += line.count(" ", counted, end)
+            counted = end
+            places.append(spaces - phrase.count(" ") - 1)
             base.add(BASE_PHRASES[phrase])
         label = NOTICE_PHRASES.get(phrase) or BASE_PHRASES[phrase]
         labels.add(label)
