@@ -10,6 +10,7 @@ the cut between them, and renews the sums above.
 from __future__ import annotations
 
 import os
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -53,8 +54,8 @@ class CountTree:
 
         Places are those of the first text, so edits go from its end to its beginning.
         """
-        first = max(0, int(np.searchsorted(self.starts, start)) - 1)
-        last = min(len(self.starts) - 1, int(np.searchsorted(self.starts, stop, "right")) - 1)
+        first = max(0, bisect_left(self.starts, start) - 1)
+        last = bisect_right(self.starts, stop) - 1
         region = "".join(self.texts[first : last + 1])
         a, b = start - self.starts[first], stop - self.starts[first]
         region = region[:a] + new + region[b:]
