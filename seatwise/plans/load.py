@@ -181,20 +181,23 @@ def hall_case_variants(schedule: DataFrame) -> DataFrame:
     return grouped.where(F.size("spellings") >= 2)
 
 
+#: Binary logarithm of the registers in a sketch of distinct courses.
+SKETCH_SIZE = 14
+
+
 def approx_distinct_courses_by_hall(schedule: DataFrame) -> DataFrame:
-    """Distinct (course_id, course_name) pairs per hall and year, for dashboards.
-
-    The count must stay within 5% for every group, including groups of a few
-    courses, where one hash collision in a HyperLogLog++ sketch (Spark's has
-    no exact sparse mode) already costs 10%. The count is therefore computed
-    exactly in two partial-aggregated steps: distinct (year, hall, pair)
-    shuffled on the whole tuple, so a hot hall spreads over many tasks, then a
-    count per (year, hall). With few courses per hall and year this ships
-    fewer bytes than per-task sketches of 16384 registers. A null part of the
-    pair counts as a value. Columns: year, hall, n_courses_approx.
+    """Estimated distinct (course_id, course_name) pairs per hall and year, for dashboards.
+
+    One aggregation with mergeable sketches: each task sends one for a hall and
+    year, however many rows it has. Small groups are kept as lists of hashes and
+    counted almost exactly; large ones have a standard error below 1%. A null
+    part of the pair counts as a value. Columns: year, hall, n_courses_approx.
     """
     rows = schedule.where(known_hall() & F.col("year").isNotNull())
-    return count_distinct_by(rows, ["course_id", "course_name"], ["year", "hall"], "n_courses_approx")
+    # A hash passes over nulls, so each part goes in with a mark of whether it is null.
+    pair = F.xxhash64(F.isnull("course_id"), "course_id", F.isnull("course_name"), "course_name")
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(pair, SKETCH_SIZE))
+    return rows.groupBy("year", "hall").agg(estimate.alias("n_courses_approx"))
 
 
 def meeting_days_rows(schedule: DataFrame) -> DataFrame:
