@@ -6,7 +6,9 @@ because they share the first bits. The sorted vectors are cut into blocks that
 overlap by ``WINDOW``, and inside a block all are compared. A pair that one pass
 misses gets another chance in the next, with other planes.
 
-The links that hold are joined to components over all passes. Inside a component
+The more vectors there are, and the denser they lie, the more pairs a pass misses.
+So the passes go on, ``PASSES`` at a time and always with fresh planes, until so many
+in a row join nothing that wasn't joined before. Inside a component
 every pair is compared once more, block against block, so that also in a group of
 thousands each vector's links are counted whole.
 """
@@ -24,6 +26,7 @@ from seatwise.llm.links import star
 from seatwise.llm.tables import key_groups, numbers, stored
 from seatwise.operators.graph import connected_components
 
+#: Passes that are made at once; the search ends when all of them join nothing new.
 PASSES = 12
 BITS = 62
 #: Sorted vectors that are compared at once, and by how many neighbouring blocks overlap.
@@ -43,22 +46,27 @@ def unit_vectors(column: pa.Array) -> list[np.ndarray | None]:
     return out
 
 
-def _keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    planes: dict[int, np.ndarray] = {}
+def _units(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         units = unit_vectors(batch.column("vector"))
-        kept = np.array([i for i, v in enumerate(units) if v is not None], np.int64)
-        size = np.array([len(units[i]) for i in kept], np.int64)
-        keys = np.zeros((len(kept), PASSES), np.int64)
+        kept = [i for i, v in enumerate(units) if v is not None]
+        size, data = pa.array([len(units[i]) for i in kept], pa.int32()), pa.array([units[i].tobytes() for i in kept], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(kept, pa.int64())), size, data], ["id", "size", "unit"])
+
+
+def _keys(batches: Iterable[pa.RecordBatch], turn: int) -> Iterator[pa.RecordBatch]:
+    planes: dict[int, np.ndarray] = {}
+    for batch in batches:
+        size = numbers(batch.column("size"))
+        keys = np.zeros((len(size), PASSES), np.int64)
         for n in np.unique(size).tolist():
             if n not in planes:
-                planes[n] = np.random.default_rng(n).standard_normal((n, PASSES * BITS))
+                planes[n] = np.random.default_rng([n, turn]).standard_normal((n, PASSES * BITS))
             same = size == n
-            sides = (np.stack([units[i] for i in kept[same]]) @ planes[n] > 0).reshape(-1, PASSES, BITS)
+            sides = (_matrix(batch.filter(pa.array(same))) @ planes[n] > 0).reshape(-1, PASSES, BITS)
             keys[same] = sides @ (1 << np.arange(BITS - 1, -1, -1, dtype=np.int64))
         lists = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, PASSES, dtype=np.int32), keys.reshape(-1))
-        data = pa.array([units[i].tobytes() for i in kept], pa.binary())
-        yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(kept)), pa.array(size, pa.int32()), lists, data], ["id", "size", "keys", "unit"])
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("size"), lists], ["id", "size", "keys"])
 
 
 def _matrix(group: pa.RecordBatch) -> np.ndarray:
@@ -67,9 +75,12 @@ def _matrix(group: pa.RecordBatch) -> np.ndarray:
 
 def _linked(batches: Iterable[pa.RecordBatch], cosine: float) -> Iterator[pa.RecordBatch]:
     for group in key_groups(batches, ("block", "pass", "size")):
-        ids, units = numbers(group.column("id")), _matrix(group)
-        a, b = star(len(ids), *np.nonzero(np.triu(units @ units.T >= cosine, 1)))
-        yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["src", "dst"])
+        units = _matrix(group)
+        components, own = np.unique(numbers(group.column("component")), return_inverse=True)
+        if len(components) > 1:
+            a, b = np.nonzero(np.triu(units @ units.T >= cosine, 1))
+            a, b = star(len(components), own[a], own[b])
+            yield pa.RecordBatch.from_arrays([pa.array(components[a]), pa.array(components[b])], ["src", "dst"])
 
 
 def _counted(batches: Iterable[pa.RecordBatch], cosine: float) -> Iterator[pa.RecordBatch]:
@@ -82,6 +93,20 @@ def _counted(batches: Iterable[pa.RecordBatch], cosine: float) -> Iterator[pa.Re
         yield pa.RecordBatch.from_arrays([group.column("id"), pa.array(close.sum(axis=1), pa.int64())], ["id", "links"])
 
 
+def _new_links(units: DataFrame, groups: DataFrame, cosine: float, turn: int) -> DataFrame:
+    """Links (src, dst) between different components of ``groups`` that some passes find; every turn has planes of its own."""
+    order = ["pass", "size", "key", "id"]
+    keyed = stored(units.mapInArrow(lambda x: _keys(x, turn), "id long, size int, keys array<long>"), "vector_keys")
+    dealt = keyed.select("id", "size", F.posexplode("keys").alias("pass", "key")).repartitionByRange(*order).sortWithinPartitions(*order)
+    ranked = stored(dealt.withColumn("place", F.monotonically_increasing_id()).drop("key"), "sorted_vectors")
+    # A place is the partition's number and the row's number in it.
+    parts = ranked.groupBy(F.shiftright("place", 33).alias("part")).agg(F.count("*").alias("rows")).withColumn("before", F.expr("sum(rows) over (order by part) - rows"))
+    ranked = ranked.withColumn("part", F.shiftright("place", 33)).join(parts, "part").withColumn("rank", F.expr(f"before + (place & {(1 << 33) - 1}L)"))
+    block = F.expr(f"explode(if(rank % {BLOCK} < {WINDOW}, array(rank div {BLOCK}, rank div {BLOCK} - 1), array(rank div {BLOCK})))")
+    blocks = ranked.select("id", "pass", "size", block.alias("block")).join(units.select("id", "unit").join(groups, "id"), "id")
+    return blocks.repartition("block").sortWithinPartitions("block", "pass", "size").mapInArrow(lambda x: _linked(x, cosine), "src long, dst long")
+
+
 def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """Groups vectors that are linked by a cosine of at least ``cosine``.
 
@@ -93,24 +118,19 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95, id_column:
     """
     spark = vectors.sparkSession
     given = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
-    keyed = stored(given.mapInArrow(_keys, "id long, size int, keys array<long>, unit binary"), "vector_keys")
-    order = ["pass", "size", "key", "id"]
-    dealt = keyed.select("id", "size", F.posexplode("keys").alias("pass", "key")).repartitionByRange(*order).sortWithinPartitions(*order)
-    ranked = stored(dealt.withColumn("place", F.monotonically_increasing_id()).drop("key"), "sorted_vectors")
-    # A place is the partition's number and the row's number in it.
-    parts = ranked.groupBy(F.shiftright("place", 33).alias("part")).agg(F.count("*").alias("rows")).withColumn("before", F.expr("sum(rows) over (order by part) - rows"))
-    ranked = ranked.withColumn("part", F.shiftright("place", 33)).join(parts, "part").withColumn("rank", F.expr(f"before + (place & {(1 << 33) - 1}L)"))
-    block = F.expr(f"explode(if(rank % {BLOCK} < {WINDOW}, array(rank div {BLOCK}, rank div {BLOCK} - 1), array(rank div {BLOCK})))")
-    blocks = ranked.select("id", "pass", "size", block.alias("block")).join(keyed.select("id", "unit"), "id")
-    links = blocks.repartition("block").sortWithinPartitions("block", "pass", "size").mapInArrow(lambda x: _linked(x, cosine), "src long, dst long")
-    groups = stored(connected_components(spark, links), "vector_groups")
-
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = groups.withColumnRenamed("node", "id").join(sizes, "component").join(keyed.select("id", "unit"), "id").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    units = stored(given.mapInArrow(_units, "id long, size int, unit binary"), "unit_vectors")
+    groups, turn = units.select("id", F.col("id").alias("component")), 0
+    while not (links := stored(_new_links(units, groups, cosine, turn), "vector_links")).isEmpty():
+        joined = connected_components(spark, links).select(F.col("node").alias("component"), F.col("component").alias("joined"))
+        groups = stored(groups.join(joined, "component", "left").select("id", F.coalesce("joined", "component").alias("component")), "vector_groups")
+        turn += 1
+
+    sizes = groups.groupBy("component").agg(F.count("*").alias("n"), F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("n > 1").drop("n")
+    members = groups.join(sizes, "component").join(units.select("id", "unit"), "id").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     members = members.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).select("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "id", "unit")
     counts = members.repartition("component", "i", "j").sortWithinPartitions("component", "i", "j").mapInArrow(lambda x: _counted(x, cosine), "id long, links long")
     totals = counts.groupBy("id").agg(F.sum("links").alias("n_links"))
 
-    found = given.select("id").join(totals, "id", "left").join(groups.withColumnRenamed("node", "id"), "id", "left")
+    found = given.select("id").join(totals, "id", "left").join(groups, "id", "left")
     component = F.coalesce("component", "id")
     return found.select(F.col("id").alias(id_column), F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))

@@ -151,6 +151,22 @@ def test_vectors_match_all_pairs(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i, _ in odd)
 
 
+def test_vectors_of_many_blocks_and_a_dense_group_find_their_copies(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "BLOCK", 16)
+    monkeypatch.setattr(vector_dedup, "WINDOW", 4)
+    rng = np.random.default_rng(5)
+    base = rng.standard_normal((3000, 64))
+    base[:1000] += 1.22 * rng.choice([-1, 1], 64)  # a common cosine of about 0.6
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    aside = rng.standard_normal((3000, 64))
+    aside -= (aside * base).sum(axis=1, keepdims=True) * base
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    rows = np.concatenate([base, 0.951 * base + np.sqrt(1 - 0.951**2) * aside])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.component_id for r in vector_dedup.near_duplicate_vectors(table).collect()}
+    assert sum(found[i] == found[i + 3000] for i in range(3000)) >= 2997
+
+
 def test_urls_follow_rules_then_templates(spark):
     urls = ["http://A.Example.org/es/1?x", "https://b.org/", "no url", None, "http://c.net/de/5#a", "http://b.org"]
     urls += [f"http://bad.com/de/{k}" for k in range(30)] + ["http://bad.com/xx/7"]
