@@ -19,9 +19,12 @@ from seatwise.session import new_run_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents that are more likely toxic than not, by a model learned from the labelled ones."""
+    """Drops documents that are more likely toxic than not, by a model learned from the labelled ones.
+
+    Where the model knows nothing, as without any label, the chance is exactly a half and the document stays.
+    """
     weights = toxicity.train(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return toxicity.score(docs, weights).where("score < 0.5").select("doc.*")
+    return toxicity.score(docs, weights).where("score <= 0.5").select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from seatwise.llm import licences, mixing, repeated_spans, token_files, toxicity, url_filter, vector_dedup
 from seatwise.llm.decontamination import decontaminate, find_passages
 from seatwise.llm.minhash_dedup import near_duplicates
@@ -129,6 +130,12 @@ def test_toxicity_is_learned_from_words(spark):
     assert toxicity.score(table, toxicity.train(table, table.limit(0))).count() == 401
 
 
+@pytest.mark.parametrize("labels", [[], [(0, None), (1, None)]])
+def test_without_labels_no_document_counts_as_toxic(spark, docs, tmp_path, labels):
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == docs.count()
+
+
 def test_licence_phrases_and_expressions(spark):
     texts = ["Under CC BY, cc-by 4.0. All rights reserved", None, "# SPDX-License-Identifier: (MIT OR GPL-2.0-only) AND BSD-3-Clause\n", "ccby"]
     found = [tuple(r)[1:] for r in licences.find_licences(spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)).collect()]
