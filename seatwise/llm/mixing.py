@@ -81,8 +81,10 @@ def plan(docs: DataFrame, entropy: float | None = None, max_repeats: float | Non
     shares = stored(sources.withColumn("share", F.col("n_tokens") / F.lit(total)), "source_shares")
     a = exponent(shares, entropy, max_repeats)
     scale = shares.agg(F.sum(F.pow("share", F.lit(a))), F.min(F.pow("share", F.lit(a - 1)))).first()
-    unit = 1 / (scale[1] or 1) if budget is None else budget / total / scale[0]
-    weighted = shares.select("source", "n_docs", "n_tokens", (F.pow("share", F.lit(a)) / F.lit(scale[0])).alias("weight"), (F.pow("share", F.lit(a - 1)) * F.lit(unit)).alias("repeats"))
+    power = F.pow("share", F.lit(a - 1))
+    # Divided, not multiplied by a reciprocal: the smallest power must give exactly one whole pass.
+    repeats = power / F.lit(scale[1]) if budget is None else power * F.lit(budget / total / (scale[0] or 1))
+    weighted = shares.select("source", "n_docs", "n_tokens", (F.pow("share", F.lit(a)) / F.lit(scale[0])).alias("weight"), repeats.alias("repeats"))
 
     # The last pass ends where its running sum of tokens reaches the rest of the budget: first
     # over blocks of the pass, then inside one block. Both have about sqrt(n_docs) rows.

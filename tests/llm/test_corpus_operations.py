@@ -120,6 +120,13 @@ def test_mix_meets_its_weights_and_keeps_every_document(spark, docs):
         mixing.plan(docs)
 
 
+@pytest.mark.parametrize("large", [10, 30])
+def test_largest_source_gives_one_whole_pass(spark, large):
+    table = spark.createDataFrame([(i, "word", "large" if i < large else "small") for i in range(large + 3)], "doc_id long, text string, source string")
+    mixed = mixing.mix(table, mixing.plan(table, max_repeats=2.0)).where("epoch = 1")
+    assert mixed.count() == large + 3
+
+
 def test_toxicity_is_learned_from_words(spark):
     rng = random.Random(2)
     rows = [(i, text(rng, 40) + (" vile" if i % 4 == 0 else "") + " end", int(i % 4 == 0)) for i in range(400)]
