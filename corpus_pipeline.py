@@ -9,12 +9,13 @@ of them with ``run(spark, data_dir)``, where ``data_dir`` holds the tables
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seatwise.llm import mixing, token_files, toxicity
 from seatwise.llm.decontamination import decontaminate
 from seatwise.llm.jobs import MAX_REPEATS, tokenizer_path
 from seatwise.llm.minhash_dedup import near_duplicates
-from seatwise.llm.tables import stored, without
+from seatwise.llm.tables import stored, without, without_repeats
 from seatwise.session import new_run_dir
 
 
@@ -28,8 +29,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near-duplicates."""
-    return without(docs, stored(near_duplicates(docs).where("not kept").select("doc_id"), "near_duplicates"), "doc_id")
+    """Keeps the document with the smallest id of each group of near-duplicates.
+
+    An id may stand on several rows: of equal texts one stays, and different texts are judged each on its own.
+    """
+    rows = without_repeats(docs, ["doc_id", "text"]).withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(rows, "_row").select("_row", "component_id")
+    members = stored(groups.join(rows.select("_row", "doc_id"), "_row"), "near_duplicates")
+    kept = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row")
+    return without(rows, stored(members.join(kept, "_row", "left_anti").select("_row"), "dropped_documents"), "_row").drop("_row")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -53,6 +53,14 @@ def without(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     return marked.where("not _likely").unionByName(doubtful).select(df.columns)
 
 
+def without_repeats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One of all rows that agree in ``columns``; only rows that may have another like them are shuffled."""
+    hashed = df.withColumn("_hash", F.xxhash64(*columns))
+    repeated = stored(hashed.groupBy("_hash").agg(F.count("*").alias("n")).where("n > 1").select("_hash"), "repeated_rows")
+    marked = _marked(hashed, repeated, "_hash")
+    return marked.where("not _likely").unionByName(marked.where("_likely").dropDuplicates(list(columns))).select(df.columns)
+
+
 def left_join(df: DataFrame, few: DataFrame, column: str) -> DataFrame:
     """``df`` with the columns of ``few``, null where there are none; only rows that may have some are shuffled."""
     marked = _marked(df, few, column)

@@ -50,6 +50,14 @@ def test_near_duplicates_match_all_pairs(spark, docs):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_repeated_ids_lose_copies_but_no_text_of_their_own(spark):
+    rng = random.Random(6)
+    a, b, c = (text(rng, 60) for _ in range(3))
+    rows = [(1, a), (1, a), (2, a), (2, b), (3, c), (3, c), (3, c), (4, b), (5, None)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect())) == [(1, a), (2, b), (3, c), (5, None)]
+
+
 def test_passages_are_found_in_one_pass_or_many_and_cut_out(spark, docs):
     texts = {r.doc_id: r.text for r in docs.collect()}
     items = [(1, " ".join(texts[12].split()[40:60])), (2, "SHORT text"), (None, "tick tick"), (3, None), (3, "")]
