@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.llm import decontamination, licences, minhash_dedup, mixing, repeated_spans, token_files, toxicity, url_filter, vector_dedup
+from seatwise.llm import copied_passages, decontamination, licences, minhash_dedup, mixing, repeated_spans, token_files, toxicity, url_filter, vector_dedup
 from seatwise.session import new_run_dir
 
 #: Sites and sections that are known to be wanted or not.
@@ -88,3 +88,10 @@ def without_repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     found = repeated_spans.remove_repeats(_table(spark, data_dir, "documents"))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, x: total + x["stop"] - x["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("rest", 256).alias("kept_sha256"))
+
+
+def without_copied_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What of every document is left without the passages of 50 words or more that a document with a smaller id has too."""
+    found = copied_passages.remove_copies(_table(spark, data_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, x: total + x["stop"] - x["start"])
+    return found.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2(F.col("rest").cast("binary"), 256).alias("kept_sha256"))

@@ -75,7 +75,7 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class Words:
     """All words of some texts, in order."""
 
-    buf: np.ndarray  # the texts' bytes, A-Z lower-cased
+    buf: np.ndarray  # the texts' bytes, A-Z lower-cased unless asked otherwise
     offsets: np.ndarray  # for each text, its first byte; one more entry for the end
     starts: np.ndarray  # byte positions in buf
     ends: np.ndarray
@@ -103,10 +103,11 @@ def run_hashes(hashes: np.ndarray, text: np.ndarray, size: int) -> tuple[np.ndar
     return at, mix(total[at] + np.uint64(size))
 
 
-def find_words(texts: pa.Array, word_bytes: np.ndarray = ALPHANUMERIC) -> Words:
-    """Words are the longest runs of ``word_bytes``; A-Z count as a-z."""
+def find_words(texts: pa.Array, word_bytes: np.ndarray = ALPHANUMERIC, lower: bool = True) -> Words:
+    """Words are the longest runs of ``word_bytes``; with ``lower``, A-Z count as a-z."""
     buf, offsets = utf8(texts)
-    buf = _LOWER[buf]
+    if lower:
+        buf = _LOWER[buf]
     inside = word_bytes[buf]
     begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
