@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seatwise.operators.cleaning import SCHEDULE_SCHEMA, normalize
-from seatwise.plans import availability, courses, load, quality, reports, terms, trends, utilization
+from seatwise.plans import availability, courses, dashboards, load, planning, quality, refresh, reports, terms, titles, trends, utilization
 from seatwise.plans.publish import ANALYSES_BY_NAME, publish_result_extracts as _publish, read_snapshot
 from seatwise.session import new_run_dir
 from seatwise.sources import extracts
@@ -131,6 +131,19 @@ def publish_result_extracts(
     return _publish(spark, read_bookings(spark, data_dir), out, mode=_mode(replace))
 
 
+def refresh_dashboards(spark: SparkSession, data_dir: str, out_dir: str | None = None, replace: bool = False) -> DataFrame:
+    """Exports the analyses behind the dashboards and builds all reports from the exports."""
+    out = out_dir or new_run_dir(spark, "refresh_dashboards")
+    lists = {name: read_table(spark, data_dir, name) for name in ("report_filters", "term_calendar")}
+    return dashboards.refresh_dashboards(spark, read_bookings(spark, data_dir), lists, out, mode=_mode(replace))
+
+
+def refresh_after_late_extracts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Yearly hall figures from the lines landed before 2014, brought up to date with the later ones."""
+    out = out_dir or new_run_dir(spark, "refresh_after_late_extracts")
+    return refresh.refresh_after_late_extracts(read_table(spark, data_dir, "schedule_lines"), out)
+
+
 def bookings_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.bookings_quality_report(read_bookings(spark, data_dir))
 
@@ -357,6 +370,14 @@ def _calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "term_calendar")
 
 
+def popular_course_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.popular_course_crosstab(courses.popular_courses_by_semester(schedule(spark, data_dir)), _calendar(spark, data_dir))
+
+
+def hall_seats_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.hall_seats_by_season(schedule(spark, data_dir), _filters(spark, data_dir))
+
+
 def course_by_semester_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.course_by_semester_grid(courses.popular_courses_by_semester(schedule(spark, data_dir)))
 
@@ -493,3 +514,22 @@ def room_use_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def room_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.room_timetable(schedule(spark, data_dir), read_table(spark, data_dir, "term_calendar"))
+
+
+# -- room planning --------------------------------------------------------------------
+
+
+def plan_room_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.plan_room_assignment(schedule(spark, data_dir), read_table(spark, data_dir, "rooms"), _calendar(spark, data_dir))
+
+
+def longest_free_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.longest_free_stretches(schedule(spark, data_dir), read_table(spark, data_dir, "rooms"), _calendar(spark, data_dir))
+
+
+def hall_opening_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.hall_opening_calendar(schedule(spark, data_dir), _calendar(spark, data_dir))
+
+
+def standard_course_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return titles.standard_course_titles(schedule(spark, data_dir))

@@ -87,10 +87,19 @@ def summarize(df: DataFrame, dims: Sequence[str], measure: str, alias: str | Non
 
 
 def crosstab(df: DataFrame, rows: Sequence[str], col: str, values: Sequence, measure: str) -> DataFrame:
-    """One dimension down, another across; pivot values are passed explicitly."""
+    """One dimension down, another across; ``values`` are the members across, in their order."""
     return df.groupBy(*rows).pivot(col, list(values)).agg(F.sum(F.col(measure)))
 
 
+def subtotals(df: DataFrame, rows: Sequence[str], col: str, values: Sequence, measure: str, total: str = "total") -> DataFrame:
+    """As ``crosstab``, with rows for all subtotals: a member of ``rows`` is null where the row sums over all of them.
+
+    ``total`` also counts members of ``col`` that aren't in ``values``.
+    """
+    across = [F.sum(F.when(F.col(col) == v, F.col(measure))).alias(v) for v in values]
+    return df.cube(*rows).agg(*across, F.sum(measure).alias(total))
+
+
 def without_conflict(df: DataFrame, keys: Sequence[str], conflict: Column, *aggs: Column) -> DataFrame:
     """Groups of ``keys`` with no row meeting ``conflict`` (a NOT EXISTS), with extra aggregates.
 

@@ -48,6 +48,15 @@ def order_by_list(column: str, members: Sequence[str]) -> Column:
     return F.when(pos == 0, F.lit(len(members) + 1)).otherwise(pos)
 
 
+def with_list_order(df: DataFrame, column: str, listed: DataFrame, alias: str = "list_order") -> DataFrame:
+    """Adds the place of each member of ``column`` in a list, null for unlisted ones.
+
+    ``listed`` has the columns value and position; of a member listed twice, the first counts.
+    """
+    first = listed.groupBy(F.col("value").alias(column)).agg(F.min("position").alias(alias))
+    return df.join(first, column, "left")
+
+
 def order_by_name(column: str, descending: bool = False) -> Column:
     return F.col(column).desc() if descending else F.col(column).asc()
 

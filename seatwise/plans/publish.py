@@ -195,7 +195,7 @@ def publish_one(analysis: Analysis, schedule: DataFrame, out_dir: str, mode: str
     result = analysis.compute(schedule).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_keyed_text(result, analysis.key, os.path.join(out_dir, "text", analysis.name), mode=mode)
-        write_table(result, os.path.join(out_dir, "export", analysis.name), sep="\t", mode=mode)
+        write_table(result.select(*analysis.key.schema().names), os.path.join(out_dir, "export", analysis.name), mode=mode)
     finally:
         result.unpersist()
 

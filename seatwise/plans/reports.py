@@ -15,8 +15,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatwise.operators.cleaning import with_clean
-from seatwise.operators.ordering import order_by_total, term_order
+from seatwise.functions.predicates import known_hall, parsed
+from seatwise.operators.aggregates import OFFERING, crosstab, subtotals
+from seatwise.operators.cleaning import KNOWN_HALL_SQL, with_clean
+from seatwise.operators.ordering import order_by_total, term_order, with_list_order
 from seatwise.plans import courses, load, trends, utilization
 
 
@@ -78,6 +80,13 @@ def course_by_semester_grid(popular_by_semester: DataFrame) -> DataFrame:
     return report(popular_by_semester, ["course_name", "semester"], "enrollment")
 
 
+def popular_course_crosstab(popular_by_semester: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Popular titles down, the calendar's semesters with any of them across, in their order."""
+    found = popular_by_semester.select("semester").distinct()
+    across = [r.semester for r in calendar.join(found, "semester").orderBy("term_order").select("semester").collect()]
+    return crosstab(popular_by_semester, ["course_name"], "semester", across, "enrollment").orderBy("course_name")
+
+
 def favorite_courses(popular: DataFrame, filters: DataFrame) -> DataFrame:
     """Popular titles minus listed catch-all titles. Columns: course_name, enrollment."""
     kept = exclude_members(popular, "course_name", members(filters, "favorite_courses", "course_name", "exclude"))
@@ -133,6 +142,23 @@ def subject_trend(subjects: DataFrame) -> DataFrame:
 # -- presets over halls -------------------------------------------------------
 
 
+SEASONS = ("winter", "spring", "summer", "fall")
+
+
+def hall_seats_by_season(schedule: DataFrame, filters: DataFrame) -> DataFrame:
+    """Offered seats with years and halls down and seasons across, subtotals included; watched halls come first.
+
+    In a subtotal, year or hall is null. Columns: year, hall, list_order (the hall's
+    place in the watch list, else null), winter, spring, summer, fall, total.
+    """
+    offerings = schedule.where(known_hall() & F.col("year").isNotNull() & parsed("capacity")).select(*OFFERING, "capacity").distinct()
+    per_season = offerings.groupBy("year", "hall", F.lower("season").alias("season")).agg(F.sum("capacity").alias("capacity"))
+    watched = filters.where("sheet = 'one_hall_days' and field = 'hall' and action = 'keep'").select("value", F.col("filter_id").alias("position"))
+    rows = with_list_order(subtotals(per_season, ["year", "hall"], "season", SEASONS, "capacity"), "hall", watched)
+    order = ["year", "list_order", "hall"]
+    return rows.select(*order[::2], "list_order", *SEASONS, "total").orderBy(*(F.asc_nulls_last(c) for c in order))
+
+
 def largest_halls(offered: DataFrame, min_total: int = 500) -> DataFrame:
     """Halls whose offered seats over the years total at least ``min_total``. Columns: hall, capacity."""
     return report(offered, ["hall"], "capacity", having=F.col("capacity") >= min_total)
@@ -422,3 +448,15 @@ KEYWORD_CAPACITY_GROWTH_SQL = with_clean(f"""SELECT course_name, year_from, year
 FROM ({trends.COURSE_CAPACITY_CHANGE_QUERY}) q
 WHERE contains(lower(course_name), 'data')
 GROUP BY course_name, year_from, year_to HAVING sum(capacity_change) >= 0""")
+
+HALL_SEATS_BY_SEASON_SQL = with_clean(f"""WITH o AS (
+  SELECT DISTINCT season, year, hall, course_id, course_name, enrollment_raw, capacity_raw, capacity
+  FROM clean WHERE {KNOWN_HALL_SQL} AND year IS NOT NULL AND capacity IS NOT NULL),
+listed AS (SELECT value, min(filter_id) AS list_order FROM report_filters
+  WHERE sheet = 'one_hall_days' AND field = 'hall' AND action = 'keep' GROUP BY value),
+sums AS (
+  SELECT year, hall, sum(capacity) FILTER (lower(season) = 'winter') AS winter, sum(capacity) FILTER (lower(season) = 'spring') AS spring,
+         sum(capacity) FILTER (lower(season) = 'summer') AS summer, sum(capacity) FILTER (lower(season) = 'fall') AS fall, sum(capacity) AS total
+  FROM o GROUP BY GROUPING SETS ((year, hall), (year), (hall), ()))
+SELECT year, hall, list_order, winter::BIGINT, spring::BIGINT, summer::BIGINT, fall::BIGINT, total::BIGINT
+FROM sums LEFT JOIN listed ON listed.value = sums.hall""")

@@ -3,7 +3,8 @@
 * Keyed text: ``key<TAB>value`` lines, the key being several columns joined by
   separators (for example ``year hall`` or ``range_id_name``). Null values are
   written as ``\\N`` and read back as null; a null percentage is written ``NaN``.
-* Delimited exports: one field per column, for spreadsheet and BI tools.
+* Delimited exports: one line per row and one field per column, for reporting tools
+  and for reports that are built from them. Reading one back changes no value.
 * Snapshots: Parquet, optionally partitioned, for repeated queries.
 
 Readers take explicit layouts and schemas, so course IDs keep their leading
@@ -51,6 +52,10 @@ class KeyLayout:
     def key_columns(self) -> list[str]:
         return [f.name for f in self.fields]
 
+    def schema(self) -> T.StructType:
+        """The columns of the result with their types."""
+        return T.StructType([T.StructField(f.name, f.dtype) for f in (*self.fields, self.value)])
+
     def line(self) -> Column:
         parts: list[Column] = []
         for i, f in enumerate(self.fields):
@@ -80,11 +85,20 @@ def _escapes(f: KeyField | None) -> dict[str, str]:
     return ESCAPES | SEPARATOR_ESCAPES.get(f.pattern, {}) if f is not None and isinstance(f.dtype, T.StringType) else {}
 
 
-def _format(c: Column, f: KeyField | None = None) -> Column:
-    text = c.cast("string")
-    for character, letter in _escapes(f).items():
+def _escaped(text: Column, escapes: dict[str, str]) -> Column:
+    for character, letter in escapes.items():
         text = F.replace(text, F.lit(character), F.lit("\\" + letter))
-    return F.coalesce(text, F.lit(NULL_MARKER))
+    return text
+
+
+def _plain(text: Column, escapes: dict[str, str]) -> Column:
+    for character, letter in reversed(escapes.items()):
+        text = F.replace(text, F.lit("\\" + letter), F.lit(character))
+    return text
+
+
+def _format(c: Column, f: KeyField | None = None) -> Column:
+    return F.coalesce(_escaped(c.cast("string"), _escapes(f)), F.lit(NULL_MARKER))
 
 
 def _format_value(c: Column, dtype: T.DataType) -> Column:
@@ -96,10 +110,7 @@ def _format_value(c: Column, dtype: T.DataType) -> Column:
 def _parse(text: Column, f: KeyField) -> Column:
     dtype = f.dtype
     if isinstance(dtype, T.StringType):
-        plain = text
-        for character, letter in reversed(_escapes(f).items()):
-            plain = F.replace(plain, F.lit("\\" + letter), F.lit(character))
-        return F.when(text == NULL_MARKER, F.lit(None).cast("string")).otherwise(plain)
+        return F.when(text == NULL_MARKER, F.lit(None).cast("string")).otherwise(_plain(text, _escapes(f)))
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         return F.when(text.isin("NaN", NULL_MARKER), F.lit(None).cast(dtype)).otherwise(text.try_cast(dtype))
     return F.when(text == NULL_MARKER, F.lit(None).cast(dtype)).otherwise(text.try_cast(dtype))
@@ -132,33 +143,35 @@ def read_keyed_text(spark: SparkSession, path: str, layout: KeyLayout) -> DataFr
     return text.select(*cols)
 
 
-def write_table(df: DataFrame, path: str, sep: str = ",", header: bool = False, mode: str = "errorifexists") -> None:
-    """Exports a result with one delimited field per column (nulls as empty fields)."""
-    (
-        df.write.mode(mode)
-        .option("sep", sep)
-        .option("header", str(header).lower())
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", "")
-        .option("emptyValue", '""')
-        .csv(path)
-    )
-
-
-def read_table(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",", header: bool = False) -> DataFrame:
-    """Loads an exported result with an explicit schema."""
-    return (
-        spark.read.schema(schema)
-        .option("sep", sep)
-        .option("header", str(header).lower())
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", "")
-        .option("emptyValue", "")
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+def _table_escapes(sep: str) -> dict[str, str]:
+    return ESCAPES if sep in ESCAPES else ESCAPES | {sep: "s"}
+
+
+def write_table(df: DataFrame, path: str, sep: str = "\t", mode: str = "errorifexists") -> None:
+    """Exports a result as lines with one field per column, in the order of the columns.
+
+    Null is written ``\\N``; inside a text, a backslash, a line break or the separator
+    is written as a backslash and a letter. So a row is always one line, and large
+    exports are read by many tasks.
+    """
+    fields = []
+    for f in df.schema.fields:
+        text = F.col(f"`{f.name}`").cast("string")
+        fields.append(F.coalesce(_escaped(text, _table_escapes(sep)) if isinstance(f.dataType, T.StringType) else text, F.lit(NULL_MARKER)))
+    df.select(F.concat_ws(sep, *fields).alias("value")).write.mode(mode).text(path)
+
+
+def read_table(spark: SparkSession, path: str, schema: T.StructType, sep: str = "\t") -> DataFrame:
+    """Loads an exported result with declared columns; a line with other fields is an error."""
+    fields = F.split("value", re.escape(sep), -1)
+    fits = F.when(F.size(fields) == len(schema), fields)
+    lines = spark.read.text(path).select(F.coalesce(fits, F.raise_error(F.concat(F.lit("not a line of this export: "), "value"))).alias("fields"))
+    columns = []
+    for i, f in enumerate(schema.fields):
+        text = F.get("fields", F.lit(i))
+        value = _plain(text, _table_escapes(sep)) if isinstance(f.dataType, T.StringType) else text.cast(f.dataType)
+        columns.append(F.when(text != NULL_MARKER, value).alias(f.name))
+    return lines.select(*columns)
 
 
 def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> None:

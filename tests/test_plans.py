@@ -1,19 +1,27 @@
 """Physical plan checks: JVM-only evaluation, pruned scans, partitioned windows, partial top-k."""
 
 import inspect
+import re
 
 import pytest
 
 from seatwise import jobs
+from seatwise.plans.publish import ANALYSES_BY_NAME
 
-PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "MapInArrow", "PythonUDF")
+# Rooms are given out one after another, which no built-in expression can state.
+IN_TURN = {"plan_room_assignment"}
 WRITING_JOBS = {
     "normalize_bookings",
     "load_schedule_extracts",
     "stream_schedule_extracts",
     "stream_hall_semester_enrollment",
     "publish_result_extracts",
+    "import_csv_extracts",
+    "refresh_dashboards",
+    "refresh_after_late_extracts",
     "course_identity_groups",
+    "standard_course_titles",
 }
 LAZY_JOBS = sorted(
     name
@@ -26,18 +34,28 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def analysis(spark, name, data_dir):
+    """The analysis itself: its job writes the result and returns what it reads back."""
+    if name in ANALYSES_BY_NAME:
+        return ANALYSES_BY_NAME[name].compute(jobs.schedule(spark, data_dir))
+    return getattr(jobs, name)(spark, data_dir)
+
+
 @pytest.mark.parametrize("name", LAZY_JOBS)
-def test_no_python_evaluation_and_no_single_partition_window(spark, small_dir, name):
-    plan = plan_of(getattr(jobs, name)(spark, small_dir))
-    assert not any(node in plan for node in PYTHON_NODES), plan
-    if name != "bookings_quality_report":  # its global counters are partial-aggregated first
-        assert "SinglePartition" not in plan, plan
+def test_no_python_evaluation_and_nothing_but_totals_in_a_single_partition(spark, small_dir, name):
+    plan = plan_of(analysis(spark, name, small_dir))
+    assert "FileScan parquet" in plan
+    assert name in IN_TURN or not any(node in plan for node in PYTHON_NODES), plan
+    lines = [line for line in plan.split("\n") if re.match(r"[ :]*[:+]- ", line)]
+    for above, line in zip(lines, lines[1:]):
+        # Each task sends the one row of its partial total.
+        assert "SinglePartition" not in line or "Aggregate(keys=[]" in above, plan
 
 
 def test_scan_reads_only_needed_columns(spark, small_dir):
-    plan = plan_of(jobs.utilization_by_hall(spark, small_dir))
+    plan = plan_of(analysis(spark, "utilization_by_hall", small_dir))
     schema = plan[plan.index("ReadSchema: ") :].split("\n")[0]
-    assert "row_ref" not in schema and "days" not in schema and "time_slot" not in schema
+    assert "enrollment" in schema and not any(c in schema for c in ("row_ref", "days", "time_slot"))
 
 
 def test_top_k_is_limited_before_the_shuffle(spark, small_dir):
@@ -46,7 +64,7 @@ def test_top_k_is_limited_before_the_shuffle(spark, small_dir):
 
 
 def test_distinct_then_group_uses_partial_aggregation(spark, small_dir):
-    plan = plan_of(jobs.hall_offerings(spark, small_dir))
+    plan = plan_of(analysis(spark, "hall_offerings", small_dir))
     assert plan.count("HashAggregate") >= 4 and plan.count("Exchange hashpartitioning") == 2
 
 
