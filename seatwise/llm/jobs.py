@@ -58,7 +58,7 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order and number of times in which documents go into a mix with raised shares of small sources."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "source")
     texts = _table(spark, data_dir, "documents").select("doc_id", "source", "text")
-    return mixing.mix(docs, mixing.plan(texts, max_repeats=MAX_REPEATS)).select("doc.doc_id", "doc.source", "epoch", "position", "weight")
+    return mixing.mix(docs, mixing.plan(texts, max_repeats=MAX_REPEATS, tokenizer=tokenizer_path())).select("doc.doc_id", "doc.source", "epoch", "position", "weight")
 
 
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:

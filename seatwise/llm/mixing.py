@@ -13,11 +13,16 @@ pass. Each pass goes through the documents in an order of its own.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seatwise.llm.pretokens import Encoder
 from seatwise.llm.tables import stored
+from seatwise.llm.words import chunks
 
 #: Exponents that are tried in one go, and how often the interval between two of them is cut up again.
 TRIED, ROUNDS = 32, 5
@@ -30,6 +35,13 @@ def token_estimate(text: str = "text") -> Column:
     return F.coalesce(F.regexp_count(F.col(text), F.lit(r"\S+")), F.lit(0)).cast("long") + 1
 
 
+def _tokens(batches: Iterable[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
+    encoder = Encoder(tokenizer)
+    for batch in chunks(batches, "text"):
+        tokens = np.diff(encoder.encode(batch.column("text")).token_offsets()) + 1
+        yield pa.RecordBatch.from_arrays([batch.column("source"), batch.column("id"), pa.array(tokens, pa.int64())], ["source", "id", "tokens"])
+
+
 def _place(id_column: str, turn: Column) -> Column:
     """Where a document stands in pass number ``turn``, from 0 to 1."""
     return F.pmod(F.xxhash64(F.col(id_column), turn.cast("int")), F.lit(_SPAN)) / _SPAN
@@ -65,17 +77,24 @@ def exponent(shares: DataFrame, entropy: float | None = None, max_repeats: float
     return low if entropy is not None else high
 
 
-def plan(docs: DataFrame, entropy: float | None = None, max_repeats: float | None = None, budget: int | None = None, id_column: str = "doc_id", source_column: str = "source") -> DataFrame:
+def plan(docs: DataFrame, entropy: float | None = None, max_repeats: float | None = None, budget: int | None = None, id_column: str = "doc_id", source_column: str = "source", tokenizer: str | None = None) -> DataFrame:
     """What each source gives to the mix.
 
+    Sources are weighed by their tokens under ``tokenizer``, the path of a byte-level BPE
+    file. Without one, words between white space stand for tokens, which counts sources in
+    scripts without spaces as almost empty.
+
     Columns: source (null counts as the empty name), n_docs, n_tokens, weight,
     repeats (passes over the source, with a fraction) and cutoff (how far the
     last, partial pass goes, from 0 to 1). ``budget`` is the mix's size in
     tokens; by default it is the smallest that has every document at least once.
     """
-    counted = stored(
-        docs.select(F.coalesce(F.col(source_column).cast("string"), F.lit("")).alias("source"), F.col(id_column).alias("id"), token_estimate().alias("tokens")), "token_counts"
-    )
+    given = docs.select(F.coalesce(F.col(source_column).cast("string"), F.lit("")).alias("source"), F.col(id_column).alias("id"), F.col("text").cast("string").alias("text"))
+    if tokenizer is None:
+        counted = given.select("source", "id", token_estimate().alias("tokens"))
+    else:
+        counted = given.mapInArrow(lambda x: _tokens(x, tokenizer), given.select("source", "id").schema.add("tokens", "long"))
+    counted = stored(counted, "token_counts")
     sources = counted.groupBy("source").agg(F.count("*").alias("n_docs"), F.sum("tokens").alias("n_tokens"))
     total = sources.agg(F.sum("n_tokens")).first()[0] or 1
     shares = stored(sources.withColumn("share", F.col("n_tokens") / F.lit(total)), "source_shares")
