@@ -9,7 +9,7 @@ A folder holds shards. Of each shard there are three flat little-endian files:
 * ``<shard>.docs``: the documents' ids, as 64-bit integers (the smallest one
   stands for null).
 
-The table ``shards`` lists them in the order of the document ids, each with the
+The table ``shards`` lists them in the order of the documents, each with the
 number of tokens in all shards before it. Files that a failed task left behind
 aren't in the table.
 """
@@ -61,18 +61,23 @@ def _write(batches: Iterable[pa.RecordBatch], folder: str, tokenizer: str, end_i
     yield pa.RecordBatch.from_pylist([row], pa.schema([("place", pa.int32()), ("shard", pa.string()), ("bytes_per_id", pa.int32()), ("n_docs", pa.int64()), ("n_tokens", pa.int64())]))
 
 
-def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0, id_column: str = "doc_id") -> DataFrame:
+def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0, id_column: str = "doc_id", shuffled: bool = False) -> DataFrame:
     """Encodes all texts into ``folder``, a new folder that all tasks can write to; returns the table of shards.
 
     ``tokenizer`` is the path of a byte-level BPE file of the tokenizers library,
     on every machine. Documents go in ascending order of their ids (null first,
     rows that repeat an id by their texts); a null or empty text has the end id only.
+    With ``shuffled`` they go in a random order instead, so that every stretch holds all
+    sources by their shares and the copies of a document are far apart.
     """
     spark = docs.sparkSession
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root, recursive=True)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col("text").cast("string").alias("text"))
-    ordered = texts.repartitionByRange("id").sortWithinPartitions("id", "text")
+    order = ["id", "text"]
+    if shuffled:
+        texts, order = texts.withColumn("turn", F.xxhash64("id", F.monotonically_increasing_id())), ["turn"]
+    ordered = texts.repartitionByRange(order[0]).sortWithinPartitions(*order).select("id", "text")
     ordered.mapInArrow(lambda x: _write(x, folder, tokenizer, end_id), "place int, shard string, bytes_per_id int, n_docs long, n_tokens long").write.parquet(f"{folder}/written")
     before = F.expr("coalesce(sum(n_tokens) over (order by place rows between unbounded preceding and 1 preceding), 0)")
     spark.read.parquet(f"{folder}/written").withColumn("first_token", before).write.parquet(f"{folder}/shards")
