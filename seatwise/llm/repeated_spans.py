@@ -13,8 +13,11 @@ in one shard. So the corpus is cut down and dealt out first:
    anchor. Each shard builds its suffix array by Larsson-Sadakane refinement. The
    last step compares exactly ``length`` bytes, so suffixes of one rank are the
    repeated strings.
-4. An anchor with too many runs for one shard is spread over several. Each two of
-   them are merged by binary search of one's strings among the other's sorted ones.
+4. An anchor with too many runs for one shard, as in a notice that many texts have,
+   is cut up first: the hashes of its strings tell in which run each string stands
+   first. That run and those with strings of it form a shard. They are merged by binary
+   search of one side's strings among the other's sorted ones, so that the work grows
+   with the number of runs, not with that of their pairs.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +35,7 @@ from seatwise.llm.words import chunks, mix, utf8
 
 #: Bytes of the short strings among which an anchor is chosen.
 GRAM = 64
-#: Runs of one anchor that go to one shard.
+#: Runs that go to one shard.
 SHARD_RUNS = 500
 #: Bytes that a suffix array is built over at once.
 SHARD_BYTES = 500_000
@@ -120,17 +124,20 @@ def suffix_ranks(text: np.ndarray, length: int) -> np.ndarray:
     return rank
 
 
-def _strings(pieces: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where the whole strings of ``length`` bytes begin in the joined pieces, and whose they are."""
-    size = np.array([len(p) for p in pieces])
+def _sizes(pieces: list[bytes]) -> np.ndarray:
+    return np.array([len(p) for p in pieces])
+
+
+def _strings(size: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the whole strings of ``length`` bytes begin in joined pieces of these sizes, and whose they are."""
     count = size - length + 1
     heads = np.cumsum(size) - size
-    return np.arange(int(count.sum())) + np.repeat(heads - (np.cumsum(count) - count), count), np.repeat(np.arange(len(pieces)), count)
+    return np.arange(int(count.sum())) + np.repeat(heads - (np.cumsum(count) - count), count), np.repeat(np.arange(len(size)), count)
 
 
 def repeated(pieces: list[bytes], length: int) -> np.ndarray:
     """Marks which strings of ``length`` bytes in the pieces, one after another, occur again among them."""
-    at, _ = _strings(pieces, length)
+    at, _ = _strings(_sizes(pieces), length)
     rank = suffix_ranks(np.frombuffer(b"".join(pieces), np.uint8), length)[at]
     return np.bincount(rank)[rank] > 1
 
@@ -139,7 +146,7 @@ def shared(left: list[bytes], right: list[bytes], length: int) -> tuple[np.ndarr
     """Marks which strings of either side occur on the other."""
     sides = []
     for pieces in (left, right):
-        at, _ = _strings(pieces, length)
+        at, _ = _strings(_sizes(pieces), length)
         text = np.frombuffer(b"".join(pieces), np.uint8)
         rank = suffix_ranks(text, length)[at]
         _, sample, which = np.unique(rank, return_index=True, return_inverse=True)
@@ -171,10 +178,10 @@ def _inside(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.Recor
     def packed(groups: list[pa.RecordBatch]) -> pa.RecordBatch:
         group = pa.Table.from_batches(groups).combine_chunks().to_batches()[0]
         pieces = group.column("piece").to_pylist()
-        return _spans(group, repeated(pieces, length), _strings(pieces, length)[1], length)
+        return _spans(group, repeated(pieces, length), _strings(_sizes(pieces), length)[1], length)
 
     held, size = [], 0
-    for group in key_groups(batches, ("anchor", "i")):
+    for group in key_groups(batches, ("anchor",)):
         if group.num_rows > 1:
             held.append(group)
             size += group.nbytes
@@ -185,14 +192,29 @@ def _inside(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.Recor
         yield packed(held)
 
 
+def _string_hashes(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Two hashes of each string of ``length`` bytes in the pieces."""
+    for batch in chunks(batches, "piece"):
+        buf, offsets = utf8(batch.column("piece"))
+        at, owner = _strings(np.diff(offsets), length)
+        power, inverse = _power_tables(len(buf) + 1)
+        hashes = []
+        for values in (buf.astype(np.uint64) + np.uint64(1), mix(buf.astype(np.uint64) + np.uint64(_ODD))):
+            total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values * power[: len(buf)])))
+            hashes.append(mix((total[at + length] - total[at]) * inverse[at]).view(np.int64))
+        names = ["id", "start"]
+        yield pa.RecordBatch.from_arrays([*(batch.column(c).take(pa.array(owner)) for c in names), *map(pa.array, hashes)], [*names, "a", "b"])
+
+
 def _across(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    for group in key_groups(batches, ("anchor", "i", "j")):
-        own = numbers(group.column("own")) == group.column("i")[0].as_py()
-        sides = [group.filter(pa.array(own)), group.filter(pa.array(~own))]
+    """Spans that a run shares with others, for each run where strings stand first."""
+    for group in key_groups(batches, ("source", "place", "part")):
+        first = group.column("first")
+        sides = [group.filter(first), group.filter(pc.invert(first))]
         if all(s.num_rows for s in sides):
             pieces = [s.column("piece").to_pylist() for s in sides]
             for side, part, mark in zip(sides, pieces, shared(*pieces, length)):
-                yield _spans(side, mark, _strings(part, length)[1], length)
+                yield _spans(side, mark, _strings(_sizes(part), length)[1], length)
 
 
 def _pieces(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -215,16 +237,26 @@ def repeated_bytes(texts: DataFrame, length: int) -> DataFrame:
     kinds = stored(kinds, "run_kinds")
     whole = runs.join(kinds.where("n > 1").select("anchor", "whole"), ["anchor", "whole"]).select("id", "start", (F.col("start") + F.col("count") + length - 1).alias("stop"))
 
-    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").withColumn("shards", F.ceil(F.col("kinds") / SHARD_RUNS).cast("int"))
+    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").withColumn("many", F.col("kinds") > SHARD_RUNS)
     wanted = kinds.join(mixed.select("anchor"), "anchor").groupBy("at.id").agg(F.collect_list(F.struct("anchor", "at.start", "at.count")).alias("runs"))
     wanted = stored(wanted, "unlike_runs")
     pieces = likely(texts, wanted, "id").join(wanted, "id").mapInArrow(lambda x: _pieces(x, length), "id long, anchor long, start long, piece binary")
-    pieces = stored(pieces.join(mixed.drop("kinds"), "anchor").withColumn("own", F.pmod(F.xxhash64("id", "start"), "shards").cast("int")), "unlike_pieces")
+    pieces = stored(pieces.join(mixed.drop("kinds"), "anchor"), "unlike_pieces")
     spans = "id long, start long, stop long"
-    inside = pieces.withColumnRenamed("own", "i").repartition("anchor", "i").sortWithinPartitions("anchor", "i").mapInArrow(lambda x: _inside(x, length), spans)
-    dealt = pieces.where("shards > 1").withColumn("other", F.explode(F.expr("sequence(0, shards - 1)"))).where("other != own")
-    dealt = dealt.withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")})
-    across = dealt.repartition("anchor", "i", "j").sortWithinPartitions("anchor", "i", "j").mapInArrow(lambda x: _across(x, length), spans)
+    few = pieces.where("not many").drop("many")
+    inside = few.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(lambda x: _inside(x, length), spans)
+
+    many = pieces.where("many").select("id", "start", "piece")
+    strings = stored(many.mapInArrow(lambda x: _string_hashes(x, length), "id long, start long, a long, b long"), "string_hashes")
+    again = strings.groupBy("a", "b").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    copies = strings.join(again, ["a", "b"]).where("struct(id, start) != first").select("id", "start", F.col("first.id").alias("source"), F.col("first.start").alias("place")).distinct()
+    copies = stored(copies, "string_copies")
+    parts = copies.groupBy("source", "place").agg(F.ceil(F.count("*") / SHARD_RUNS).cast("int").alias("parts"))
+    dealt = copies.join(parts, ["source", "place"]).select("id", "start", "source", "place", F.pmod(F.xxhash64("id", "start"), "parts").cast("int").alias("part"), F.lit(False).alias("first"))
+    firsts = parts.select(F.col("source").alias("id"), F.col("place").alias("start"), "source", "place", F.explode(F.expr("sequence(0, parts - 1)")).alias("part"), F.lit(True).alias("first"))
+    shards = dealt.unionByName(firsts).join(many, ["id", "start"])
+    key = ["source", "place", "part"]
+    across = shards.repartition(*key).sortWithinPartitions(*key).mapInArrow(lambda x: _across(x, length), spans)
     return whole.unionByName(inside).unionByName(across)
 
 
