@@ -16,6 +16,7 @@ from seatwise.llm.decontamination import decontaminate
 from seatwise.llm.jobs import MAX_REPEATS, tokenizer_path
 from seatwise.llm.minhash_dedup import near_duplicates
 from seatwise.llm.tables import stored, without, without_repeats
+from seatwise.llm.words import column_place
 from seatwise.session import new_run_dir
 
 
@@ -33,11 +34,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     An id may stand on several rows: of equal texts one stays, and different texts are judged each on its own.
     """
-    rows = without_repeats(docs, ["doc_id", "text"]).withColumn("_row", F.xxhash64("doc_id", "text"))
-    groups = near_duplicates(rows, "_row").select("_row", "component_id")
-    members = stored(groups.join(rows.select("_row", "doc_id"), "_row"), "near_duplicates")
-    kept = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row")
-    return without(rows, stored(members.join(kept, "_row", "left_anti").select("_row"), "dropped_documents"), "_row").drop("_row")
+    plain = docs.toDF(*(f"c{i}" for i in range(len(docs.columns))))  # the columns' own names may be those of the steps below
+    doc_id, text = (plain.columns[column_place(docs.columns, name)] for name in ("doc_id", "text"))
+    rows = without_repeats(plain, [doc_id, text]).withColumn("row", F.xxhash64(doc_id, text))
+    groups = near_duplicates(rows, "row", text).select("row", "component_id")
+    members = stored(groups.join(rows.select("row", F.col(doc_id).alias("doc_id")), "row"), "near_duplicates")
+    kept = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "row")).alias("first")).select("first.row")
+    dropped = stored(members.join(kept, "row", "left_anti").select("row"), "dropped_documents")
+    return without(rows, dropped, "row").drop("row").toDF(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -47,13 +51,13 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeats documents of small sources, so that large ones don't drown them; every document stays."""
-    return mixing.mix(docs, mixing.plan(docs, max_repeats=MAX_REPEATS)).select("doc.*")
+    return mixing.mix(docs, mixing.plan(docs, max_repeats=MAX_REPEATS, tokenizer=tokenizer_path())).select("doc.*")
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Writes the token files and returns their index."""
+    """Writes the token files, in an order that mixes the sources, and returns their index."""
     folder = new_run_dir(spark, "corpus_tokens")
-    token_files.write_tokens(docs, folder, tokenizer_path())
+    token_files.write_tokens(docs, folder, tokenizer_path(), shuffled=True)
     return token_files.read_index(spark, folder)
 
 
