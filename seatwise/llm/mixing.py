@@ -31,8 +31,8 @@ _SPAN = 1 << 40
 
 
 def token_estimate(text: str = "text") -> Column:
-    """Words of a text and one for its end, so that even an empty text counts."""
-    return F.coalesce(F.regexp_count(F.col(text), F.lit(r"\S+")), F.lit(0)).cast("long") + 1
+    """About how many tokens a text has, with one for its end: a byte-level vocabulary takes some four bytes a token."""
+    return F.floor(F.coalesce(F.octet_length(F.col(text)), F.lit(0)) / 4) + 1
 
 
 def _tokens(batches: Iterable[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
@@ -81,8 +81,7 @@ def plan(docs: DataFrame, entropy: float | None = None, max_repeats: float | Non
     """What each source gives to the mix.
 
     Sources are weighed by their tokens under ``tokenizer``, the path of a byte-level BPE
-    file. Without one, words between white space stand for tokens, which counts sources in
-    scripts without spaces as almost empty.
+    file. Without one they are estimated from the texts' bytes, which is much faster.
 
     Columns: source (null counts as the empty name), n_docs, n_tokens, weight,
     repeats (passes over the source, with a fraction) and cutoff (how far the

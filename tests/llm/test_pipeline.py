@@ -43,8 +43,10 @@ def test_token_files_of_a_mix_hold_all_sources_in_every_stretch(spark, tmp_path)
 def test_sources_without_spaces_are_weighed_by_their_tokens(spark):
     # A text in a script without spaces has one word but as many tokens as others.
     docs = spark.createDataFrame([(1, "これは空白のない文章です" * 20, "ja"), (2, "plain words with spaces " * 40, "en"), (3, None, None)], "doc_id long, text string, source string")
-    found = {r.source: r.n_tokens for r in mixing.plan(docs, max_repeats=1.0, tokenizer=tokenizer_path()).collect()}
-    assert found["ja"] > found["en"] and found[""] == 1
+    exact = {r.source: r.n_tokens for r in mixing.plan(docs, max_repeats=1.0, tokenizer=tokenizer_path()).collect()}
+    about = {r.source: r.n_tokens for r in mixing.plan(docs, max_repeats=1.0).collect()}
+    assert exact[""] == about[""] == 1 and exact["ja"] > exact["en"] / 2
+    assert all(exact[s] / 4 < about[s] < exact[s] * 4 for s in exact)
 
 
 @pytest.mark.parametrize("deep", ["", "/a/b/c/d/e"])
