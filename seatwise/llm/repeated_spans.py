@@ -13,11 +13,13 @@ in one shard. So the corpus is cut down and dealt out first:
    anchor. Each shard builds its suffix array by Larsson-Sadakane refinement. The
    last step compares exactly ``length`` bytes, so suffixes of one rank are the
    repeated strings.
-4. An anchor with too many runs for one shard, as in a notice that many texts have,
-   is cut up first: the hashes of its strings tell in which run each string stands
-   first. That run and those with strings of it form a shard. They are merged by binary
-   search of one side's strings among the other's sorted ones, so that the work grows
-   with the number of runs, not with that of their pairs.
+4. An anchor with too many runs for one shard, as in a notice that many texts have, is
+   cut down first. The hashes of its strings tell which of them occur again, and the
+   runs shrink to these parts. Most of them are then equal as a whole. If still too many
+   differ, the hashes also tell in which part each string stands first. That part and
+   those with strings of it form a shard, in which one side's strings are looked up
+   among the other's sorted ones. So the work grows with the number of runs, not with
+   that of their pairs.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatwise.llm.tables import key_groups, left_join, likely, numbers, stored
+from seatwise.llm.tables import FILTER_WORDS, key_groups, left_join, likely, numbers, stored
 from seatwise.llm.words import chunks, mix, utf8
 
 #: Bytes of the short strings among which an anchor is chosen.
@@ -192,18 +194,53 @@ def _inside(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.Recor
         yield packed(held)
 
 
+def _hashed(pieces: pa.Array, length: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Two hashes of each string of ``length`` bytes in the pieces, after the number of its piece."""
+    buf, offsets = utf8(pieces)
+    at, owner = _strings(np.diff(offsets), length)
+    power, inverse = _power_tables(len(buf) + 1)
+    hashes = []
+    for values in (buf.astype(np.uint64) + np.uint64(1), mix(buf.astype(np.uint64) + np.uint64(_ODD))):
+        total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values * power[: len(buf)])))
+        hashes.append(mix((total[at + length] - total[at]) * inverse[at]))
+    return owner, hashes
+
+
 def _string_hashes(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Two hashes of each string of ``length`` bytes in the pieces."""
     for batch in chunks(batches, "piece"):
-        buf, offsets = utf8(batch.column("piece"))
-        at, owner = _strings(np.diff(offsets), length)
-        power, inverse = _power_tables(len(buf) + 1)
-        hashes = []
-        for values in (buf.astype(np.uint64) + np.uint64(1), mix(buf.astype(np.uint64) + np.uint64(_ODD))):
-            total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values * power[: len(buf)])))
-            hashes.append(mix((total[at + length] - total[at]) * inverse[at]).view(np.int64))
+        owner, hashes = _hashed(batch.column("piece"), length)
         names = ["id", "start"]
-        yield pa.RecordBatch.from_arrays([*(batch.column(c).take(pa.array(owner)) for c in names), *map(pa.array, hashes)], [*names, "a", "b"])
+        yield pa.RecordBatch.from_arrays([*(batch.column(c).take(pa.array(owner)) for c in names), *(pa.array(h.view(np.int64)) for h in hashes)], [*names, "a", "b"])
+
+
+def _string_counts(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """How often strings occur in a batch, by their hashes; those around a common phrase are mostly equal."""
+    for batch in chunks(batches, "piece"):
+        _, (a, b) = _hashed(batch.column("piece"), length)
+        order = np.lexsort((b, a))
+        a, b = a[order], b[order]
+        new = np.flatnonzero(np.concatenate((np.ones(min(len(a), 1), bool), (a[1:] != a[:-1]) | (b[1:] != b[:-1]))))
+        columns = (a[new].view(np.int64), b[new].view(np.int64), np.diff(np.append(new, len(a))))
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b", "n"])
+
+
+def _repeated_parts(batches: Iterable[pa.RecordBatch], length: int, broadcast) -> Iterator[pa.RecordBatch]:
+    """What is left of each piece if only strings stay whose hash is marked as repeated, with two hashes of all of it."""
+    for batch in chunks(batches, "piece"):
+        owner, hashes = _hashed(batch.column("piece"), length)
+        word = broadcast.value[np.mod(hashes[0].view(np.int64) >> 6, FILTER_WORDS)]
+        mark = (word >> (hashes[0] & np.uint64(63))) & np.uint64(1) == 1
+        beside = mark[1:] & mark[:-1] & (owner[1:] == owner[:-1])
+        first, last = np.flatnonzero(mark & ~np.append(False, beside)), np.flatnonzero(mark & ~np.append(beside, False))
+        inner = first - np.searchsorted(owner, owner[first])
+        # Two strings reach over the whole part, as no run has more strings than a string has bytes.
+        whole = [mix(h[first] + mix(h[last] + (last - first).astype(np.uint64))).view(np.int64) for h in hashes]
+        pieces = batch.column("piece").to_pylist()
+        parts = [pieces[i][a : a + n] for i, a, n in zip(owner[first].tolist(), inner.tolist(), (last - first + length).tolist())]
+        names = ["id", "anchor"]
+        start = numbers(batch.column("start"))[owner[first]] + inner
+        columns = [*(batch.column(c).take(pa.array(owner[first])) for c in names), pa.array(start, pa.int64()), pa.array(parts, pa.binary()), *map(pa.array, whole)]
+        yield pa.RecordBatch.from_arrays(columns, [*names, "start", "piece", "a", "b"])
 
 
 def _across(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -243,10 +280,23 @@ def repeated_bytes(texts: DataFrame, length: int) -> DataFrame:
     pieces = likely(texts, wanted, "id").join(wanted, "id").mapInArrow(lambda x: _pieces(x, length), "id long, anchor long, start long, piece binary")
     pieces = stored(pieces.join(mixed.drop("kinds"), "anchor"), "unlike_pieces")
     spans = "id long, start long, stop long"
-    few = pieces.where("not many").drop("many")
+    columns = ["id", "anchor", "start", "piece"]
+    few, many = pieces.where("not many").select(*columns), pieces.where("many").select(*columns)
+    counts = many.mapInArrow(lambda x: _string_counts(x, length), "a long, b long, n long")
+    again = counts.groupBy("a", "b").agg(F.sum("n").alias("n")).where("n > 1")
+    marks = again.groupBy(F.expr(f"pmod(shiftright(a, 6), {FILTER_WORDS})").alias("place")).agg(F.expr("bit_or(shiftleft(1L, cast(a & 63 as int)))").alias("bits")).toArrow()
+    table = np.zeros(FILTER_WORDS, np.uint64)
+    table[marks.column("place").to_numpy()] = marks.column("bits").to_numpy().view(np.uint64)
+    sent = texts.sparkSession.sparkContext.broadcast(table)
+    parts = stored(many.mapInArrow(lambda x: _repeated_parts(x, length, sent), "id long, anchor long, start long, piece binary, a long, b long"), "repeated_parts")
+    alike = stored(parts.groupBy("a", "b").agg(F.count("*").alias("n"), F.min(F.struct(*columns)).alias("at")), "part_kinds")
+    same = parts.join(alike.where("n > 1").select("a", "b"), ["a", "b"]).select("id", "start", (F.col("start") + F.length("piece")).alias("stop"))
+
+    left = alike.select("at.*")
+    crowded = left.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > SHARD_RUNS).select("anchor")
+    few = few.unionByName(left.join(crowded, "anchor", "left_anti").select(*columns))
     inside = few.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(lambda x: _inside(x, length), spans)
-
-    many = pieces.where("many").select("id", "start", "piece")
+    many = stored(left.join(crowded, "anchor", "left_semi").select("id", "start", "piece"), "crowded_parts")
     strings = stored(many.mapInArrow(lambda x: _string_hashes(x, length), "id long, start long, a long, b long"), "string_hashes")
     again = strings.groupBy("a", "b").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     copies = strings.join(again, ["a", "b"]).where("struct(id, start) != first").select("id", "start", F.col("first.id").alias("source"), F.col("first.start").alias("place")).distinct()
@@ -257,7 +307,7 @@ def repeated_bytes(texts: DataFrame, length: int) -> DataFrame:
     shards = dealt.unionByName(firsts).join(many, ["id", "start"])
     key = ["source", "place", "part"]
     across = shards.repartition(*key).sortWithinPartitions(*key).mapInArrow(lambda x: _across(x, length), spans)
-    return whole.unionByName(inside).unionByName(across)
+    return whole.unionByName(inside).unionByName(same).unionByName(across)
 
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
