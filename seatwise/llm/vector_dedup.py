@@ -11,6 +11,9 @@ So the passes go on, ``PASSES`` at a time and always with fresh planes, until so
 in a row join nothing that wasn't joined before. Inside a component
 every pair is compared once more, block against block, so that also in a group of
 thousands each vector's links are counted whole.
+
+Vectors of the same direction form one class first, of which only the smallest id is
+compared; it stands for its number of copies.
 """
 
 from __future__ import annotations
@@ -85,12 +88,12 @@ def _linked(batches: Iterable[pa.RecordBatch], cosine: float) -> Iterator[pa.Rec
 
 def _counted(batches: Iterable[pa.RecordBatch], cosine: float) -> Iterator[pa.RecordBatch]:
     for group in key_groups(batches, ("component", "i", "j")):
-        units, own = _matrix(group), numbers(group.column("own"))
+        units, own, copies = _matrix(group), numbers(group.column("own")), numbers(group.column("copies"))
         close = units @ units.T >= cosine
         np.fill_diagonal(close, False)
         if group.column("i")[0].as_py() != group.column("j")[0].as_py():
             close &= own[:, None] != own[None, :]  # pairs inside a block have a group of their own
-        yield pa.RecordBatch.from_arrays([group.column("id"), pa.array(close.sum(axis=1), pa.int64())], ["id", "links"])
+        yield pa.RecordBatch.from_arrays([group.column("id"), pa.array(close @ copies, pa.int64())], ["id", "links"])
 
 
 def _new_links(units: DataFrame, groups: DataFrame, cosine: float, turn: int) -> DataFrame:
@@ -110,15 +113,19 @@ def _new_links(units: DataFrame, groups: DataFrame, cosine: float, turn: int) ->
 def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """Groups vectors that are linked by a cosine of at least ``cosine``.
 
-    Ids are unique integers. Vectors that are null, zero or hold null or
-    non-finite components link with nothing, and neither do vectors of different
-    sizes. Columns: the id, n_links (other vectors linked directly),
+    Ids are integers, each with one vector; rows that repeat an id and its vector
+    count as one vector and all get its result. Vectors that are null, zero or hold
+    null or non-finite components link with nothing, and neither do vectors of
+    different sizes. Columns: the id, n_links (other vectors linked directly),
     component_id (smallest id reachable over links, itself included) and kept
     (the vector is its component's smallest id). Other columns are ignored.
     """
     spark = vectors.sparkSession
     given = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
-    units = stored(given.mapInArrow(_units, "id long, size int, unit binary"), "unit_vectors")
+    every = stored(given.mapInArrow(_units, "id long, size int, unit binary").withColumn("key", F.sha2("unit", 256)), "unit_vectors")
+    ids = stored(every.select("id", "key").distinct(), "vector_ids")
+    classes = stored(ids.groupBy("key").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vector_classes")
+    units = stored(every.join(classes, ["id", "key"]).dropDuplicates(["id", "key"]).drop("key"), "different_vectors")
     groups, turn = units.select("id", F.col("id").alias("component")), 0
     while not (links := stored(_new_links(units, groups, cosine, turn), "vector_links")).isEmpty():
         joined = connected_components(spark, links).select(F.col("node").alias("component"), F.col("component").alias("joined"))
@@ -126,11 +133,13 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95, id_column:
         turn += 1
 
     sizes = groups.groupBy("component").agg(F.count("*").alias("n"), F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("n > 1").drop("n")
-    members = groups.join(sizes, "component").join(units.select("id", "unit"), "id").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    members = members.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).select("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "id", "unit")
+    members = groups.join(sizes, "component").join(units.select("id", "unit", "copies"), "id").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    members = members.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).select("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "id", "unit", "copies")
     counts = members.repartition("component", "i", "j").sortWithinPartitions("component", "i", "j").mapInArrow(lambda x: _counted(x, cosine), "id long, links long")
     totals = counts.groupBy("id").agg(F.sum("links").alias("n_links"))
 
-    found = given.select("id").join(totals, "id", "left").join(groups, "id", "left")
+    links_of_class = (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+    named = classes.join(groups, "id").join(totals, "id", "left").select("key", "component", links_of_class)
+    found = given.select("id").join(ids.join(named, "key").drop("key"), "id", "left")
     component = F.coalesce("component", "id")
     return found.select(F.col("id").alias(id_column), F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))

@@ -173,6 +173,18 @@ def test_vectors_match_all_pairs(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i, _ in odd)
 
 
+def test_equal_vectors_count_each_other_but_are_compared_once(spark):
+    rng = np.random.default_rng(6)
+    base = rng.standard_normal((4, 8))
+    near = base[0] + 0.05 * rng.standard_normal(8)
+    rows = [base[0]] * 3000 + [near] * 20 + [base[1]] * 2 + [base[2], 2 * base[3], base[3]]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    expected = [(3019, 0)] * 3020 + [(1, 3020)] * 2 + [(0, 3022), (1, 3023), (1, 3023)]
+    found = vector_dedup.near_duplicate_vectors(table.unionAll(table.where("vec_id in (1, 3022)"))).collect()
+    assert len(found) == len(rows) + 2
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == dict(enumerate(expected))
+
+
 def test_vectors_of_many_blocks_and_a_dense_group_find_their_copies(spark, monkeypatch):
     monkeypatch.setattr(vector_dedup, "BLOCK", 16)
     monkeypatch.setattr(vector_dedup, "WINDOW", 4)
