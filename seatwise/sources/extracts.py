@@ -56,7 +56,9 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 def loaded_rows(classified: DataFrame) -> DataFrame:
     """Cleaned schedule rows of the data lines, one for each (file_name, line_no)."""
-    data = distinct_lines(classified.where(F.col("kind") == DATA))
+    # Repeats go before the text is split again, so that no arrays are sorted and shuffled.
+    once = distinct_lines(classified.where(F.col("kind") == DATA).select("file_name", "line_no", "received_at", "text"))
+    data = once.withColumn("fields", F.split("text", ",", -1))
     fields = {name: f"get(fields, {i})" for i, name in enumerate(RAW_FIELDS)}
     return data.selectExpr("file_name", "line_no", "received_at", *clean_exprs(fields))
 
