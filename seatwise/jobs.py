@@ -523,6 +523,10 @@ def plan_room_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.plan_room_assignment(schedule(spark, data_dir), read_table(spark, data_dir, "rooms"), _calendar(spark, data_dir))
 
 
+def exam_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.exam_timetable(schedule(spark, data_dir), read_table(spark, data_dir, "section_instructors"), _calendar(spark, data_dir))
+
+
 def longest_free_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.longest_free_stretches(schedule(spark, data_dir), read_table(spark, data_dir, "rooms"), _calendar(spark, data_dir))
 

@@ -57,6 +57,48 @@ def test_sections_without_a_room_are_listed_too(spark):
     assert planning.plan_room_assignment(schedule.limit(0), rooms, calendar).count() == 0
 
 
+EXAMS_SQL = with_clean(f"""WITH booked AS (
+  SELECT t.semester, location, days, time_slot, course_id, course_name, row_ref
+  FROM clean JOIN term_calendar t ON lower(t.semester) = lower(clean.semester) WHERE {KNOWN_HALL_SQL} AND course_name IS NOT NULL)
+SELECT b.* EXCLUDE (row_ref), coalesce(list_sort(list(DISTINCT i.instructor_id) FILTER (i.instructor_id IS NOT NULL)), []) AS instructor_ids
+FROM booked b LEFT JOIN section_instructors i ON trim(i.row_ref) = b.row_ref GROUP BY ALL""")
+
+
+def _check_periods(exams):
+    """No two exams that share a room or a person have one period, and none could be earlier."""
+    busy = defaultdict(list)
+    needs = [[(e.semester, "room", e.location), *((e.semester, "person", i) for i in e.instructor_ids)] for e in exams]
+    for exam, shared in zip(exams, needs):
+        for x in shared:
+            busy[x].append(exam.period)
+    assert all(len(set(periods)) == len(periods) for periods in busy.values())
+    for exam, shared in zip(exams, needs):
+        taken = set().union(*(busy[x] for x in shared))
+        assert taken >= set(range(1, exam.period))
+
+
+def test_exam_periods_never_clash_and_none_could_be_earlier(spark, odd_dir):
+    found = jobs.exam_timetable(spark, odd_dir).collect()
+    _check_periods(found)
+    want = duckdb_connection(odd_dir).sql(EXAMS_SQL).fetchall()
+    assert len(want) > 10_000
+    assert sorted(map(repr, (tuple(r)[:-1] for r in found))) == sorted(map(repr, want))
+
+
+def test_exam_periods_depend_on_the_exams_alone(spark):
+    # Sections made up for the test: one person teaches a third of them, some rooms hold many.
+    cases = [(str(i), "fall 2015", f"H {i % 7}", "H", None if i % 5 else "MWF", None, str(i), "A") for i in range(90)]
+    schedule = spark.createDataFrame(cases, "row_ref string, semester string, location string, hall string, days string, time_slot string, course_id string, course_name string")
+    people = spark.createDataFrame([(str(i), p) for i in range(90) for p in (1 if i % 3 == 0 else None, i % 4 + 2)] + [("none", 1)], "row_ref string, instructor_id long")
+    calendar = spark.createDataFrame([("Fall 2015", 1)], "semester string, term_order long")
+    found = planning.exam_timetable(schedule, people, calendar).collect()
+    assert len(found) == 90 and max(r.period for r in found) >= 30
+    _check_periods(found)
+    again = planning.exam_timetable(schedule.unionAll(schedule.limit(40)).orderBy(F.desc("course_id")), people.unionAll(people), calendar).collect()
+    assert sorted(map(repr, again)) == sorted(map(repr, found))
+    assert planning.exam_timetable(schedule.limit(0), people, calendar).count() == 0
+
+
 def _files(folder):
     return {os.path.join(d, f): os.path.getmtime(os.path.join(d, f)) for d, _, files in os.walk(folder) for f in files if f.startswith("part-")}
 

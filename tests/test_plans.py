@@ -21,6 +21,7 @@ WRITING_JOBS = {
     "refresh_dashboards",
     "refresh_after_late_extracts",
     "course_identity_groups",
+    "exam_timetable",
     "standard_course_titles",
 }
 LAZY_JOBS = sorted(
