@@ -14,8 +14,9 @@ in one shard. So the corpus is cut down and dealt out first:
    last step compares exactly ``length`` bytes, so suffixes of one rank are the
    repeated strings.
 4. An anchor with too many runs for one shard, as in a notice that many texts have, is
-   cut down first. The hashes of its strings tell which of them occur again, and the
-   runs shrink to these parts. Most of them are then equal as a whole. If still too many
+   cut down first. Neighbouring strings share a core, a few bytes shorter than they are;
+   where it occurs once, so do they. The hashes of the other strings tell which of them
+   occur again, and the runs shrink to these parts. Most of them are then equal as a whole. If still too many
    differ, the hashes also tell in which part each string stands first. That part and
    those with strings of it form a shard, in which one side's strings are looked up
    among the other's sorted ones. So the work grows with the number of runs, not with
@@ -41,6 +42,8 @@ GRAM = 64
 SHARD_RUNS = 500
 #: Bytes that a suffix array is built over at once.
 SHARD_BYTES = 500_000
+#: Neighbouring strings that share a core.
+CORE_STRINGS = 16
 TEXT_BYTES = 1_000_000
 
 _ODD = 0x9E3779B97F4A7C15
@@ -213,10 +216,52 @@ def _string_hashes(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[p
         yield pa.RecordBatch.from_arrays([*(batch.column(c).take(pa.array(owner)) for c in names), *(pa.array(h.view(np.int64)) for h in hashes)], [*names, "a", "b"])
 
 
-def _string_counts(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """How often strings occur in a batch, by their hashes; those around a common phrase are mostly equal."""
+def core_hashes(pieces: pa.Array, anchors: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the core of each string of ``length`` bytes in the pieces begins, and its hash.
+
+    Cores begin at fixed distances from the anchor, so equal strings have equal cores.
+    """
+    buf, offsets = utf8(pieces)
+    at, owner = _strings(np.diff(offsets), length)
+    power, inverse = _power_tables(len(buf) + 1)
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum((buf.astype(np.uint64) + np.uint64(1)) * power[: len(buf)])))
+    gram = mix((total[GRAM:] - total[:-GRAM]) * inverse[: len(buf) - GRAM + 1]).view(np.int64)
+    places = np.flatnonzero(gram == np.repeat(anchors, np.diff(offsets))[: len(gram)])
+    anchor = places[np.searchsorted(places, offsets[:-1])]
+    core = at + (anchor[owner] - at) % CORE_STRINGS
+    return core, mix((total[core + length - CORE_STRINGS + 1] - total[core]) * inverse[core])
+
+
+def _core_counts(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """How often cores occur in a batch, by their hashes."""
+    for batch in chunks(batches, "piece"):
+        core, hashes = core_hashes(batch.column("piece"), numbers(batch.column("anchor")), length)
+        found, n = np.unique(hashes[np.flatnonzero(np.diff(core, prepend=-1))], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n, pa.int64())], ["a", "n"])
+
+
+def _repeated_hashes(counts: DataFrame):
+    """Sends all tasks a filter of ``FILTER_WORDS`` words that marks the hashes ``a`` with a total ``n`` above one."""
+    again = counts.groupBy(*(c for c in counts.columns if c != "n")).agg(F.sum("n").alias("n")).where("n > 1")
+    place, bit = F.expr(f"pmod(shiftright(a, 6), {FILTER_WORDS})"), "shiftleft(1L, cast(a & 63 as int))"
+    marks = again.groupBy(place.alias("place")).agg(F.expr(f"bit_or({bit})").alias("bits")).toArrow()
+    table = np.zeros(FILTER_WORDS, np.uint64)
+    table[marks.column("place").to_numpy()] = marks.column("bits").to_numpy().view(np.uint64)
+    return counts.sparkSession.sparkContext.broadcast(table)
+
+
+def _in_filter(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    word = table[np.mod(hashes.view(np.int64) >> 6, FILTER_WORDS)]
+    return (word >> (hashes & np.uint64(63))) & np.uint64(1) == 1
+
+
+def _string_counts(batches: Iterable[pa.RecordBatch], length: int, cores) -> Iterator[pa.RecordBatch]:
+    """How often strings with a repeated core occur in a batch, by their hashes."""
     for batch in chunks(batches, "piece"):
         _, (a, b) = _hashed(batch.column("piece"), length)
+        _, core = core_hashes(batch.column("piece"), numbers(batch.column("anchor")), length)
+        likely_again = _in_filter(cores.value, core)
+        a, b = a[likely_again], b[likely_again]
         order = np.lexsort((b, a))
         a, b = a[order], b[order]
         new = np.flatnonzero(np.concatenate((np.ones(min(len(a), 1), bool), (a[1:] != a[:-1]) | (b[1:] != b[:-1]))))
@@ -228,8 +273,7 @@ def _repeated_parts(batches: Iterable[pa.RecordBatch], length: int, broadcast) -
     """What is left of each piece if only strings stay whose hash is marked as repeated, with two hashes of all of it."""
     for batch in chunks(batches, "piece"):
         owner, hashes = _hashed(batch.column("piece"), length)
-        word = broadcast.value[np.mod(hashes[0].view(np.int64) >> 6, FILTER_WORDS)]
-        mark = (word >> (hashes[0] & np.uint64(63))) & np.uint64(1) == 1
+        mark = _in_filter(broadcast.value, hashes[0])
         beside = mark[1:] & mark[:-1] & (owner[1:] == owner[:-1])
         first, last = np.flatnonzero(mark & ~np.append(False, beside)), np.flatnonzero(mark & ~np.append(beside, False))
         inner = first - np.searchsorted(owner, owner[first])
@@ -282,12 +326,8 @@ def repeated_bytes(texts: DataFrame, length: int) -> DataFrame:
     spans = "id long, start long, stop long"
     columns = ["id", "anchor", "start", "piece"]
     few, many = pieces.where("not many").select(*columns), pieces.where("many").select(*columns)
-    counts = many.mapInArrow(lambda x: _string_counts(x, length), "a long, b long, n long")
-    again = counts.groupBy("a", "b").agg(F.sum("n").alias("n")).where("n > 1")
-    marks = again.groupBy(F.expr(f"pmod(shiftright(a, 6), {FILTER_WORDS})").alias("place")).agg(F.expr("bit_or(shiftleft(1L, cast(a & 63 as int)))").alias("bits")).toArrow()
-    table = np.zeros(FILTER_WORDS, np.uint64)
-    table[marks.column("place").to_numpy()] = marks.column("bits").to_numpy().view(np.uint64)
-    sent = texts.sparkSession.sparkContext.broadcast(table)
+    cores = _repeated_hashes(many.mapInArrow(lambda x: _core_counts(x, length), "a long, n long"))
+    sent = _repeated_hashes(many.mapInArrow(lambda x: _string_counts(x, length, cores), "a long, b long, n long"))
     parts = stored(many.mapInArrow(lambda x: _repeated_parts(x, length, sent), "id long, anchor long, start long, piece binary, a long, b long"), "repeated_parts")
     alike = stored(parts.groupBy("a", "b").agg(F.count("*").alias("n"), F.min(F.struct(*columns)).alias("at")), "part_kinds")
     same = parts.join(alike.where("n > 1").select("a", "b"), ["a", "b"]).select("id", "start", (F.col("start") + F.length("piece")).alias("stop"))
