@@ -1,7 +1,7 @@
 """Licence notices and licence expressions in documents.
 
-One Aho-Corasick automaton finds all notice phrases in a single pass over a
-text's words. Behind an identifier tag (``SPDX-License-Identifier:``) stands an
+One Aho-Corasick automaton finds all notice phrases and identifier tags in a
+single pass over a text's words. Behind an identifier tag (``SPDX-License-Identifier:``) stands an
 expression such as ``(MIT OR Apache-2.0) AND GPL-2.0-only WITH
 Classpath-exception-2.0``; it is put into postfix order by the shunting-yard
 algorithm and evaluated.
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import ahocorasick
 import pyarrow as pa
@@ -27,12 +28,18 @@ from seatwise.llm.words import ALPHANUMERIC, chunks
 #: Phrases whose places are counted, with their labels.
 BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
+#: Licences by the names that notices use, and the phrases in which these stand.
+LICENCE_NAMES = {
+    "mit": "mit", "isc": "isc", "bsd": "bsd", "apache": "apache", "mozilla public": "mpl", "mpl": "mpl",
+    "gpl": "gpl", "gnu gpl": "gpl", "lgpl": "lgpl", "gnu lgpl": "lgpl", "agpl": "agpl", "gnu agpl": "agpl", "cc0": "cc0",
+}
+NAME_PHRASES = ["{} license", "{} licence", "license {}", "licence {}", "licensed under {}", "licensed under the {}", "released under the {}"]
+
 #: Further notices.
-NOTICE_PHRASES = {
-    "mit license": "mit",
-    "apache license": "apache",
-    "bsd license": "bsd",
-    "mozilla public license": "mpl",
+NOTICE_PHRASES = {phrase.format(name): label for name, label in LICENCE_NAMES.items() for phrase in NAME_PHRASES} | {
+    "gnu gpl": "gpl",
+    "gnu lgpl": "lgpl",
+    "gnu agpl": "agpl",
     "lesser general public license": "lgpl",
     "affero general public license": "agpl",
     "cc by sa": "cc-by-sa",
@@ -51,7 +58,9 @@ RESTRICTION = {
 UNKNOWN_RESTRICTION = 0.5
 
 _TAG = "spdx license identifier"
-_EXPRESSION = re.compile(r"spdx-license-identifier:[ \t]*([^\r\n]*)", re.I)
+_WORD = re.compile(rb"\S+")
+_EXPRESSION = re.compile(rb"[ \t]*:([^\r\n]*)")
+_SENTENCE_END = re.compile(r"[.:]+(?:\s|$)")
 _PARTS = re.compile(r"[()]|[A-Za-z0-9.+:-]+")
 _BINDS = {"or": 1, "and": 2, "with": 3}
 
@@ -64,11 +73,11 @@ def restriction(name: str) -> float:
 
 
 def postfix(expression: str) -> list[str]:
-    """The licence expression in postfix order, lower-cased; reading stops at the first part that doesn't fit."""
+    """The licence expression in postfix order, lower-cased; reading stops at the end of a sentence or a part that doesn't fit."""
     out: list[str] = []
     waiting: list[str] = []
     operand = True  # whether a licence or an opening bracket comes next
-    for part in (p.lower() for p in _PARTS.findall(expression)):
+    for part in (p.lower() for p in _PARTS.findall(_SENTENCE_END.split(expression)[0])):
         if operand != (part == "(" or (part not in _BINDS and part != ")")):
             break
         if part == "(":
@@ -119,27 +128,41 @@ def _automaton() -> ahocorasick.Automaton:
     return found
 
 
+def _expressions(data: bytes, plain: bytes, tags: list[int]) -> Iterator[str]:
+    """What stands behind the colon of each identifier tag, given the numbers of the tags' last words."""
+    words, passed = _WORD.finditer(plain), 0
+    for last in tags:
+        found = _EXPRESSION.match(data, next(islice(words, last - passed, None)).end())
+        passed = last + 1
+        if found:
+            yield found[1].decode()
+
+
 def scan_text(text: str, automaton: ahocorasick.Automaton) -> tuple:
-    words = text.encode().translate(_NORMAL).split()
+    data = text.encode()
+    plain = data.translate(_NORMAL)
+    words = plain.split()
     line = f" {b' '.join(words).decode('latin-1')} "
     places, base, labels, score = [], set(), set(), 0.0
     spaces = counted = 0
+    tags = []
     for end, phrase in automaton.iter(line):
+        if phrase == _TAG or phrase in BASE_PHRASES:
+            spaces += line.count(" ", counted, end)
+            counted = end
         if phrase == _TAG:
+            tags.append(spaces - 1)
             continue
         if phrase in BASE_PHRASES:
-            spaces += line.count(" ", counted, end)
-            counted = end
             places.append(spaces - phrase.count(" ") - 1)
             base.add(BASE_PHRASES[phrase])
         label = NOTICE_PHRASES.get(phrase) or BASE_PHRASES[phrase]
         labels.add(label)
         score = max(score, restriction(label))
-    if f" {_TAG} " in line:
-        for expression in _EXPRESSION.findall(text):
-            names, strict = evaluate(expression)
-            labels |= names
-            score = max(score, strict)
+    for expression in _expressions(data, plain, tags):
+        names, strict = evaluate(expression)
+        labels |= names
+        score = max(score, strict)
     return len(words), len(places), min(places, default=None), max(places, default=None), ",".join(sorted(base)), ",".join(sorted(labels | base)), score
 
 
@@ -156,7 +179,7 @@ def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def find_licences(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """Finds licence terms in every whole text; null counts as empty.
+    """Finds licence terms in every whole text, however long; null counts as empty, and repeated rows give repeated results.
 
     Columns: doc (the row as it was), n_words, n_base (places of
     ``BASE_PHRASES``), first_word and last_word (the smallest and largest of

@@ -160,6 +160,31 @@ def test_licence_phrases_and_expressions(spark):
     assert licences.postfix("a or b and c with d") == ["a", "b", "c", "d", "with", "and", "or"]
 
 
+def test_licence_notices_name_their_licence(spark):
+    texts = {
+        "License: MIT": "mit", "under the GNU GPL v3": "gpl", "Licensed under the Apache terms": "apache", "we admit licenses": "",
+        "/* SPDX-License-Identifier: MIT. And more */": "mit", "é SPDX-License-Identifier: ISC\r\nSPDX-License-Identifier : Zlib OR\n": "isc,zlib",
+        "the SPDX-License-Identifier tag": "", "SPDX-License-Identifier:": "",
+    }
+    found = licences.find_licences(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert {r.doc.text: r.labels for r in found} == texts
+    assert licences.find_licences(spark.createDataFrame([], "text string")).count() == 0
+
+
+def test_licence_phrase_places_match_a_search_word_by_word(spark):
+    rng = random.Random(9)
+    parts = ["CC", "by", "General", "public", "LICENSE", "all", "rights", "reserved", "é", "spdx-license-identifier: mit"]
+    texts = [None, "", *("".join(rng.choice(parts) + rng.choice([" ", "-", ".\n"]) for _ in range(n)) for n in [*range(200), 200_000])]
+    wanted = []
+    for t in texts:
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").lower())
+        at = [(k, label) for phrase, label in licences.BASE_PHRASES.items() for k in range(len(words)) if words[k : k + phrase.count(" ") + 1] == phrase.split()]
+        places = [k for k, _ in at]
+        wanted.append((len(words), len(at), min(places, default=None), max(places, default=None), ",".join(sorted({label for _, label in at}))))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    assert {r.doc.doc_id: tuple(r)[1:6] for r in licences.find_licences(table).collect()} == dict(enumerate(wanted))
+
+
 def test_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(4)
     base = rng.standard_normal((60, 16))
