@@ -99,6 +99,21 @@ def test_exam_periods_depend_on_the_exams_alone(spark):
     assert planning.exam_timetable(schedule.limit(0), people, calendar).count() == 0
 
 
+def test_exams_are_planned_in_one_pass_whatever_their_number(spark):
+    # Sections made up for the test: a busy room, and a person who is needed in all rooms.
+    rows = spark.range(6000).selectExpr("string(id) AS row_ref", "'Fall 2015' AS semester", "concat('H ', if(id < 3000, 0, id % 50)) AS location", "'H' AS hall", "'M' AS days", "'Unknown' AS time_slot", "string(id) AS course_id", "'A' AS course_name")
+    people = spark.range(6000).selectExpr("string(id) AS row_ref", "if(id % 3 = 0, 1, id % 700 + 2) AS instructor_id")
+    calendar = spark.createDataFrame([("Fall 2015", 1)], "semester string, term_order long")
+    spark.sparkContext.setJobGroup("exams", "exams")
+    plan = planning.exam_timetable(rows, people, calendar)
+    rounds = spark.sparkContext.statusTracker().getJobIdsForGroup("exams")
+    spark.sparkContext.setJobGroup("tests", "tests")
+    assert not rounds
+    found = plan.collect()
+    assert len(found) == 6000
+    _check_periods(found)
+
+
 def _files(folder):
     return {os.path.join(d, f): os.path.getmtime(os.path.join(d, f)) for d, _, files in os.walk(folder) for f in files if f.startswith("part-")}
 
