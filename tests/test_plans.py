@@ -74,3 +74,7 @@ def test_clash_join_is_keyed_on_room_slot_and_weekday(spark, small_dir):
     join_lines = [line for line in plan.split("\n") if "Join" in line and "weekday" in line]
     assert join_lines, plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_room_assignment_shuffles_its_sections_once(spark, small_dir):
+    assert plan_of(jobs.plan_room_assignment(spark, small_dir)).count("Exchange hashpartitioning") == 1
