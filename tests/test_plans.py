@@ -78,3 +78,8 @@ def test_clash_join_is_keyed_on_room_slot_and_weekday(spark, small_dir):
 
 def test_room_assignment_shuffles_its_sections_once(spark, small_dir):
     assert plan_of(jobs.plan_room_assignment(spark, small_dir)).count("Exchange hashpartitioning") == 1
+
+
+def test_room_use_shuffles_its_sections_once(spark, small_dir):
+    # One exchange for the sections, at most one more for the join with the rooms.
+    assert plan_of(jobs.room_use_by_term(spark, small_dir)).count("Exchange hashpartitioning") <= 2
