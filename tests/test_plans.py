@@ -83,3 +83,7 @@ def test_room_assignment_shuffles_its_sections_once(spark, small_dir):
 def test_room_use_shuffles_its_sections_once(spark, small_dir):
     # One exchange for the sections, at most one more for the join with the rooms.
     assert plan_of(jobs.room_use_by_term(spark, small_dir)).count("Exchange hashpartitioning") <= 2
+
+
+def test_teaching_load_groups_courses_where_their_sections_are(spark, small_dir):
+    assert plan_of(jobs.teaching_load_by_term(spark, small_dir)).count("Exchange hashpartitioning") <= 3
