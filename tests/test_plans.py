@@ -91,3 +91,26 @@ def test_teaching_load_groups_courses_where_their_sections_are(spark, small_dir)
 
 def test_semester_summary_groups_offerings_after_the_exchange(spark, small_dir):
     assert "REPARTITION_BY_COL" in plan_of(jobs.semester_summary(spark, small_dir))
+
+
+# Analyses that group rows of which few are equal.
+MOSTLY_DISTINCT = [
+    "course_enrollment_forecast",
+]
+
+
+@pytest.mark.parametrize("name", MOSTLY_DISTINCT)
+def test_mostly_distinct_rows_are_grouped_after_the_exchange(spark, small_dir, name):
+    plan = plan_of(getattr(jobs, name)(spark, small_dir))
+    split = plan[plan.rindex("REPARTITION_BY_COL") :].split("FileScan parquet")[0]
+    assert "Aggregate" not in split, plan
+
+
+def test_forecast_never_gathers_the_bookings_of_a_year(spark, small_dir):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the table were large
+    try:
+        plan = plan_of(jobs.course_enrollment_forecast(spark, small_dir))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
