@@ -25,7 +25,7 @@ from seatwise.functions.predicates import (
     not_overbooked,
     parsed,
 )
-from seatwise.operators.aggregates import OFFERING, TIMED_OFFERING, utilization, utilization_pct
+from seatwise.operators.aggregates import OFFERING, TIMED_OFFERING, dealt, utilization, utilization_pct
 from seatwise.operators.cleaning import KNOWN_HALL_SQL, with_clean
 from seatwise.operators.windows import year_over_year
 
@@ -101,11 +101,8 @@ def hall_year_profile(schedule: DataFrame) -> DataFrame:
     aggregation with conditional sums. Columns: year, hall, n_offerings,
     capacity, enrollment, utilization_pct.
     """
-    offerings = (
-        schedule.where(known_hall() & F.col("year").isNotNull())
-        .select(*OFFERING, "enrollment", "capacity")
-        .distinct()
-    )
+    rows = schedule.where(known_hall() & F.col("year").isNotNull())
+    offerings = dealt(rows.select(*OFFERING, "enrollment", "capacity")).distinct()
     ok = parsed("enrollment", "capacity") & not_overbooked()
     return offerings.groupBy("year", "hall").agg(
         F.count(F.lit(1)).alias("n_offerings"),
