@@ -180,13 +180,17 @@ ANALYSES_BY_NAME = {a.name: a for a in ANALYSES}
 
 
 def snapshot_schedule(spark: SparkSession, raw: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
-    """Cleans ``raw`` once, stores it partitioned by year and returns the stored snapshot."""
-    materialize(normalize(raw), path, partition_by=["year"], mode=mode)
+    """Cleans ``raw`` once, stores it and returns the stored snapshot.
+
+    Rows stay in the tasks that read them; gathering each year's rows would shuffle the
+    whole table.
+    """
+    materialize(normalize(raw), path, mode=mode)
     return read_snapshot(spark, path)
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """Reads a cleaned snapshot written partitioned by year (rows of a null year included)."""
+    """Reads a cleaned snapshot, partitioned by year or not (rows of a null year included)."""
     return spark.read.schema(SCHEDULE_SCHEMA).parquet(path).select(*SCHEDULE_COLUMNS)
 
 

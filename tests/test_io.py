@@ -5,8 +5,9 @@ from seatwise import jobs
 from seatwise.jobs import schedule
 from seatwise.operators.cleaning import SCHEDULE_COLUMNS
 from seatwise.plans import utilization
-from seatwise.plans.publish import ANALYSES_BY_NAME, read_snapshot
+from seatwise.plans.publish import ANALYSES_BY_NAME, read_snapshot, snapshot_schedule
 from seatwise.sources.results import materialize, read_keyed_text, read_table, write_keyed_text, write_table
+from seatwise.sources.tables import BOOKINGS_SCHEMA
 
 
 def test_keyed_text_round_trip_keeps_nulls_and_separators(spark, tmp_path):
@@ -76,3 +77,14 @@ def test_csv_import_keeps_quotes_and_repeats_and_sets_short_records_aside(spark,
     assert found.where("file_name = 'b.csv' and course_name = ''").count() == 1
     short = spark.read.parquet(str(tmp_path / "out" / "quarantine")).collect()
     assert [(r.file_name, r.line, r.n_fields) for r in short] == [("a.csv", "1,Fall 2015", 2)]
+
+
+def test_snapshot_keeps_rows_where_they_were_read(spark, tmp_path):
+    terms = ["Fall 2014", "Spring 2015", "Fall", "Fall 2014"]
+    rows = [(str(i), term, "Alden 1", "MWF", "9:00AM - 9:59AM", "001", "Botany", "5", "9") for i, term in enumerate(terms)]
+    raw = spark.createDataFrame(rows, BOOKINGS_SCHEMA).repartition(2).persist()
+    snapshot = snapshot_schedule(spark, raw, str(tmp_path / "s"))
+    assert sorted(r.row_ref for r in snapshot.collect()) == ["0", "1", "2", "3"]
+    assert snapshot.where("year IS NULL").count() == 1
+    assert not [p.name for p in (tmp_path / "s").iterdir() if p.is_dir()]
+    raw.unpersist()
