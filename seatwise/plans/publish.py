@@ -1,9 +1,8 @@
 """Publish the 21 schedule analyses from one cleaned snapshot.
 
-The raw bookings are cleaned once and stored as a Parquet snapshot
-partitioned by year; every analysis then reads the snapshot, so year-range
-analyses prune whole partitions and the cleaning work is shared. Each result
-is written twice: as ``key<TAB>value`` text in byte order of the key (the
+The raw bookings are cleaned once and stored as a Parquet snapshot; every
+analysis then reads only its columns of the snapshot, and the cleaning work is
+shared. Each result is written twice: as ``key<TAB>value`` text in byte order of the key (the
 layout downstream consumers parse) and as a delimited export with one field
 per column for reporting tools.
 """
