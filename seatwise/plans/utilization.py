@@ -80,8 +80,7 @@ def utilization_quantiles_by_hall(schedule: DataFrame, accuracy: int = 10000) ->
     n/10000. Columns: year, hall, n_offerings, p50, p90.
     """
     offerings = (
-        eligible_offerings(schedule, None)
-        .select(*OFFERING, "enrollment", "capacity")
+        dealt(eligible_offerings(schedule, None).select(*OFFERING, "enrollment", "capacity"))
         .distinct()
         .where(F.col("capacity") > 0)
         .select("year", "hall", (F.col("enrollment") * F.lit(100.0) / F.col("capacity")).alias("u"))
