@@ -76,6 +76,10 @@ def test_clash_join_is_keyed_on_room_slot_and_weekday(spark, small_dir):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def test_clash_join_gets_each_section_once_not_once_a_weekday(spark, small_dir):
+    assert "Generate" not in plan_of(jobs.room_double_bookings(spark, small_dir))
+
+
 def test_room_assignment_shuffles_its_sections_once(spark, small_dir):
     assert plan_of(jobs.plan_room_assignment(spark, small_dir)).count("Exchange hashpartitioning") == 1
 
