@@ -89,6 +89,11 @@ def test_room_use_shuffles_its_sections_once(spark, small_dir):
     assert plan_of(jobs.room_use_by_term(spark, small_dir)).count("Exchange hashpartitioning") <= 2
 
 
+def test_instructors_bookings_are_expanded_to_weekdays_after_the_last_exchange(spark, small_dir):
+    plan = plan_of(jobs.instructor_double_bookings(spark, small_dir))
+    assert plan.index("Generate explode") < plan.index("Exchange hashpartitioning(instructor_id")
+
+
 def test_teaching_load_groups_courses_where_their_sections_are(spark, small_dir):
     assert plan_of(jobs.teaching_load_by_term(spark, small_dir)).count("Exchange hashpartitioning") <= 3
 
